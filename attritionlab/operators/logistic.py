@@ -77,6 +77,7 @@ class DesignTable:
 
     def __init__(self, df: DataFrame, features: list[str], label: str = "label"):
         self.df = df
+        self.partitions = df.rdd.getNumPartitions()
         self.features = list(features)
         self.label = label
         self.index = {f: i for i, f in enumerate(self.features)}
@@ -143,8 +144,10 @@ def _newton_pass(design: DesignTable, models: list[tuple[int, list[int], np.ndar
             "_l", F.array_repeat(F.lit(0.0), F.size(F.col("_l")[0])),
             lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b)).alias("stats"))
 
-    level1 = add_arrays(parts.withColumn("_b", F.spark_partition_id() % F.lit(fanin)), ["mid", "_b"])
-    level2 = add_arrays(level1.drop("_b"), ["mid"])
+    if design.partitions > fanin:
+        parts = add_arrays(parts.withColumn("_b", F.spark_partition_id() % F.lit(fanin)),
+                           ["mid", "_b"]).drop("_b")
+    level2 = add_arrays(parts, ["mid"])
     return {r["mid"]: np.asarray(r["stats"], dtype=float) for r in level2.collect()}
 
 

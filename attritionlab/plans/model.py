@@ -27,6 +27,10 @@ FINAL_MODEL_TERMS = (
     "EnvironmentSatisfaction_3", "EnvironmentSatisfaction_4", "JobSatisfaction_4",
     "BusinessTravel_Travel_Frequently", "JobRole_Manufacturing Director", "MaritalStatus_Single")
 
+# Design rows per partition of the materialised design table (about 60 doubles per row,
+# so roughly 250 MB per partition at this size).
+DESIGN_ROWS_PER_PARTITION = 500_000
+
 # Probability at or above which an employee is predicted to leave.
 DEFAULT_CUTOFF = 0.1775758
 
@@ -45,7 +49,7 @@ def build_design(master: DataFrame, fit_rows: DataFrame | None = None,
     wide = design_wide(master, spec)
     if extra:
         wide = wide.join(master.select(KEY, *extra), KEY)
-    wide = materialize(wide)
+    wide = materialize(wide, DESIGN_ROWS_PER_PARTITION)
     return Design(spec, lg.DesignTable(wide, spec.features))
 
 
@@ -115,7 +119,8 @@ def attrition_model(master: DataFrame, fraction: float = 0.7, seed: int = 100,
     split = train_test_split(master.select(KEY), KEY, fraction, seed)
     with_split = master.join(split, KEY)
     design = build_design(with_split, with_split.filter("is_train"), extra=("is_train",))
-    train = lg.DesignTable(materialize(design.table.df.filter("is_train")), design.spec.features)
+    train = lg.DesignTable(materialize(design.table.df.filter("is_train"), DESIGN_ROWS_PER_PARTITION),
+                           design.spec.features)
     test = lg.DesignTable(design.table.df.filter(~F.col("is_train")), design.spec.features)
     _, step_set, step_trace = sel.stepwise_aic(train, usable_features(design))
     _, vif_set, vif_trace = sel.prune_collinear(train, step_set, max_vif)

@@ -53,13 +53,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or configured
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, rows_per_partition: int | None = None) -> DataFrame:
     """Write ``df`` to the checkpoint folder and return a DataFrame reading it back.
 
     Used before a table is scanned many times (model fitting, global ranking), so every
-    scan sees the same rows and a lost executor does not recompute the whole lineage.
+    scan sees the same rows and a lost executor does not recompute the whole lineage. With
+    ``rows_per_partition`` the table is first spread evenly over
+    ceil(rows / rows_per_partition) partitions, so repeated scans run as many tasks as the
+    size calls for (one for a small table, thousands for a large one).
     """
     checkpoint_dir(df.sparkSession)
+    if rows_per_partition:
+        rows = df.count()
+        df = df.repartition(max(1, -(-rows // rows_per_partition)))
     return df.checkpoint(eager=True)
 
 
