@@ -68,8 +68,7 @@ def histogram(df: DataFrame, bins: Mapping[str, int]) -> DataFrame:
     With range [a, b] and k bins, w = (b - a)/(k - 1) and bin i covers
     (a - w/2 + i*w, a - w/2 + (i+1)*w], so the extremes sit in the middle of the end bins.
     A constant variable gets one bin [a, a]. The ranges come from one aggregate (sized by
-    variables); bin indexes are column arithmetic, corrected by one where a value sits on an
-    edge, then counted per (variable, bin).
+    variables); bin indexes are exact column arithmetic, then counted per (variable, bin).
     """
     variables = list(bins)
     spark = df.sparkSession
@@ -91,13 +90,12 @@ def histogram(df: DataFrame, bins: Mapping[str, int]) -> DataFrame:
         for j in range(k):
             lower = start + j * w
             grid.append((v, j, lower, lower + w))
-        guess = F.ceil((x - F.lit(start)) / F.lit(w)).cast("int") - 1
-        guess = F.least(F.greatest(guess, F.lit(0)), F.lit(k - 1))
-        lower_edge = F.lit(start) + guess.cast("double") * F.lit(w)
-        upper_edge = lower_edge + F.lit(w)
-        fixed = (F.when(x <= lower_edge, guess - 1)
-                 .when(x > upper_edge, guess + 1).otherwise(guess))
-        fixed = F.least(F.greatest(fixed, F.lit(0)), F.lit(k - 1))
+        # x lies in bin i when a - w/2 + i*w < x <= a - w/2 + (i+1)*w. Multiplying through
+        # by 2(k-1) gives i = ceil((2(k-1)(x-a) + (b-a)) / (2(b-a))) - 1, which is exact for
+        # whole-number data, so a value on an edge always falls in the lower bin.
+        span = b - a
+        scaled = (F.lit(2.0 * (k - 1)) * (x - F.lit(a)) + F.lit(span)) / F.lit(2.0 * span)
+        fixed = F.least(F.greatest(F.ceil(scaled).cast("int") - 1, F.lit(0)), F.lit(k - 1))
         bin_exprs.append((v, F.when(x.isNotNull(), fixed)))
     grid_df = spark.createDataFrame(grid, "variable string, bin int, lower double, upper double")
     if not bin_exprs:
