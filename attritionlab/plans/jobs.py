@@ -302,10 +302,16 @@ def employee_attendance_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employee-days where the wide clock export and the raw badge log disagree (times
     truncated to whole seconds; null differs from a value)."""
     in_df, out_df = _clock(spark, data_dir)
-    export = att.clock_days(in_df, out_df, KEY, how="left")
-    log = swipes.daily_first_last_swipe(_log(spark, data_dir)[0]).select(
-        KEY, "work_date", "first_in", "last_out")
-    j = export.join(log, [KEY, "work_date"], "left")
+    holidays = att.holiday_dates(in_df, out_df, KEY)
+    export = att.clock_days(in_df, out_df, KEY, how="left", holidays=holidays)
+    # Log days of employees in in_time on non-holiday dates; a log day with no export row
+    # (a date the export lacks) is kept by the full join and reported.
+    log = (swipes.daily_first_last_swipe(_log(spark, data_dir)[0])
+           .select(KEY, "work_date", "first_in", "last_out")
+           .join(in_df.select(KEY), KEY, "left_semi")
+           .join(F.broadcast(holidays.select(F.col("holiday").alias("work_date"))),
+                 "work_date", "left_anti"))
+    j = export.join(log, [KEY, "work_date"], "full")
     def sec(name: str):
         return F.date_trunc("second", F.col(name))
 
