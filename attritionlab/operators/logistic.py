@@ -336,7 +336,8 @@ def coefficient_table(spark, fit_: LogisticFit) -> DataFrame:
 
 
 def fit_statistics_table(spark, fit_: LogisticFit) -> DataFrame:
-    row = (fit_.n, fit_.null_deviance, fit_.deviance, fit_.n - 1, fit_.n - fit_.rank, fit_.aic)
+    row = (int(fit_.n), float(fit_.null_deviance), float(fit_.deviance), int(fit_.n) - 1,
+           int(fit_.n) - int(fit_.rank), float(fit_.aic))
     return spark.createDataFrame(
         [row], "n bigint, null_deviance double, residual_deviance double, null_df bigint, "
                "residual_df bigint, aic double")

@@ -25,7 +25,7 @@ def stepwise_aic(design: lg.DesignTable, features: list[str], max_steps: int = 1
     full = list(features)
     current_set = list(full)
     current = lg.fit(design, current_set)
-    trace = [(0, "start", None, current.aic)]
+    trace = [(0, "start", None, float(current.aic))]
     for step in range(1, max_steps + 1):
         cands = [("drop", f, [g for g in current_set if g != f]) for f in current_set]
         cands += [("add", f, [g for g in full if g in current_set or g == f])
@@ -39,7 +39,7 @@ def stepwise_aic(design: lg.DesignTable, features: list[str], max_steps: int = 1
         if not best.aic < current.aic - AIC_TOLERANCE:
             break
         current_set, current = new_set, best
-        trace.append((step, action, feature, best.aic))
+        trace.append((step, action, feature, float(best.aic)))
     return current, current_set, trace
 
 

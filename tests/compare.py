@@ -43,8 +43,13 @@ def _rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
 
 
 def _sort_key(row, float_positions):
-    return tuple((0, "") if v is None or i in float_positions else (1, str(v))
-                 for i, v in enumerate(row))
+    def part(i, v):
+        if v is None:
+            return (0, 0.0, "")
+        if i in float_positions:
+            return (1, round(float(v), 8), "")
+        return (1, 0.0, str(v))
+    return tuple(part(i, v) for i, v in enumerate(row))
 
 
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-9,
