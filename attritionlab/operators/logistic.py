@@ -145,10 +145,15 @@ def _newton_pass(design: DesignTable, models: list[tuple[int, list[int], np.ndar
             lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b)).alias("stats"))
 
     if design.partitions > fanin:
+        # Sum within fanin groups of partitions first, so the driver receives at most
+        # fanin rows per model however many partitions the table has.
         parts = add_arrays(parts.withColumn("_b", F.spark_partition_id() % F.lit(fanin)),
                            ["mid", "_b"]).drop("_b")
-    level2 = add_arrays(parts, ["mid"])
-    return {r["mid"]: np.asarray(r["stats"], dtype=float) for r in level2.collect()}
+    out: dict[int, np.ndarray] = {}
+    for r in parts.collect():
+        vec = np.asarray(r["stats"], dtype=float)
+        out[r["mid"]] = out[r["mid"]] + vec if r["mid"] in out else vec
+    return out
 
 
 def _unpack(vec: np.ndarray, k: int):
@@ -274,7 +279,13 @@ def fit_many(design: DesignTable, feature_sets: list[list[str]],
                 s.beta = (s.beta + s.prev_beta) / 2.0
                 continue
             s.halvings = 0
-            finished = s.prev_dev is not None and abs(dev - s.prev_dev) / (abs(dev) + 0.1) < tol
+            step = _solve(info, grad)
+            # Converged when the last step barely changed the deviance, or when the Newton
+            # decrement (the deviance a further step would gain) is already below the
+            # tolerance; the second test saves the confirming pass after a warm start.
+            decrement = float(grad @ step) if np.all(np.isfinite(step)) else float("inf")
+            finished = (s.prev_dev is not None and abs(dev - s.prev_dev) / (abs(dev) + 0.1) < tol) \
+                or (math.isfinite(dev) and 0 <= decrement / (abs(dev) + 0.1) < tol)
             if finished or s.iterations >= max_iter or n == 0:
                 s.done = True
                 s.converged = bool(finished)
@@ -287,7 +298,7 @@ def fit_many(design: DesignTable, feature_sets: list[list[str]],
                 continue
             s.prev_dev = dev
             s.prev_beta = s.beta.copy()
-            s.beta = s.beta + _solve(info, grad)
+            s.beta = s.beta + step
             s.iterations += 1
     return [s.result for s in states]
 

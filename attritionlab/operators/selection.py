@@ -50,13 +50,15 @@ def _correlations(design: lg.DesignTable, target: str, others: list[str]) -> dic
     return {o: by_col.get(design.column(o)) for o in others}
 
 
-def prune_collinear(design: lg.DesignTable, features: list[str], max_vif: float = 2.0):
+def prune_collinear(design: lg.DesignTable, features: list[str], max_vif: float = 2.0,
+                    initial: lg.LogisticFit | None = None):
     """While the largest VIF is at least ``max_vif``: take that term and the current term
     most correlated with it (absolute Pearson r over the design rows), drop the one with the
     larger p-value (ties by name) and refit. Returns (fit, features, trace of
-    (step, dropped, max_vif))."""
+    (step, dropped, max_vif)). ``initial`` is an existing fit of ``features``, reused
+    instead of refitting them."""
     current_set = list(features)
-    current = lg.fit(design, current_set)
+    current = initial if initial is not None else lg.fit(design, current_set)
     trace = []
     step = 0
     while len(current.terms) > 2:
@@ -81,11 +83,13 @@ def _num(p):
     return p if p is not None and not math.isnan(p) else float("inf")
 
 
-def prune_insignificant(design: lg.DesignTable, features: list[str], alpha: float = 0.001):
+def prune_insignificant(design: lg.DesignTable, features: list[str], alpha: float = 0.001,
+                        initial: lg.LogisticFit | None = None):
     """While the largest non-intercept p-value is at least ``alpha``, drop that term (ties by
-    name) and refit. Returns (fit, features, trace of (step, dropped, p_value))."""
+    name) and refit. Returns (fit, features, trace of (step, dropped, p_value)).
+    ``initial`` is an existing fit of ``features``, reused instead of refitting them."""
     current_set = list(features)
-    current = lg.fit(design, current_set)
+    current = initial if initial is not None else lg.fit(design, current_set)
     trace = []
     step = 0
     while True:

@@ -405,8 +405,8 @@ def stepwise_aic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _collinear(spark, data_dir):
-    design, (_, step_set, _) = _stepwise(spark, data_dir)
-    return design, sel.prune_collinear(design.table, step_set)
+    design, (step_fit, step_set, _) = _stepwise(spark, data_dir)
+    return design, sel.prune_collinear(design.table, step_set, initial=step_fit)
 
 
 def prune_collinear(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -415,8 +415,8 @@ def prune_collinear(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prune_insignificant(spark: SparkSession, data_dir: str) -> DataFrame:
-    design, (_, vif_set, _) = _collinear(spark, data_dir)
-    _, _, trace = sel.prune_insignificant(design.table, vif_set)
+    design, (vif_fit, vif_set, _) = _collinear(spark, data_dir)
+    _, _, trace = sel.prune_insignificant(design.table, vif_set, initial=vif_fit)
     return spark.createDataFrame(trace, "step int, dropped string, p_value double")
 
 

@@ -122,9 +122,9 @@ def attrition_model(master: DataFrame, fraction: float = 0.7, seed: int = 100,
     train = lg.DesignTable(materialize(design.table.df.filter("is_train"), DESIGN_ROWS_PER_PARTITION),
                            design.spec.features)
     test = lg.DesignTable(design.table.df.filter(~F.col("is_train")), design.spec.features)
-    _, step_set, step_trace = sel.stepwise_aic(train, usable_features(design))
-    _, vif_set, vif_trace = sel.prune_collinear(train, step_set, max_vif)
-    final, _, p_trace = sel.prune_insignificant(train, vif_set, alpha)
+    step_fit, step_set, step_trace = sel.stepwise_aic(train, usable_features(design))
+    vif_fit, vif_set, vif_trace = sel.prune_collinear(train, step_set, max_vif, step_fit)
+    final, _, p_trace = sel.prune_insignificant(train, vif_set, alpha, vif_fit)
     cutoff = choose_cutoff(scored(final, train))
     rows = [("stepwise_" + a, f or "", float(v)) for _, a, f, v in step_trace]
     rows += [("vif_drop", f, float(v)) for _, f, v in vif_trace]
