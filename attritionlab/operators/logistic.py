@@ -289,6 +289,11 @@ def fit_many(design: DesignTable, feature_sets: list[list[str]],
             if finished or s.iterations >= max_iter or n == 0:
                 s.done = True
                 s.converged = bool(finished)
+                if finished and np.all(np.isfinite(step)):
+                    # The last Newton step is already known; taking it squares the error
+                    # of the estimates at no cost (deviance and covariance move by less
+                    # than the tolerance).
+                    s.beta = s.beta + step
                 terms = [INTERCEPT] + s.features
                 s.result = LogisticFit(
                     features=s.features, terms=terms, estimates=s.beta.copy(),
