@@ -139,28 +139,41 @@ def pair_correlation(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFra
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair of ``columns``, both orders and the diagonal.
 
-    One aggregate computes the moments of each unordered pair over the rows where both are
-    non-null (pairwise deletion). The diagonal is 1 when the column has two or more values
-    and non-zero variance, else null.
+    Each row is turned into one row per unordered pair (i <= j) of its values by two
+    ``explode`` calls over index sequences, keeping pairs where both values are non-null
+    (pairwise deletion). One grouped aggregate by pair index then computes the sample moments;
+    partial aggregation runs before the shuffle, so each task sends at most one row per pair.
+    The plan has a fixed handful of expressions however many columns there are. The result
+    (columns squared rows, bounded by the schema) is laid onto the full grid of ordered pairs.
+    The diagonal is 1 when the column has two or more values and non-zero variance, else null.
     """
     columns = list(columns)
-    pairs = [(a, b) for x, a in enumerate(columns) for b in columns[x + 1:]]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        aggs += _pair_moments(i, a, b)
-    for j, c in enumerate(columns):
-        aggs += [F.count(col(c)).alias(f"_dn{j}"), F.var_samp(col(c).cast("double")).alias(f"_dv{j}")]
-    wide = df.agg(*aggs)
-    cells = []
-    for i, (a, b) in enumerate(pairs):
-        r = _pair_r(i)
-        cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
-        cells.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), r.alias("r")))
-    for j, c in enumerate(columns):
-        diag = F.when((F.col(f"_dn{j}") >= 2) & (F.col(f"_dv{j}") > 0), F.lit(1.0))
-        cells.append(F.struct(F.lit(c).alias("col_a"), F.lit(c).alias("col_b"),
-                              diag.cast("double").alias("r")))
-    return wide.select(F.inline(F.array(*cells)))
+    k = len(columns)
+    spark = df.sparkSession
+    if k == 0:
+        return spark.createDataFrame([], "col_a string, col_b string, r double")
+    values = F.array(*[col(c).cast("double") for c in columns]).alias("_v")
+    pairs = (df.select(values)
+             .select("_v", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("_i"))
+             .select("_v", "_i", F.explode(F.sequence(F.col("_i"), F.lit(k - 1))).alias("_j"))
+             .select("_i", "_j", F.col("_v")[F.col("_i")].alias("_a"),
+                     F.col("_v")[F.col("_j")].alias("_b"))
+             .filter(F.col("_a").isNotNull() & F.col("_b").isNotNull()))
+    moments = pairs.groupBy("_i", "_j").agg(
+        F.count(F.lit(1)).alias("_n"), F.covar_samp("_a", "_b").alias("_c"),
+        F.var_samp("_a").alias("_va"), F.var_samp("_b").alias("_vb"))
+    ok = (F.col("_n") >= 2) & (F.col("_va") > 0) & (F.col("_vb") > 0)
+    r = F.when(ok, F.when(F.col("_i") == F.col("_j"), F.lit(1.0)).otherwise(
+        F.try_divide(F.col("_c"), F.sqrt(F.col("_va") * F.col("_vb")))))
+    stats = moments.select("_i", "_j", r.alias("r"))
+    names = F.array(*[F.lit(c) for c in columns])
+    grid = spark.range(k * k).select(
+        (F.col("id") / k).cast("int").alias("_x"), (F.col("id") % k).cast("int").alias("_y"))
+    lo, hi = F.least("_x", "_y"), F.greatest("_x", "_y")
+    keyed = grid.select("_x", "_y", lo.alias("_i"), hi.alias("_j"))
+    out = keyed.join(F.broadcast(stats), ["_i", "_j"], "left")
+    return out.select(names[F.col("_x")].alias("col_a"), names[F.col("_y")].alias("col_b"),
+                      F.col("r").cast("double").alias("r"))
 
 
 __all__ = ["outcome_crosstab", "grouped_box_stats", "histogram", "pair_correlation",
