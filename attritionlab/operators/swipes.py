@@ -28,31 +28,69 @@ def with_work_date(swipes: DataFrame) -> DataFrame:
     return swipes.withColumn("work_date", F.to_date("swipe_ts"))
 
 
-def ingest_badge_log(swipes: DataFrame, readers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the log into clean swipes and a quarantine.
+CLEAN = "clean"
 
-    Clean: one row per distinct ``swipe_id`` with a known employee and a reader in the
-    register, the log columns unchanged plus ``work_date``. Quarantine: the other distinct
-    swipes with a ``reason`` ('unknown_employee' or 'unknown_reader'). Late rows are kept.
-    """
+
+def tag_badge_log(swipes: DataFrame, readers: DataFrame) -> DataFrame:
+    """One row per distinct ``swipe_id``: the log columns unchanged plus ``work_date`` and a
+    ``status`` of 'clean' (a known employee at a reader in the register) or the quarantine
+    reason ('unknown_employee' or 'unknown_reader'). ``raw_payload`` is kept only on
+    quarantined rows, where it helps diagnose the reader. Late rows are kept."""
     known = readers.select("reader_id").distinct().withColumn("_known", F.lit(True))
     tagged = join_dimension(with_work_date(distinct_swipes(swipes)), known, "reader_id", "left")
-    reason = (F.when(F.col(KEY).isNull(), F.lit("unknown_employee"))
-              .when(F.col("_known").isNull(), F.lit("unknown_reader")))
-    tagged = tagged.withColumn("reason", reason)
-    clean = tagged.filter(F.col("reason").isNull()).select(*LOG_COLUMNS, "work_date")
-    quarantine = tagged.filter(F.col("reason").isNotNull()).select(
-        *LOG_COLUMNS, "raw_payload", "work_date", "reason")
+    status = (F.when(F.col(KEY).isNull(), F.lit("unknown_employee"))
+              .when(F.col("_known").isNull(), F.lit("unknown_reader"))
+              .otherwise(F.lit(CLEAN)))
+    tagged = tagged.withColumn("status", status)
+    payload = F.when(F.col("status") != CLEAN, F.col("raw_payload")).alias("raw_payload")
+    return tagged.select(*LOG_COLUMNS, payload, "work_date", "status")
+
+
+def ingest_badge_log(swipes: DataFrame, readers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the log into clean swipes (the log columns plus ``work_date``) and a quarantine
+    (the other distinct swipes, with ``raw_payload`` and the ``reason``)."""
+    tagged = tag_badge_log(swipes, readers)
+    clean = tagged.filter(F.col("status") == CLEAN).select(*LOG_COLUMNS, "work_date")
+    quarantine = tagged.filter(F.col("status") != CLEAN).select(
+        *LOG_COLUMNS, "raw_payload", "work_date", F.col("status").alias("reason"))
     return clean, quarantine
 
 
-def write_ingested(clean: DataFrame, quarantine: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write clean swipes partitioned by ``work_date``, and the quarantine, under ``out_dir``."""
-    clean_path = out_dir.rstrip("/") + "/clean"
-    quarantine_path = out_dir.rstrip("/") + "/quarantine"
-    clean.write.mode("overwrite").partitionBy("work_date").parquet(clean_path)
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
-    return clean_path, quarantine_path
+# Target rows per written file of the ingested log (about 100 MB of Parquet at this width).
+ROWS_PER_FILE = 2_000_000
+# Fewest rows per writing task when a small log is spread over the cluster's cores.
+MIN_ROWS_PER_TASK = 50_000
+
+
+def write_ingested(tagged: DataFrame, out_dir: str, expected_rows: int | None = None,
+                   rows_per_file: int = ROWS_PER_FILE) -> tuple[str, str]:
+    """Write the tagged log of :func:`tag_badge_log` once, partitioned by ``status`` and
+    ``work_date``, under ``out_dir``; returns (clean folder, whole folder).
+
+    The clean swipes are the ``status=clean`` folder, itself partitioned by ``work_date``;
+    the quarantine is every other status. One write means the raw log is read and
+    de-duplicated once. Before the write the rows are range-partitioned on (status,
+    work_date, swipe_id) into ceil(rows / rows_per_file) tasks (at least the cluster's
+    parallelism when every task still gets ``MIN_ROWS_PER_TASK`` rows), so each task writes a
+    contiguous run of date folders, a date that holds a large share of the log is split over
+    several tasks by the range bounds, and the folder holds about dates + tasks files rather
+    than tasks x dates small ones. ``expected_rows`` is an upper bound of the row count (the
+    raw log's, which Parquet answers from file footers); when omitted the rows are counted.
+    """
+    path = out_dir.rstrip("/") + "/swipes"
+    rows = expected_rows if expected_rows is not None else tagged.count()
+    parallel = tagged.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, -(-rows // rows_per_file), min(parallel, rows // MIN_ROWS_PER_TASK))
+    (tagged.repartitionByRange(tasks, "status", "work_date", "swipe_id")
+     .write.mode("overwrite").partitionBy("status", "work_date").parquet(path))
+    return f"{path}/status={CLEAN}", path
+
+
+def read_quarantine(spark, path: str) -> DataFrame:
+    """The quarantined swipes of a folder written by :func:`write_ingested`."""
+    table = spark.read.parquet(path)
+    return table.filter(F.col("status") != CLEAN).select(
+        *LOG_COLUMNS, "raw_payload", "work_date", F.col("status").alias("reason"))
 
 
 def daily_first_last_swipe(swipes: DataFrame) -> DataFrame:

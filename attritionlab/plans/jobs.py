@@ -256,13 +256,13 @@ def _log(spark, data_dir):
 
 
 def badge_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ingest the raw log: clean swipes are written partitioned by work_date (and the
-    quarantine beside them) under ``out_dir`` (default: a new folder in the checkpoint
-    folder), and the clean table is read back."""
+    """Ingest the raw log: distinct swipes are written once under ``out_dir`` (default: a new
+    folder in the checkpoint folder), partitioned by status (clean or the quarantine reason)
+    and work_date, and the clean swipes are read back."""
     log, readers = _log(spark, data_dir)
-    clean_df, quarantine = swipes.ingest_badge_log(log, readers)
+    tagged = swipes.tag_badge_log(log, readers)
     out_dir = out_dir or scratch_path(spark, "badge-ingest")
-    clean_path, _ = swipes.write_ingested(clean_df, quarantine, out_dir)
+    clean_path, _ = swipes.write_ingested(tagged, out_dir, expected_rows=log.count())
     return spark.read.parquet(clean_path).select(*swipes.LOG_COLUMNS, "work_date")
 
 
