@@ -11,17 +11,44 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+
 from attritionlab.operators import logistic as lg
 from attritionlab.operators.explore import pair_correlation
 
 AIC_TOLERANCE = 1e-7
 
 
+def drop_start(fit_: lg.LogisticFit, term: str) -> dict[str, float]:
+    """Starting estimates for ``fit_``'s model without ``term``.
+
+    The current estimates are moved along the coefficient covariance until ``term``'s
+    estimate is zero: beta - V[:, j] * beta_j / V[j, j], the minimiser of the quadratic
+    approximation of the deviance with that term held at zero. It is usually within one
+    Newton step of the refit, so a drop costs fewer passes over the data; the refit itself
+    still runs to the usual convergence rule.
+    """
+    base = lg.start_from(fit_)
+    base.pop(term, None)
+    if term not in fit_.terms:
+        return base
+    j = fit_.terms.index(term)
+    v = fit_.covariance
+    beta = np.asarray(fit_.estimates, dtype=float)
+    if not (np.isfinite(v[j, j]) and v[j, j] > 0):
+        return base
+    moved = beta - v[:, j] * (beta[j] / v[j, j])
+    if not np.all(np.isfinite(moved)):
+        return base
+    return {t: float(b) for t, b in zip(fit_.terms, moved) if t != term}
+
+
 def stepwise_aic(design: lg.DesignTable, features: list[str], max_steps: int = 1000):
     """Greedy search from the model with every feature: each step refits every single drop
     and every re-add of a dropped feature and moves to the lowest AIC when it is strictly
-    lower (ties by action, then feature name). Returns (final fit, current features, trace)
-    with trace rows (step, action, feature, aic)."""
+    lower (ties by action, then feature name). Drops start from :func:`drop_start`, re-adds
+    from the current estimates with the new term at zero. Returns (final fit, current
+    features, trace) with trace rows (step, action, feature, aic)."""
     full = list(features)
     current_set = list(full)
     current = lg.fit(design, current_set)
@@ -33,7 +60,9 @@ def stepwise_aic(design: lg.DesignTable, features: list[str], max_steps: int = 1
         if not cands:
             break
         start = lg.start_from(current)
-        fits = lg.fit_many(design, [c[2] for c in cands], [start] * len(cands))
+        starts = [drop_start(current, f) if action == "drop" else start
+                  for action, f, _ in cands]
+        fits = lg.fit_many(design, [c[2] for c in cands], starts)
         ranked = sorted(zip(cands, fits), key=lambda cf: (cf[1].aic, cf[0][0], cf[0][1]))
         (action, feature, new_set), best = ranked[0]
         if not best.aic < current.aic - AIC_TOLERANCE:
@@ -75,7 +104,7 @@ def prune_collinear(design: lg.DesignTable, features: list[str], max_vif: float
         step += 1
         trace.append((step, dropped, float(top_vif)))
         current_set = [f for f in current_set if f != dropped]
-        current = lg.fit(design, current_set, lg.start_from(current))
+        current = lg.fit(design, current_set, drop_start(current, dropped))
     return current, current_set, trace
 
 
@@ -102,5 +131,5 @@ def prune_insignificant(design: lg.DesignTable, features: list[str], alpha: floa
         step += 1
         trace.append((step, worst[0], float(worst[4])))
         current_set = [f for f in current_set if f != worst[0]]
-        current = lg.fit(design, current_set, lg.start_from(current))
+        current = lg.fit(design, current_set, drop_start(current, worst[0]))
     return current, current_set, trace
