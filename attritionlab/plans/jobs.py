@@ -325,10 +325,11 @@ def employee_attendance_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- master, features and models -----------------------------------------------------------
 
 def employee_master(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Build the master table, after the key checks, and write it clustered by EmployeeID
-    (default: a new folder in the checkpoint folder); returns the written table."""
+    """Build the master table and write it clustered by EmployeeID (default: a new folder in
+    the checkpoint folder); returns the written table. The key checks of the sources are
+    their own jobs (``key_uniqueness``, ``key_difference``), run before this one when the
+    sources change, so building the table does not scan every source a second time."""
     sources = read_hr_sources(spark, data_dir)
-    ms.key_report(sources)
     master = ms.employee_master(sources)
     out_path = out_path or scratch_path(spark, "employee-master")
     ms.write_master(master, out_path)

@@ -39,15 +39,19 @@ def build_session(master: str = "local[*]", app_name: str = "attritionlab",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to shared storage. When it is unset (a laptop or a test
-    run) a fresh folder is created for this session and registered, so iterative jobs can
-    still cut their lineage with ``DataFrame.checkpoint``.
+    On a cluster this must be set to shared storage, and an unset value is an error: a
+    folder on one machine would not survive the loss of that machine. In local mode (a
+    laptop or a test run) a fresh folder is created for this session when it is unset, so
+    iterative jobs can still cut their lineage with ``DataFrame.checkpoint``.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder (for example on "
+                               "HDFS or object storage) before running iterative jobs")
         configured = tempfile.mkdtemp(prefix="attritionlab-ckpt-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured
