@@ -59,7 +59,7 @@ def ingest_badge_log(swipes: DataFrame, readers: DataFrame) -> tuple[DataFrame,
 # Target rows per written file of the ingested log (about 100 MB of Parquet at this width).
 ROWS_PER_FILE = 2_000_000
 # Fewest rows per writing task when a small log is spread over the cluster's cores.
-MIN_ROWS_PER_TASK = 50_000
+MIN_ROWS_PER_TASK = 5_000
 
 
 def write_ingested(tagged: DataFrame, out_dir: str, expected_rows: int | None = None,
