@@ -126,12 +126,13 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None =
                    blank_header_name: str | None = None) -> DataFrame:
     """Read a headed CSV export.
 
-    ``NA`` and empty fields are null in every column. With no schema the types are inferred,
-    which costs an extra pass over the file. Spark names a blank header ``_c0``;
-    ``blank_header_name`` renames it (exports often leave the key column unnamed).
+    ``NA`` is null in every column, and an empty field is null in numeric columns. With no
+    schema the types are inferred, which costs an extra pass over the file. Spark names a
+    blank header ``_c0``; ``blank_header_name`` renames it (exports often leave the key
+    column unnamed).
     """
     reader = (spark.read.option("header", True).option("nullValue", "NA")
-              .option("emptyValue", None).option("escape", '"'))
+              .option("escape", '"'))
     if schema is not None:
         df = reader.schema(schema).csv(path)
     else:
