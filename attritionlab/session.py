@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
@@ -67,10 +68,17 @@ def materialize(df: DataFrame, rows_per_partition: int | None = None) -> DataFra
     size calls for (one for a small table, thousands for a large one).
     """
     checkpoint_dir(df.sparkSession)
-    if rows_per_partition:
-        rows = df.count()
-        df = df.repartition(max(1, -(-rows // rows_per_partition)))
-    return df.checkpoint(eager=True)
+    if not rows_per_partition:
+        return df.checkpoint(eager=True)
+    # Counting and writing are two jobs with different plans; keeping the rows cached between
+    # them computes the lineage once. The cache is only a shortcut: if an executor is lost its
+    # blocks are recomputed, and the checkpoint written next is what cuts the lineage.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = cached.count()
+        return cached.repartition(max(1, -(-rows // rows_per_partition))).checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
