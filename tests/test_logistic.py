@@ -91,3 +91,22 @@ def test_prune_insignificant_leaves_significant_terms(design):
 def test_vif_of_independent_terms_is_near_one(design):
     got = lg.vif_values(lg.fit(design, ["a", "b", "c"]))
     assert all(0.9 < v < 1.2 for v in got.values())
+
+
+def test_drop_start_reaches_the_same_fit_in_no_more_iterations(design):
+    x0, x1, x2, y = _made_up_rows()
+    full = lg.fit(design, ["a", "b", "c"])
+    start = sel.drop_start(full, "b")
+    assert set(start) == {lg.INTERCEPT, "a", "c"}
+    warm = lg.fit(design, ["a", "c"], start)
+    cold = lg.fit(design, ["a", "c"])
+    beta, dev, _ = _numpy_fit(np.column_stack([np.ones_like(x0), x0, x2]), y)
+    np.testing.assert_allclose(warm.estimates, beta, rtol=1e-7, atol=1e-9)
+    np.testing.assert_allclose(cold.estimates, beta, rtol=1e-7, atol=1e-9)
+    assert math.isclose(warm.deviance, dev, rel_tol=1e-9)
+    assert warm.iterations <= cold.iterations
+
+
+def test_drop_start_of_an_aliased_term(design):
+    fit_ = lg.fit(design, ["a", "b", "a_copy"])
+    assert set(sel.drop_start(fit_, "a_copy")) == {lg.INTERCEPT, "a", "b"}
