@@ -90,7 +90,7 @@ def train_notices(docs: DataFrame, ordinary: int = 2000) -> NoticeModel:
     share = min(1.0, 4 * ordinary / max(docs.count(), 1))
     lines = F.filter(F.split("text", "\n"), lambda x: ~F.lower(x).rlike("licen[sc]e") & x.rlike("[a-zA-Z]"))
     sample = [row[0] for row in docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-              .select(F.left(F.element_at(F.filter(lines, lambda x: F.length(x) > 0), -1), F.lit(2000)).alias("line"))
+              .select(F.left(F.try_element_at(lines, F.lit(-1)), F.lit(2000)).alias("line"))
               .where("line is not null").orderBy(F.xxhash64("line")).limit(2 * ordinary).collect()]
     sample = sample or ["no text here", "nothing to see"]
     classes = (NONE, *TEMPLATES)
