@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # A clock value is valid only when written exactly as 'YYYY-MM-DD HH:MM:SS' and naming a
 # real calendar time.
-CLOCK_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+CLOCK_TIME_PATTERN = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d\z"
 
 # Date column headers: 'dYYYY_MM_DD', R's 'XYYYY.MM.DD', or a bare 'YYYY-MM-DD'.
 DATE_HEADER_PATTERN = re.compile(r"^[dX]?(\d{4})[-_.](\d{2})[-_.](\d{2})$")
@@ -43,10 +43,6 @@ def parse_clock_time(value: Column) -> Column:
     return F.when(ok, ts)
 
 
-def is_valid_clock_time(value: Column) -> Column:
-    return parse_clock_time(value).isNotNull()
-
-
 def date_of_header(name: str) -> dt.date | None:
     """The calendar date named by a clock-table column header, or None for other columns."""
     m = DATE_HEADER_PATTERN.match(name)
@@ -91,6 +87,17 @@ INCOME_EDGES = (50000, 100000, 150000)
 INCOME_LABELS = ("0 to 50k", "50k to 100k", "100k to 150k", "more than 150k")
 
 
+# Upper edges and labels of the career-length bands; the last label has no edge.
+SHORT_TENURE = ((2, 5, 8), ("0_2", "3_5", "6_8", "over_8"))
+TENURE_BANDS = {
+    "NumCompaniesWorked": SHORT_TENURE,
+    "YearsWithCurrManager": SHORT_TENURE,
+    "YearsSinceLastPromotion": ((3, 5, 9), ("0_2", "3_5", "6_9", "over_9")),
+    "YearsAtCompany": ((2, 5, 8, 11), ("0_2", "3_5", "6_8", "8_11", "over_11")),
+    "TotalWorkingYears": ((3, 7, 11, 15, 20), ("0_3", "4_7", "8_11", "12_15", "16_20", "over_21")),
+}
+
+
 def age_group(age: Column) -> Column:
     return band(age, AGE_EDGES, AGE_LABELS)
 
@@ -109,30 +116,11 @@ def encode_label(value: Column, positive: str = "Yes") -> Column:
     return F.coalesce((value == F.lit(positive)).cast("int"), F.lit(0))
 
 
-def decode_label(flag: Column, positive: str = "Yes", negative: str = "No") -> Column:
-    return F.when(flag == 1, F.lit(positive)).when(flag.isNotNull(), F.lit(negative))
-
-
-def level_text(value: Column) -> Column:
-    """A value as text; integers print in plain decimal."""
-    return value.cast("string")
-
-
 def safe_divide(num: Column, den: Column) -> Column:
     """``num / den`` as a double, null when the denominator is zero or null."""
     return F.try_divide(num.cast("double"), den.cast("double"))
 
 
-def nan_to_null(value: Column) -> Column:
-    return F.when(~F.isnan(value), value)
-
-
-def safe_name(text: str) -> str:
-    """A column-name-safe rendering of free text (letters, digits and underscores)."""
-    out = re.sub(r"[^0-9A-Za-z_]+", "_", text).strip("_")
-    return out or "x"
-
-
 def binary_search_index(value: Column, bounds: Sequence[float]) -> Column:
     """Number of ``bounds`` (sorted ascending) that are less than or equal to ``value``.
 

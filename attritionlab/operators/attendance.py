@@ -18,7 +18,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from attritionlab.functions.columns import col, date_of_header, parse_clock_time, seconds_between
+from attritionlab.functions.columns import (col, date_of_header, parse_clock_time, seconds_between,
+                                            threshold_flag)
 
 KEY = "EmployeeID"
 
@@ -156,7 +157,7 @@ def attendance_metrics_from_days(days: DataFrame, key: str = KEY, weeks: float =
         key,
         avg.alias("avg_workhours_per_week"),
         F.col("Num_of_days_off").cast("bigint").alias("Num_of_days_off"),
-        (avg / F.lit(float(standard_hours)) > 1).cast("int").alias("overtime"))
+        threshold_flag(avg / F.lit(float(standard_hours)), 1).alias("overtime"))
 
 
 def attendance_metrics(in_df: DataFrame, out_df: DataFrame, key: str = KEY, weeks: float = 52,

@@ -7,22 +7,24 @@ Each Newton iteration is one distributed pass over the design table:
   iterating, accumulates its gradient, Fisher information matrix, deviance, row count and
   positives with NumPy; each partition emits one array per candidate;
 - the arrays are summed element-wise in two levels (by candidate and a partition bucket, then
-  by candidate), so no group ever holds more than about sqrt(partitions) arrays;
+  by candidate), so the driver receives at most 32 arrays per candidate;
 - only the summed arrays (sized by candidates x terms^2) reach the Spark driver, which solves
   the small linear systems and proposes the next coefficients.
 
 Batching candidates makes stepwise selection cost one pass per iteration of the slowest
 candidate instead of one pass per iteration per candidate. Columns that are exact linear
-combinations of earlier columns (aliased) are detected from the information matrix at the
-start and left out, as in R's ``glm``; they get no estimate.
+combinations of earlier columns (aliased) are left out, as in R's ``glm``; they get no estimate.
+They are found from the unweighted cross-products of the design, which do not depend on where
+a fit starts or how well its model separates the classes.
 
-The convergence rule matches R's ``glm.fit``: stop when
-``|deviance - previous| / (|deviance| + 0.1) < 1e-8``, at most 25 iterations; a step that
-raises the deviance is halved.
+A fit stops when ``|deviance - previous| / (|deviance| + 0.1) < 1e-8``; a step that raises the
+deviance is halved. A fit that ends above the deviance of the intercept alone has diverged: it
+is started again from zero, and never reported as converged.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass, field
 
@@ -31,6 +33,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 INTERCEPT = "(Intercept)"
+log = logging.getLogger(__name__)
+# After this many halvings a step no longer changes a double.
+MAX_HALVINGS = 60
 
 
 @dataclass
@@ -81,6 +86,20 @@ class DesignTable:
         self.features = list(features)
         self.label = label
         self.index = {f: i for i, f in enumerate(self.features)}
+        self._crossed: tuple[list[str], np.ndarray] | None = None
+
+    def cross_products(self, features: list[str]) -> np.ndarray:
+        """Unweighted cross-products of the intercept and ``features``, in that order, over the
+        rows without nulls. One pass serves all later calls about the same features."""
+        if self._crossed is None or not set(features) <= set(self._crossed[0]):
+            known = self._crossed[0] if self._crossed else []
+            union = known + [f for f in dict.fromkeys(features) if f not in known]
+            k = len(union) + 1
+            sums = _newton_pass(self, [(0, [self.index[f] for f in union], np.zeros(k))]).get(0)
+            # At zero coefficients every row has the same weight, a quarter.
+            self._crossed = union, (np.zeros((k, k)) if sums is None else 4 * _unpack(sums, k)[4])
+        at = [0] + [1 + self._crossed[0].index(f) for f in features]
+        return self._crossed[1][np.ix_(at, at)]
 
     def column(self, feature: str) -> str:
         return f"x{self.index[feature]}"
@@ -185,10 +204,12 @@ def _estimable(info: np.ndarray, tol: float = 1e-9) -> list[int]:
 
 
 def _solve(info: np.ndarray, grad: np.ndarray) -> np.ndarray:
-    try:
-        return np.linalg.solve(info, grad)
-    except np.linalg.LinAlgError:
-        return np.linalg.lstsq(info, grad, rcond=None)[0]
+    """Newton step, with the matrix scaled to a unit diagonal so that fitted probabilities near
+    0 and 1 do not make it look singular."""
+    if not (np.all(np.isfinite(info)) and np.all(np.isfinite(grad))):
+        return np.full(len(grad), np.nan)
+    scale = np.sqrt(np.where(np.diag(info) > 0, np.diag(info), 1.0))
+    return np.linalg.lstsq(info / np.outer(scale, scale), grad / scale, rcond=1e-13)[0] / scale
 
 
 def _inverse(info: np.ndarray) -> np.ndarray:
@@ -224,27 +245,36 @@ class _State:
     converged: bool = False
     result: LogisticFit | None = None
     aliased: list[str] = field(default_factory=list)
-    checked: bool = False
+    warm: bool = False
+    polishing: int = 0
 
 
 def fit_many(design: DesignTable, feature_sets: list[list[str]],
              starts: list[dict[str, float] | None] | None = None,
-             max_iter: int = 25, tol: float = 1e-8) -> list[LogisticFit]:
+             max_iter: int = 100, tol: float = 1e-8, polish: int = 0) -> list[LogisticFit]:
     """Fit one logistic model per feature list, all candidates sharing each data pass.
 
     ``starts`` optionally gives starting estimates by term name (warm starts from a related
-    model); missing terms start at zero.
+    model); missing terms start at zero. ``polish`` further steps are taken after convergence,
+    so the covariance belongs to the reported estimates and both are exact to rounding. Without
+    them the estimates are one step past the covariance, which is enough to compare models.
+    ``max_iter`` is far beyond what a converging fit needs; a fit that reaches it is reported as
+    not converged.
     """
     starts = starts or [None] * len(feature_sets)
     states: list[_State] = []
+    design.cross_products(list(dict.fromkeys(f for feats in feature_sets for f in feats)))
     for feats, start in zip(feature_sets, starts):
+        keep = set(_estimable(design.cross_products(feats)))
+        aliased = [f for j, f in enumerate(feats, 1) if j not in keep]
+        feats = [f for j, f in enumerate(feats, 1) if j in keep]
         cols = [design.index[f] for f in feats]
         beta = np.zeros(len(cols) + 1)
         if start:
             beta[0] = start.get(INTERCEPT, 0.0)
             for j, f in enumerate(feats):
                 beta[j + 1] = start.get(f, 0.0)
-        states.append(_State(list(feats), cols, beta))
+        states.append(_State(list(feats), cols, beta, aliased=aliased, warm=bool(np.any(beta != 0))))
 
     while True:
         active = [(i, s) for i, s in enumerate(states) if not s.done]
@@ -257,24 +287,8 @@ def fit_many(design: DesignTable, feature_sets: list[list[str]],
             if vec is None:
                 vec = np.zeros(3 + k + k * k)
             n, pos, dev, grad, info = _unpack(vec, k)
-            if not s.checked:
-                s.checked = True
-                keep = _estimable(info)
-                if 0 not in keep:
-                    keep = [0] + keep
-                if len(keep) < k:
-                    dropped = [j for j in range(1, k) if j not in keep]
-                    s.aliased = [s.features[j - 1] for j in dropped]
-                    s.features = [s.features[j - 1] for j in keep if j > 0]
-                    s.cols = [s.cols[j - 1] for j in keep if j > 0]
-                    s.beta = s.beta[keep]
-                    grad = grad[keep]
-                    info = info[np.ix_(keep, keep)]
-                    if np.any(s.beta[1:] != 0):
-                        # Warm start moved by the reduction: take one fresh pass.
-                        continue
-            if s.prev_dev is not None and (not math.isfinite(dev) or dev > s.prev_dev * (1 + 1e-10) + 1e-10) \
-                    and s.halvings < 10 and s.prev_beta is not None:
+            worse = s.prev_dev is not None and not dev <= s.prev_dev * (1 + 1e-10) + 1e-10
+            if worse and not s.polishing and s.halvings < MAX_HALVINGS:
                 s.halvings += 1
                 s.beta = (s.beta + s.prev_beta) / 2.0
                 continue
@@ -284,16 +298,28 @@ def fit_many(design: DesignTable, feature_sets: list[list[str]],
             # decrement (the deviance a further step would gain) is already below the
             # tolerance; the second test saves the confirming pass after a warm start.
             decrement = float(grad @ step) if np.all(np.isfinite(step)) else float("inf")
-            finished = (s.prev_dev is not None and abs(dev - s.prev_dev) / (abs(dev) + 0.1) < tol) \
-                or (math.isfinite(dev) and 0 <= decrement / (abs(dev) + 0.1) < tol)
-            if finished or s.iterations >= max_iter or n == 0:
+            finished = s.polishing > 0 or (not worse and (
+                (s.prev_dev is not None and abs(dev - s.prev_dev) / (abs(dev) + 0.1) < tol)
+                or (math.isfinite(dev) and 0 <= decrement / (abs(dev) + 0.1) < tol)))
+            diverged = worse and not s.polishing or not np.all(np.isfinite(step)) or not (
+                dev <= null_deviance(n, pos) * (1 + 1e-6) + 1e-6)
+            if s.warm and n and diverged and (finished or worse or s.iterations >= max_iter
+                                              or not np.all(np.isfinite(step))):
+                s.beta, s.warm = np.zeros(k), False
+                s.prev_beta = s.prev_dev = None
+                s.iterations = s.polishing = 0
+                continue
+            if finished and not diverged and s.polishing < polish:
+                s.polishing += 1
+                s.prev_dev, s.prev_beta, s.beta = dev, s.beta.copy(), s.beta + step
+                continue
+            if finished or worse or s.iterations >= max_iter or n == 0 or not np.all(np.isfinite(step)):
                 s.done = True
-                s.converged = bool(finished)
-                if finished and np.all(np.isfinite(step)):
-                    # The last Newton step is already known; taking it squares the error
-                    # of the estimates at no cost (deviance and covariance move by less
-                    # than the tolerance).
+                s.converged = bool(finished and not diverged)
+                if s.converged and not polish:
                     s.beta = s.beta + step
+                if not s.converged:
+                    log.warning("logistic fit of %d terms did not converge", k)
                 terms = [INTERCEPT] + s.features
                 s.result = LogisticFit(
                     features=s.features, terms=terms, estimates=s.beta.copy(),
@@ -309,9 +335,9 @@ def fit_many(design: DesignTable, feature_sets: list[list[str]],
 
 
 def fit(design: DesignTable, features: list[str], start: dict | None = None,
-        max_iter: int = 25, tol: float = 1e-8) -> LogisticFit:
-    """Fit one logistic model on ``features`` (plus intercept)."""
-    return fit_many(design, [features], [start], max_iter, tol)[0]
+        max_iter: int = 100, tol: float = 1e-8) -> LogisticFit:
+    """Fit one logistic model on ``features`` (plus intercept) for reporting."""
+    return fit_many(design, [features], [start], max_iter, tol, polish=2)[0]
 
 
 def start_from(fit_: LogisticFit) -> dict[str, float]:
@@ -345,9 +371,15 @@ def coefficient_rows(fit_: LogisticFit) -> list[tuple]:
     return rows
 
 
-def coefficient_table(spark, fit_: LogisticFit) -> DataFrame:
+def _left_out(fit_: LogisticFit, terms) -> list[str]:
+    """Requested terms without an estimate: constant, absent or aliased columns."""
+    return [t for t in dict.fromkeys([*(terms or ()), *fit_.aliased]) if t not in fit_.terms]
+
+
+def coefficient_table(spark, fit_: LogisticFit, terms=None) -> DataFrame:
+    """One row per term; terms of ``terms`` that the data cannot estimate have null statistics."""
     return spark.createDataFrame(
-        coefficient_rows(fit_),
+        coefficient_rows(fit_) + [(t, None, None, None, None, "") for t in _left_out(fit_, terms)],
         "term string, estimate double, std_error double, z double, p_value double, stars string")
 
 
@@ -372,8 +404,9 @@ def vif_values(fit_: LogisticFit) -> dict[str, float]:
     return {t: float(inv[i, i]) for i, t in enumerate(fit_.terms[1:])}
 
 
-def vif_table(spark, fit_: LogisticFit) -> DataFrame:
-    return spark.createDataFrame(list(vif_values(fit_).items()), "term string, vif double")
+def vif_table(spark, fit_: LogisticFit, terms=None) -> DataFrame:
+    rows = list(vif_values(fit_).items()) + [(t, None) for t in _left_out(fit_, terms)]
+    return spark.createDataFrame(rows, "term string, vif double")
 
 
 def drivers_table(spark, fit_: LogisticFit) -> DataFrame:

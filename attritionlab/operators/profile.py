@@ -139,26 +139,19 @@ def outlier_profile(df: DataFrame, columns: Sequence[str], coef: float = 1.5) ->
 
 
 def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None,
-                           rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+                           log_entries: int = 15) -> DataFrame:
     """Estimated distinct non-null values per column.
 
-    A HyperLogLog++ pass estimates every column; columns estimated below ``exact_below`` are
-    then counted exactly in a second pass, whose shuffle is small because those columns have
-    few values. Large counts keep the estimate.
+    One pass with a theta sketch of the hashed values of each column. A sketch keeps up to
+    2**log_entries hashes: fewer distinct values are counted exactly, more are estimated with a
+    relative error of about 1 / sqrt(2**log_entries).
     """
     columns = list(columns or df.columns)
-    est_row = df.agg(*[F.approx_count_distinct(col(c), rsd).alias(f"_a{i}")
-                       for i, c in enumerate(columns)]).first()
-    estimates = {c: int(est_row[f"_a{i}"]) for i, c in enumerate(columns)}
-    small = [c for c in columns if estimates[c] < exact_below]
-    if small:
-        exact_row = df.agg(*[F.count_distinct(col(c)).alias(f"_e{i}")
-                             for i, c in enumerate(small)]).first()
-        for i, c in enumerate(small):
-            estimates[c] = int(exact_row[f"_e{i}"])
-    spark = df.sparkSession
-    return spark.createDataFrame([(c, estimates[c]) for c in columns],
-                                 "column_name string, approx_distinct bigint")
+    sketches = [F.theta_sketch_estimate(F.theta_sketch_agg(
+        F.when(col(c).isNotNull(), F.xxhash64(col(c))), log_entries)) for c in columns]
+    return df.agg(*[s.alias(f"_s{i}") for i, s in enumerate(sketches)]).select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.coalesce(F.col(f"_s{i}"), F.lit(0)).cast("bigint")
+                 .alias("approx_distinct")) for i, c in enumerate(columns)])))
 
 
 def approx_percentiles(df: DataFrame, value_col: str, pcts: Sequence[int],

@@ -10,13 +10,15 @@ iteration. Each function returns the final fit and the trace of steps.
 from __future__ import annotations
 
 import math
+from itertools import count
 
 import numpy as np
 
 from attritionlab.operators import logistic as lg
 from attritionlab.operators.explore import pair_correlation
 
-AIC_TOLERANCE = 1e-7
+# Fits agree to about this much, so AICs that differ by less are ties.
+AIC_DIGITS = 5
 
 
 def drop_start(fit_: lg.LogisticFit, term: str) -> dict[str, float]:
@@ -43,17 +45,18 @@ def drop_start(fit_: lg.LogisticFit, term: str) -> dict[str, float]:
     return {t: float(b) for t, b in zip(fit_.terms, moved) if t != term}
 
 
-def stepwise_aic(design: lg.DesignTable, features: list[str], max_steps: int = 1000):
+def stepwise_aic(design: lg.DesignTable, features: list[str]):
     """Greedy search from the model with every feature: each step refits every single drop
     and every re-add of a dropped feature and moves to the lowest AIC when it is strictly
-    lower (ties by action, then feature name). Drops start from :func:`drop_start`, re-adds
+    lower (ties by action, then feature name; a candidate that does not converge is never taken).
+    AIC falls with every step, so the search ends by itself. Drops start from :func:`drop_start`, re-adds
     from the current estimates with the new term at zero. Returns (final fit, current
     features, trace) with trace rows (step, action, feature, aic)."""
     full = list(features)
     current_set = list(full)
     current = lg.fit(design, current_set)
     trace = [(0, "start", None, float(current.aic))]
-    for step in range(1, max_steps + 1):
+    for step in count(1):
         cands = [("drop", f, [g for g in current_set if g != f]) for f in current_set]
         cands += [("add", f, [g for g in full if g in current_set or g == f])
                   for f in full if f not in current_set]
@@ -63,9 +66,12 @@ def stepwise_aic(design: lg.DesignTable, features: list[str], max_steps: int = 1
         starts = [drop_start(current, f) if action == "drop" else start
                   for action, f, _ in cands]
         fits = lg.fit_many(design, [c[2] for c in cands], starts)
-        ranked = sorted(zip(cands, fits), key=lambda cf: (cf[1].aic, cf[0][0], cf[0][1]))
+        ranked = sorted(((c, f) for c, f in zip(cands, fits) if f.converged),
+                        key=lambda cf: (round(cf[1].aic, AIC_DIGITS), cf[0][0], cf[0][1]))
+        if not ranked:
+            break
         (action, feature, new_set), best = ranked[0]
-        if not best.aic < current.aic - AIC_TOLERANCE:
+        if not round(best.aic, AIC_DIGITS) < round(current.aic, AIC_DIGITS):
             break
         current_set, current = new_set, best
         trace.append((step, action, feature, float(best.aic)))
@@ -84,10 +90,9 @@ def prune_collinear(design: lg.DesignTable, features: list[str], max_vif: float
     """While the largest VIF is at least ``max_vif``: take that term and the current term
     most correlated with it (absolute Pearson r over the design rows), drop the one with the
     larger p-value (ties by name) and refit. Returns (fit, features, trace of
-    (step, dropped, max_vif)). ``initial`` is an existing fit of ``features``, reused
-    instead of refitting them."""
+    (step, dropped, max_vif)). ``initial`` is an existing fit of ``features`` to start from."""
     current_set = list(features)
-    current = initial if initial is not None else lg.fit(design, current_set)
+    current = lg.fit(design, current_set, lg.start_from(initial) if initial is not None else None)
     trace = []
     step = 0
     while len(current.terms) > 2:
@@ -116,9 +121,9 @@ def prune_insignificant(design: lg.DesignTable, features: list[str], alpha: floa
                         initial: lg.LogisticFit | None = None):
     """While the largest non-intercept p-value is at least ``alpha``, drop that term (ties by
     name) and refit. Returns (fit, features, trace of (step, dropped, p_value)).
-    ``initial`` is an existing fit of ``features``, reused instead of refitting them."""
+    ``initial`` is an existing fit of ``features`` to start from."""
     current_set = list(features)
-    current = initial if initial is not None else lg.fit(design, current_set)
+    current = lg.fit(design, current_set, lg.start_from(initial) if initial is not None else None)
     trace = []
     step = 0
     while True:

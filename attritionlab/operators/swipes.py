@@ -2,9 +2,10 @@
 
 The log is the largest table: one row per badge read, in arrival order, with retransmitted
 copies (same ``swipe_id``), late arrivals, swipes of unknown badges and a few very busy
-readers. To stay safe under skew, every operator first makes swipes distinct by ``swipe_id``
-(a shuffle on a uniformly spread key) and only then groups by reader, site or employee-day,
-where map-side partial aggregation absorbs hot keys such as a lobby turnstile.
+readers. Operators that count swipes first make them distinct by ``swipe_id`` (a shuffle on a
+uniformly spread key) and only then group by reader, site or employee-day, where map-side
+partial aggregation absorbs hot keys such as a lobby turnstile. First and last times do not
+change with repeats, so what only needs those aggregates the log directly.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from attritionlab.functions.columns import micros_between
+from attritionlab.functions.columns import micros_between, threshold_flag
 from attritionlab.operators.joins import join_dimension
 
 KEY = "EmployeeID"
@@ -34,26 +35,14 @@ CLEAN = "clean"
 def tag_badge_log(swipes: DataFrame, readers: DataFrame) -> DataFrame:
     """One row per distinct ``swipe_id``: the log columns unchanged plus ``work_date`` and a
     ``status`` of 'clean' (a known employee at a reader in the register) or the quarantine
-    reason ('unknown_employee' or 'unknown_reader'). ``raw_payload`` is kept only on
-    quarantined rows, where it helps diagnose the reader. Late rows are kept."""
+    reason ('unknown_employee' or 'unknown_reader'). Late rows are kept."""
     known = readers.select("reader_id").distinct().withColumn("_known", F.lit(True))
     tagged = join_dimension(with_work_date(distinct_swipes(swipes)), known, "reader_id", "left")
     status = (F.when(F.col(KEY).isNull(), F.lit("unknown_employee"))
               .when(F.col("_known").isNull(), F.lit("unknown_reader"))
               .otherwise(F.lit(CLEAN)))
     tagged = tagged.withColumn("status", status)
-    payload = F.when(F.col("status") != CLEAN, F.col("raw_payload")).alias("raw_payload")
-    return tagged.select(*LOG_COLUMNS, payload, "work_date", "status")
-
-
-def ingest_badge_log(swipes: DataFrame, readers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the log into clean swipes (the log columns plus ``work_date``) and a quarantine
-    (the other distinct swipes, with ``raw_payload`` and the ``reason``)."""
-    tagged = tag_badge_log(swipes, readers)
-    clean = tagged.filter(F.col("status") == CLEAN).select(*LOG_COLUMNS, "work_date")
-    quarantine = tagged.filter(F.col("status") != CLEAN).select(
-        *LOG_COLUMNS, "raw_payload", "work_date", F.col("status").alias("reason"))
-    return clean, quarantine
+    return tagged.select(*LOG_COLUMNS, "raw_payload", "work_date", "status")
 
 
 # Target rows per written file of the ingested log (about 100 MB of Parquet at this width).
@@ -93,6 +82,13 @@ def read_quarantine(spark, path: str) -> DataFrame:
         *LOG_COLUMNS, "raw_payload", "work_date", F.col("status").alias("reason"))
 
 
+def daily_bounds(swipes: DataFrame) -> DataFrame:
+    """Per (employee, work_date): first IN and last OUT."""
+    return with_work_date(swipes.filter(F.col(KEY).isNotNull())).groupBy(KEY, "work_date").agg(
+        F.min(F.when(F.col("direction") == "IN", F.col("swipe_ts"))).alias("first_in"),
+        F.max(F.when(F.col("direction") == "OUT", F.col("swipe_ts"))).alias("last_out"))
+
+
 def daily_first_last_swipe(swipes: DataFrame) -> DataFrame:
     """Per (employee, work_date): first IN, last OUT, hours between them and distinct swipes."""
     s = with_work_date(distinct_swipes(swipes.filter(F.col(KEY).isNotNull())))
@@ -112,8 +108,9 @@ def attendance_metrics_from_swipes(swipes: DataFrame, weeks: float = 52,
     exactly zero hours, including dates without any swipe of the employee, so
     days off = working dates - dates with non-zero hours; no employee-by-date grid is built.
     """
-    daily = daily_first_last_swipe(swipes)
-    n_dates = daily.select("work_date").distinct().count()
+    daily = daily_bounds(swipes)
+    n_dates = (swipes.filter(F.col(KEY).isNotNull()).select(F.to_date("swipe_ts").alias("work_date"))
+               .distinct().count())
     micros = F.coalesce(micros_between(F.col("first_in"), F.col("last_out")), F.lit(0))
     agg = daily.groupBy(KEY).agg(
         F.sum(micros).alias("_micros"),
@@ -122,7 +119,7 @@ def attendance_metrics_from_swipes(swipes: DataFrame, weeks: float = 52,
     return agg.select(
         KEY, avg.alias("avg_workhours_per_week"),
         (F.lit(n_dates) - F.col("_worked")).cast("bigint").alias("Num_of_days_off"),
-        (avg / F.lit(float(standard_hours)) > 1).cast("int").alias("overtime"))
+        threshold_flag(avg / F.lit(float(standard_hours)), 1).alias("overtime"))
 
 
 def reader_traffic(swipes: DataFrame, readers: DataFrame) -> DataFrame:
@@ -132,16 +129,13 @@ def reader_traffic(swipes: DataFrame, readers: DataFrame) -> DataFrame:
     size of the reader register.
     """
     s = distinct_swipes(swipes.select("swipe_id", "reader_id", KEY))
-    per_reader = s.groupBy("reader_id").agg(F.count(F.lit(1)).cast("bigint").alias("swipes"))
-    per_emp = (s.filter(F.col(KEY).isNotNull()).select("reader_id", KEY).distinct()
-               .groupBy("reader_id").agg(F.count(F.lit(1)).cast("bigint").alias("employees")))
-    sites = readers.select("reader_id", "site")
-    out = per_reader.join(per_emp, "reader_id", "left")
-    out = join_dimension(out, sites, "reader_id", "left")
+    per_reader = (s.groupBy("reader_id", KEY).agg(F.count(F.lit(1)).alias("_n")).groupBy("reader_id")
+                  .agg(F.sum("_n").cast("bigint").alias("swipes"), F.count(KEY).alias("employees")))
+    out = join_dimension(per_reader, readers.select("reader_id", "site"), "reader_id", "left")
     total = F.sum("swipes").over(Window.partitionBy())
     rank = F.row_number().over(Window.orderBy(F.desc("swipes"), F.asc("reader_id")))
     return out.select("reader_id", "site", "swipes",
-                      F.coalesce("employees", F.lit(0)).cast("bigint").alias("employees"),
+                      F.col("employees").cast("bigint").alias("employees"),
                       (F.col("swipes") / total).alias("share"), rank.cast("int").alias("rank"))
 
 
@@ -168,15 +162,33 @@ def late_swipe_report(swipes: DataFrame, late_after_seconds: float = 3600) -> Da
 def swipes_at_retired_readers(swipes: DataFrame, readers: DataFrame) -> DataFrame:
     """Distinct swipes at registered readers dated before installation or on or after
     retirement."""
-    s = distinct_swipes(swipes.select("swipe_id", "reader_id", "swipe_ts"))
+    s = swipes.select("swipe_id", "reader_id", "swipe_ts")
     reg = readers.select("reader_id", "installed_on", "retired_on")
     j = join_dimension(s, reg, "reader_id", "inner")
     d = F.to_date("swipe_ts")
     issue = (F.when(d < F.col("installed_on"), F.lit("before_install"))
              .when(F.col("retired_on").isNotNull() & (d >= F.col("retired_on")),
                    F.lit("after_retirement")))
-    return j.select("swipe_id", "reader_id", "swipe_ts", issue.alias("issue")).filter(
-        F.col("issue").isNotNull())
+    return distinct_swipes(j.select("swipe_id", "reader_id", "swipe_ts", issue.alias("issue")).filter(
+        F.col("issue").isNotNull()))
+
+
+def reader_hourly_load(swipes: DataFrame, readers: DataFrame) -> DataFrame:
+    """Distinct swipes per (reader, hour of day), the most of them on one date, and the hour of
+    day with the most swipes at the reader's site (ties to the earliest; null without a site).
+
+    The log is shuffled once to drop repeats; everything after works on counts per reader, date
+    and hour.
+    """
+    s = with_work_date(distinct_swipes(swipes.select("swipe_id", "reader_id", "swipe_ts")))
+    per_day = s.groupBy("reader_id", "work_date", F.hour("swipe_ts").alias("hour")).count()
+    per_hour = per_day.groupBy("reader_id", "hour").agg(
+        F.sum("count").alias("swipes"), F.max("count").alias("busiest_day_swipes"))
+    per_hour = join_dimension(per_hour, readers.select("reader_id", "site"), "reader_id", "left")
+    peak = (per_hour.where("site is not null").groupBy("site", "hour").agg(F.sum("swipes").alias("_n"))
+            .groupBy("site").agg(F.min_by("hour", F.struct(-F.col("_n"), "hour")).alias("site_peak_hour")))
+    return per_hour.join(peak, "site", "left").select(
+        "reader_id", "hour", "site", "swipes", "busiest_day_swipes", "site_peak_hour")
 
 
 def in_swipes_by_site(swipes: DataFrame, readers: DataFrame) -> DataFrame:

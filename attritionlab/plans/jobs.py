@@ -7,14 +7,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attritionlab.functions.columns import age_group, col, income_band
+from attritionlab.functions.columns import TENURE_BANDS, age_group, band, col, encode_label, income_band, micros_between
 from attritionlab.operators import attendance as att
 from attritionlab.operators import clean, explore, features, profile, quality, swipes
 from attritionlab.operators import logistic as lg
 from attritionlab.operators import selection as sel
 from attritionlab.plans import master as ms
 from attritionlab.plans import model as md
-from attritionlab.session import scratch_path
+from attritionlab.session import materialize, scratch_path
 from attritionlab.sources.tables import HR_SOURCES, read_hr_sources, read_table
 
 KEY = "EmployeeID"
@@ -249,6 +249,27 @@ def exploratory_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross.unionByName(hist).unionByName(box)
 
 
+def _leavers() -> list:
+    left = encode_label(col("Attrition"))
+    return [F.count("*").alias("employees"), F.sum(left).cast("bigint").alias("leavers"),
+            F.avg(left).alias("attrition_rate")]
+
+
+def attrition_by_income_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attrition rate per income band and job level."""
+    return _employees(spark, data_dir).groupBy(
+        income_band(col("MonthlyIncome")).alias("IncomeBand"), "JobLevel").agg(*_leavers())
+
+
+def attrition_by_tenure_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attrition rate per band of the career-length columns, nulls taking the median."""
+    emp = _employees(spark, data_dir)
+    filled = clean.fill_values(emp, clean.fit_median(emp, ms.MEDIAN_COLUMNS), as_double=ms.MEDIAN_COLUMNS)
+    bands = F.inline(F.array(*[F.struct(F.lit(name).alias("variable"), band(col(name), *cuts).alias("band"))
+                               for name, cuts in TENURE_BANDS.items()]))
+    return filled.select("Attrition", bands).groupBy("variable", "band").agg(*_leavers())
+
+
 # --- badge log -----------------------------------------------------------------------------
 
 def _log(spark, data_dir):
@@ -262,8 +283,9 @@ def badge_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
     log, readers = _log(spark, data_dir)
     tagged = swipes.tag_badge_log(log, readers)
     out_dir = out_dir or scratch_path(spark, "badge-ingest")
-    clean_path, _ = swipes.write_ingested(tagged, out_dir, expected_rows=log.count())
-    return spark.read.parquet(clean_path).select(*swipes.LOG_COLUMNS, "work_date")
+    _, written = swipes.write_ingested(tagged, out_dir, expected_rows=log.count())
+    return (spark.read.schema(tagged.schema).parquet(written).filter(F.col("status") == swipes.CLEAN)
+            .select(*swipes.LOG_COLUMNS, "work_date"))
 
 
 def daily_first_last_swipe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,6 +304,27 @@ def late_swipe_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return swipes.late_swipe_report(_log(spark, data_dir)[0])
 
 
+def reader_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Swipes per reader and hour of day with the site's peak hour, to size turnstiles."""
+    return swipes.reader_hourly_load(*_log(spark, data_dir))
+
+
+def attendance_anomalies(spark: SparkSession, data_dir: str, longest_hours: float = 12) -> DataFrame:
+    """Employee-days that end before they start or last more than ``longest_hours``, from the
+    wide export and from the badge log, for payroll follow-up."""
+    export = badge_unpivot(spark, data_dir).select(
+        F.lit("export").alias("source"), KEY, "work_date", "clock_in", "clock_out")
+    log = swipes.daily_bounds(_log(spark, data_dir)[0]).select(
+        F.lit("log").alias("source"), KEY, "work_date", F.col("first_in").alias("clock_in"),
+        F.col("last_out").alias("clock_out"))
+    micros = micros_between(F.col("clock_in"), F.col("clock_out"))
+    issue = (F.when(micros < 0, "out_before_in")
+             .when(micros > F.lit(int(longest_hours * 3_600_000_000)), "too_long"))
+    return export.unionByName(log).select(
+        "source", KEY, "work_date", issue.alias("issue"), "clock_in", "clock_out",
+        (micros / F.lit(3_600_000_000.0)).alias("hours")).filter("issue is not null")
+
+
 def swipes_at_retired_readers(spark: SparkSession, data_dir: str) -> DataFrame:
     return swipes.swipes_at_retired_readers(*_log(spark, data_dir))
 
@@ -306,14 +349,16 @@ def employee_attendance_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     export = att.clock_days(in_df, out_df, KEY, how="left", holidays=holidays)
     # Log days of employees in in_time on non-holiday dates; a log day with no export row
     # (a date the export lacks) is kept by the full join and reported.
-    log = (swipes.daily_first_last_swipe(_log(spark, data_dir)[0])
-           .select(KEY, "work_date", "first_in", "last_out")
+    log = (swipes.daily_bounds(_log(spark, data_dir)[0])
            .join(in_df.select(KEY), KEY, "left_semi")
            .join(F.broadcast(holidays.select(F.col("holiday").alias("work_date"))),
                  "work_date", "left_anti"))
     j = export.join(log, [KEY, "work_date"], "full")
+
     def sec(name: str):
-        return F.date_trunc("second", F.col(name))
+        part = F.col(name)
+        return F.make_timestamp_ntz(F.year(part), F.month(part), F.day(part), F.hour(part),
+                                    F.minute(part), F.second(part))
 
     out = j.select(KEY, "work_date", sec("clock_in").alias("export_in"), sec("first_in").alias("log_in"),
                    sec("clock_out").alias("export_out"), sec("last_out").alias("log_out"))
@@ -326,13 +371,13 @@ def employee_attendance_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employee_master(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Build the master table and write it clustered by EmployeeID (default: a new folder in
-    the checkpoint folder); returns the written table. The key checks of the sources are
-    their own jobs (``key_uniqueness``, ``key_difference``), run before this one when the
-    sources change, so building the table does not scan every source a second time."""
+    the checkpoint folder), with the key checks of the sources beside it; returns the written
+    table."""
     sources = read_hr_sources(spark, data_dir)
     master = ms.employee_master(sources)
     out_path = out_path or scratch_path(spark, "employee-master")
     ms.write_master(master, out_path)
+    ms.write_key_checks(sources, out_path)
     return spark.read.parquet(out_path)
 
 
@@ -372,7 +417,7 @@ def _final(spark, data_dir):
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     _, fit_ = _final(spark, data_dir)
-    return lg.coefficient_table(spark, fit_)
+    return lg.coefficient_table(spark, fit_, md.FINAL_MODEL_TERMS)
 
 
 def fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -382,7 +427,7 @@ def fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vif(spark: SparkSession, data_dir: str) -> DataFrame:
     _, fit_ = _final(spark, data_dir)
-    return lg.vif_table(spark, fit_)
+    return lg.vif_table(spark, fit_, md.FINAL_MODEL_TERMS)
 
 
 def outcome_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -421,9 +466,17 @@ def prune_insignificant(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(trace, "step int, dropped string, p_value double")
 
 
+def _master_learned_from_training(spark, data_dir):
+    """The master table with nulls filled from the training rows of the 70% split alone, so the
+    held-out rows cannot change what a model learns."""
+    joined = materialize(ms.joined_sources(read_hr_sources(spark, data_dir)))
+    split = features.train_test_split(joined.select(KEY), KEY, 0.7, 100).filter("is_train")
+    return ms.completed(joined, joined.join(split.select(KEY), KEY, "left_semi"))
+
+
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return md.holdout_evaluation(_master(spark, data_dir))
+    return md.holdout_evaluation(_master_learned_from_training(spark, data_dir))
 
 
 def attrition_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return md.attrition_model(_master(spark, data_dir))
+    return md.attrition_model(_master_learned_from_training(spark, data_dir))

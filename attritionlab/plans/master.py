@@ -28,13 +28,14 @@ MASTER_COLUMNS = (tuple(f.name for f in EMPLOYEES_SCHEMA.fields) + RATING_COLUMN
                   + MANAGER_COLUMNS + ATTENDANCE_COLUMNS + ("AgeGroup",))
 
 
-def key_report(sources: dict[str, DataFrame]) -> dict:
-    """Key checks of the sources, collected (one row per source, plus the number of keys
-    missing between each ordered pair of sources)."""
-    uniq = [r.asDict() for r in key_uniqueness(sources).collect()]
-    diff = key_difference(sources).groupBy("from_table", "to_table").count().collect()
-    return {"uniqueness": uniq,
-            "missing": {(r["from_table"], r["to_table"]): r["count"] for r in diff}}
+def write_key_checks(sources: dict[str, DataFrame], path: str) -> tuple[str, str]:
+    """Write the key checks of the sources beside the master table at ``path``: null and repeated
+    keys per source, and keys that one source has and another lacks, both ways. Returns the two
+    folders."""
+    checks, differences = f"{path}-key-checks", f"{path}-key-differences"
+    key_uniqueness(sources).write.parquet(checks)
+    key_difference(sources).write.parquet(differences)
+    return checks, differences
 
 
 def joined_sources(sources: dict[str, DataFrame], weeks: float = 52,
@@ -54,8 +55,14 @@ def employee_master(sources: dict[str, DataFrame], weeks: float = 52,
                     standard_hours: float = 40) -> DataFrame:
     """The 33-column master table (see module docstring). No output column is null."""
     joined = materialize(joined_sources(sources, weeks, standard_hours))
-    modes = fit_mode(joined, RATING_COLUMNS, KEY)
-    medians = fit_median(joined, MEDIAN_COLUMNS)
+    return completed(joined, joined)
+
+
+def completed(joined: DataFrame, learn_from: DataFrame) -> DataFrame:
+    """Fill the nulls of ``joined`` with modes and medians of the rows ``learn_from`` and add the
+    age band."""
+    modes = fit_mode(learn_from, RATING_COLUMNS, KEY)
+    medians = fit_median(learn_from, MEDIAN_COLUMNS)
     filled = fill_values(joined, {**modes, **medians}, as_double=MEDIAN_COLUMNS)
     return filled.withColumn("AgeGroup", age_group(col("Age"))).select(
         *[col(c) for c in MASTER_COLUMNS])

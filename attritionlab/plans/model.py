@@ -130,7 +130,7 @@ def attrition_model(master: DataFrame, fraction: float = 0.7, seed: int = 100,
     rows += [("vif_drop", f, float(v)) for _, f, v in vif_trace]
     rows += [("pvalue_drop", f, float(v)) for _, f, v in p_trace]
     rows += [("coefficient", t, float(b)) for t, b in zip(final.terms, final.estimates)]
-    rows += [("fit", "aic", float(final.aic)), ("fit", "residual_deviance", float(final.deviance)),
+    rows += [("fit", "converged", float(final.converged)), ("fit", "aic", float(final.aic)), ("fit", "residual_deviance", float(final.deviance)),
              ("fit", "null_deviance", float(final.null_deviance)), ("fit", "n", float(final.n))]
     head = spark.createDataFrame(rows, "section string, item string, value double")
     holdout = ev.evaluation_summary(scored(final, test), KEY, cutoff, groups).select(

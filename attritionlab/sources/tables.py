@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 KEY = "EmployeeID"
@@ -140,8 +139,3 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None =
     if blank_header_name and "_c0" in df.columns:
         df = df.withColumnRenamed("_c0", blank_header_name)
     return df
-
-
-def with_key_as_long(df: DataFrame, key: str = KEY) -> DataFrame:
-    """Cast the key to bigint, keeping every other column."""
-    return df.withColumn(key, F.col(key).cast("bigint"))

@@ -38,7 +38,7 @@ def test_ingest_splits_clean_and_quarantine(spark):
     clean = spark.read.parquet(clean_path).toPandas().sort_values("swipe_id")
     assert clean["swipe_id"].tolist() == [1, 2, 6]
     assert sorted(set(clean.columns)) == sorted(swipes.LOG_COLUMNS + ["raw_payload", "work_date"])
-    assert clean["raw_payload"].isna().all()
+    assert [p for p in clean["raw_payload"] if p] == ["dump"]
     assert [d.isoformat() for d in clean["work_date"]] == ["2025-03-03", "2025-03-03", "2025-03-04"]
 
     quarantine = swipes.read_quarantine(spark, whole).toPandas().sort_values("swipe_id")

@@ -110,3 +110,63 @@ def test_drop_start_reaches_the_same_fit_in_no_more_iterations(design):
 def test_drop_start_of_an_aliased_term(design):
     fit_ = lg.fit(design, ["a", "b", "a_copy"])
     assert set(sel.drop_start(fit_, "a_copy")) == {lg.INTERCEPT, "a", "b"}
+
+
+def newton(x, y):
+    """Deviance, estimates and standard errors of a logistic model by plain Newton steps."""
+    x = np.column_stack([np.ones(len(y)), x])
+    beta, previous = np.zeros(x.shape[1]), np.inf
+    for _ in range(200):
+        eta = x @ beta
+        mu = 1 / (1 + np.exp(-eta))
+        deviance = 2 * np.sum(np.logaddexp(0, np.where(y == 1, -eta, eta)))
+        info = (x * (mu * (1 - mu))[:, None]).T @ x
+        if abs(previous - deviance) < 1e-13 * (abs(deviance) + 0.1) or deviance < 1e-8:
+            break
+        previous = deviance
+        beta = beta + np.linalg.solve(info, x.T @ (y - mu))
+    return deviance, beta, np.sqrt(np.diag(np.linalg.pinv(info)))
+
+
+def brute_stepwise(x, y, names):
+    def aic(chosen):
+        return round(newton(x[:, [names.index(c) for c in chosen]], y)[0] + 2 * (len(chosen) + 1), 5)
+    current, trace = list(names), [(0, "start", None, aic(names))]
+    while True:
+        moves = [("drop", f, [c for c in current if c != f]) for f in current]
+        moves += [("add", f, [c for c in names if c in current or c == f]) for f in names if f not in current]
+        best, action, feature, chosen = min((aic(c), a, f, c) for a, f, c in moves)
+        if not best < trace[-1][3]:
+            return trace
+        current = chosen
+        trace.append((len(trace), action, feature, best))
+
+
+@pytest.mark.parametrize("separated", [False, True])
+def test_stepwise_trace_matches_brute_force(spark, separated):
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(150, 6))
+    x[:, 5] = x[:, 0] * 0.9 + rng.normal(size=150) * 0.3
+    noise = 0 if separated else rng.logistic(size=150)
+    y = (1.2 * x[:, 0] - 0.8 * x[:, 1] + noise > 0.3).astype(int)
+    names = [f"f{i}" for i in range(6)]
+    frame = spark.createDataFrame([(*map(float, row), int(label)) for row, label in zip(x, y)],
+                                  [*(f"x{i}" for i in range(6)), "label"]).coalesce(2)
+    fit, _, trace = sel.stepwise_aic(lg.DesignTable(frame, names), names)
+    expected = brute_stepwise(x, y, names)
+    assert [t[:3] for t in trace] == [t[:3] for t in expected]
+    assert [t[3] for t in trace] == pytest.approx([t[3] for t in expected], abs=1e-4)
+    assert fit.aliased == []
+
+
+def test_reported_statistics_are_taken_at_the_estimate(spark):
+    rng = np.random.default_rng(12)
+    x = rng.normal(size=(400, 4))
+    y = (x @ [1.0, -1.0, 0.2, 0.0] + rng.logistic(size=400) > 0).astype(int)
+    frame = spark.createDataFrame([(*map(float, row), int(label)) for row, label in zip(x, y)],
+                                  [*(f"x{i}" for i in range(4)), "label"]).coalesce(2)
+    fit = lg.fit(lg.DesignTable(frame, list("abcd")), list("abcd"))
+    _, beta, errors = newton(x, y)
+    assert fit.converged
+    np.testing.assert_allclose(fit.estimates, beta, rtol=1e-8, atol=1e-10)
+    np.testing.assert_allclose(fit.std_errors, errors, rtol=1e-8)
