@@ -7,8 +7,8 @@ extended both ways by comparing the windows that hold the anchor, at each distan
 window counts when a document with a smaller id has it too. Overlapping windows add up to the
 maximal repeated passages, which are cut out; the first document keeps its copy.
 
-Anchors held by very many documents are not joined in one task: their windows are compared by an
-aggregate over window hashes, which sums up copies before the shuffle.
+Anchors held by very many documents are not joined in one task: what surrounds them is compared by
+aggregates over hashes, which sum up copies before the shuffle.
 
 Null texts have no words. Documents with a null id are left whole and take no part. Passages
 repeated only within one document stay.
@@ -94,13 +94,23 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         values = anchor.to_numpy()
         return frequent[np.minimum(np.searchsorted(frequent, values), len(frequent) - 1)] == values
 
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(~is_frequent(batch.column(0))))
+    def only(frequent_ones: bool) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(is_frequent(batch.column(0)) == frequent_ones))
+        return posted.mapInArrow(run, schema)
+
+    # Whole stretches around a frequent anchor are compared first, so copies cost one row per
+    # stretch; only the first document of each stretch is compared window by window.
+    crowd = stored(only(True)).withColumn("stretch", F.xxhash64("anchor", "distance", "windows"))
+    crowd = crowd.join(crowd.groupBy("stretch").agg(F.min("doc_id").alias("leader")), "stretch")
+    copied = crowd.where("doc_id > leader").select(
+        "row_key", F.col("first").cast("long").alias("first"),
+        (F.col("first") + F.length("windows") / 4 - 1 + WINDOW).cast("long").alias("last"))
+    leaders = crowd.where("doc_id = leader").select(*posted.columns)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pa.array(is_frequent(batch.column(0))))
             if len(batch):
                 row, place, window = _windows_of(batch)
                 yield pa.RecordBatch.from_arrays(
@@ -108,11 +118,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                      batch.column(2).take(pa.array(row)), pa.array(place)],
                     names=["window", "doc_id", "row_key", "first"])
 
-    single = posted.mapInArrow(spread, "window long, doc_id long, row_key long, first long")
+    single = leaders.mapInArrow(spread, "window long, doc_id long, row_key long, first long")
     earliest = single.groupBy("window").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
     crowded = (single.join(earliest.where("earliest < latest"), "window").where("doc_id > earliest")
                .select("row_key", "first", (F.col("first") + WINDOW).alias("last")))
-    return _merged(_extended(posted.mapInArrow(rare, schema)).union(crowded))
+    return _merged(_extended(only(False)).union(copied).union(crowded))
 
 
 def _anchor_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
