@@ -34,6 +34,8 @@ from pyspark.sql import functions as F
 
 INTERCEPT = "(Intercept)"
 log = logging.getLogger(__name__)
+# Below this deviance the model separates the classes, and further steps only scale it up.
+SEPARATED = 1e-6
 # After this many halvings a step no longer changes a double.
 MAX_HALVINGS = 60
 
@@ -288,18 +290,28 @@ def fit_many(design: DesignTable, feature_sets: list[list[str]],
                 vec = np.zeros(3 + k + k * k)
             n, pos, dev, grad, info = _unpack(vec, k)
             worse = s.prev_dev is not None and not dev <= s.prev_dev * (1 + 1e-10) + 1e-10
-            if worse and not s.polishing and s.halvings < MAX_HALVINGS:
+            # A warm start that goes uphill lies too far out; starting again from zero is quicker.
+            if worse and not s.polishing and not s.warm and s.halvings < MAX_HALVINGS:
                 s.halvings += 1
                 s.beta = (s.beta + s.prev_beta) / 2.0
                 continue
             s.halvings = 0
+            if not worse and n and SEPARATED <= dev < 1:
+                # Below 2 log 2 every row is on its right side, so these coefficients separate
+                # the classes and the deviance falls to zero as they grow. Grow them at once.
+                margin = -math.log(math.expm1(dev / 2))
+                s.prev_dev, s.prev_beta = dev, s.beta.copy()
+                s.beta = s.beta * (math.log(4 * n / SEPARATED) / margin)
+                s.iterations += 1
+                continue
             step = _solve(info, grad)
             # Converged when the last step barely changed the deviance, or when the Newton
             # decrement (the deviance a further step would gain) is already below the
             # tolerance; the second test saves the confirming pass after a warm start.
             decrement = float(grad @ step) if np.all(np.isfinite(step)) else float("inf")
             finished = s.polishing > 0 or (not worse and (
-                (s.prev_dev is not None and abs(dev - s.prev_dev) / (abs(dev) + 0.1) < tol)
+                dev < SEPARATED
+                or (s.prev_dev is not None and abs(dev - s.prev_dev) / (abs(dev) + 0.1) < tol)
                 or (math.isfinite(dev) and 0 <= decrement / (abs(dev) + 0.1) < tol)))
             diverged = worse and not s.polishing or not np.all(np.isfinite(step)) or not (
                 dev <= null_deviance(n, pos) * (1 + 1e-6) + 1e-6)
@@ -309,14 +321,14 @@ def fit_many(design: DesignTable, feature_sets: list[list[str]],
                 s.prev_beta = s.prev_dev = None
                 s.iterations = s.polishing = 0
                 continue
-            if finished and not diverged and s.polishing < polish:
+            if finished and not diverged and s.polishing < polish and dev >= SEPARATED:
                 s.polishing += 1
                 s.prev_dev, s.prev_beta, s.beta = dev, s.beta.copy(), s.beta + step
                 continue
             if finished or worse or s.iterations >= max_iter or n == 0 or not np.all(np.isfinite(step)):
                 s.done = True
                 s.converged = bool(finished and not diverged)
-                if s.converged and not polish:
+                if s.converged and not polish and dev >= SEPARATED:
                     s.beta = s.beta + step
                 if not s.converged:
                     log.warning("logistic fit of %d terms did not converge", k)
