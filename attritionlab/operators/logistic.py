@@ -36,6 +36,8 @@ INTERCEPT = "(Intercept)"
 log = logging.getLogger(__name__)
 # Below this deviance the model separates the classes, and further steps only scale it up.
 SEPARATED = 1e-6
+# Fits agree to about this many digits, so AICs that differ by less are ties.
+AIC_DIGITS = 5
 # After this many halvings a step no longer changes a double.
 MAX_HALVINGS = 60
 
@@ -56,6 +58,14 @@ class LogisticFit:
     iterations: int
     converged: bool
     aliased: list[str] = field(default_factory=list)
+    # Where fits of related models start. A model that separates the classes has huge estimates
+    # and next to no information there, so its last ordinary point serves instead.
+    start_estimates: np.ndarray | None = None
+    start_covariance: np.ndarray | None = None
+
+    def __post_init__(self):
+        if self.start_estimates is None:
+            self.start_estimates, self.start_covariance = self.estimates, self.covariance
 
     @property
     def rank(self) -> int:
@@ -154,7 +164,7 @@ def _newton_pass(design: DesignTable, models: list[tuple[int, list[int], np.ndar
             ids = list(acc)
             yield pa_.RecordBatch.from_pydict({
                 "mid": pa_.array(ids, pa_.int32()),
-                "stats": pa_.array([acc[i].tolist() for i in ids], pa_.list_(pa_.float64()))})
+                "stats": pa_.array([acc[i] for i in ids], pa_.list_(pa_.float64()))})
 
     parts = design.df.select(F.col(label).cast("double"), *names).mapInArrow(
         partial_sums, "mid int, stats array<double>")
@@ -171,9 +181,10 @@ def _newton_pass(design: DesignTable, models: list[tuple[int, list[int], np.ndar
         parts = add_arrays(parts.withColumn("_b", F.spark_partition_id() % F.lit(fanin)),
                            ["mid", "_b"]).drop("_b")
     out: dict[int, np.ndarray] = {}
-    for r in parts.collect():
-        vec = np.asarray(r["stats"], dtype=float)
-        out[r["mid"]] = out[r["mid"]] + vec if r["mid"] in out else vec
+    summed = parts.toArrow()
+    for mid, stats in zip(summed["mid"].to_pylist(), summed["stats"]):
+        vec = stats.values.to_numpy(zero_copy_only=False)
+        out[mid] = out[mid] + vec if mid in out else vec
     return out
 
 
@@ -249,11 +260,15 @@ class _State:
     aliased: list[str] = field(default_factory=list)
     warm: bool = False
     polishing: int = 0
+    reached: float = math.inf
+    ordinary: tuple[np.ndarray, np.ndarray] | None = None
 
 
 def fit_many(design: DesignTable, feature_sets: list[list[str]],
              starts: list[dict[str, float] | None] | None = None,
-             max_iter: int = 100, tol: float = 1e-8, polish: int = 0) -> list[LogisticFit]:
+             max_iter: int = 100, tol: float = 1e-8, polish: int = 0,
+             floors: list[float] | None = None,
+             below: float = math.inf) -> list[LogisticFit | None]:
     """Fit one logistic model per feature list, all candidates sharing each data pass.
 
     ``starts`` optionally gives starting estimates by term name (warm starts from a related
@@ -262,6 +277,10 @@ def fit_many(design: DesignTable, feature_sets: list[list[str]],
     them the estimates are one step past the covariance, which is enough to compare models.
     ``max_iter`` is far beyond what a converging fit needs; a fit that reaches it is reported as
     not converged.
+
+    With ``floors``, a deviance per model that it cannot go below, only the model with the lowest
+    AIC under ``below`` is wanted, the first one among ties. A model is then given up, and its
+    result is None, as soon as its floor shows that it cannot be that one.
     """
     starts = starts or [None] * len(feature_sets)
     states: list[_State] = []
@@ -279,6 +298,8 @@ def fit_many(design: DesignTable, feature_sets: list[list[str]],
         states.append(_State(list(feats), cols, beta, aliased=aliased, warm=bool(np.any(beta != 0))))
 
     while True:
+        if floors is not None:
+            _give_up(states, floors, below)
         active = [(i, s) for i, s in enumerate(states) if not s.done]
         if not active:
             break
@@ -289,6 +310,8 @@ def fit_many(design: DesignTable, feature_sets: list[list[str]],
             if vec is None:
                 vec = np.zeros(3 + k + k * k)
             n, pos, dev, grad, info = _unpack(vec, k)
+            if n and math.isfinite(dev):
+                s.reached = min(s.reached, dev)
             worse = s.prev_dev is not None and not dev <= s.prev_dev * (1 + 1e-10) + 1e-10
             # A warm start that goes uphill lies too far out; starting again from zero is quicker.
             if worse and not s.polishing and not s.warm and s.halvings < MAX_HALVINGS:
@@ -299,6 +322,7 @@ def fit_many(design: DesignTable, feature_sets: list[list[str]],
             if not worse and n and SEPARATED <= dev < 1:
                 # Below 2 log 2 every row is on its right side, so these coefficients separate
                 # the classes and the deviance falls to zero as they grow. Grow them at once.
+                s.ordinary = s.beta.copy(), info
                 margin = -math.log(math.expm1(dev / 2))
                 s.prev_dev, s.prev_beta = dev, s.beta.copy()
                 s.beta = s.beta * (math.log(4 * n / SEPARATED) / margin)
@@ -333,11 +357,14 @@ def fit_many(design: DesignTable, feature_sets: list[list[str]],
                 if not s.converged:
                     log.warning("logistic fit of %d terms did not converge", k)
                 terms = [INTERCEPT] + s.features
+                near, near_info = s.ordinary or (None, None)
                 s.result = LogisticFit(
                     features=s.features, terms=terms, estimates=s.beta.copy(),
                     covariance=_inverse(info), deviance=float(dev),
                     null_deviance=null_deviance(n, pos), n=int(n), positives=int(pos),
-                    iterations=s.iterations, converged=s.converged, aliased=s.aliased)
+                    iterations=s.iterations, converged=s.converged, aliased=s.aliased,
+                    start_estimates=near,
+                    start_covariance=None if near is None else _inverse(near_info))
                 continue
             s.prev_dev = dev
             s.prev_beta = s.beta.copy()
@@ -346,6 +373,20 @@ def fit_many(design: DesignTable, feature_sets: list[list[str]],
     return [s.result for s in states]
 
 
+def _give_up(states: list[_State], floors: list[float], below: float) -> None:
+    """End the fits that cannot have the lowest AIC: those whose floor is no better than a finished
+    fit, or lies above what another fit has reached already."""
+    costs = [2.0 * (len(s.cols) + 1) for s in states]
+    best = min([(round(s.result.aic, AIC_DIGITS), i) for i, s in enumerate(states)
+                if s.result and s.result.converged] + [(round(below, AIC_DIGITS), -1)])
+    reached = min(s.reached + cost for s, cost in zip(states, costs))
+    for i, (s, cost) in enumerate(zip(states, costs)):
+        lowest = floors[i] + cost
+        if not s.done and ((round(lowest, AIC_DIGITS), i) > best
+                           or lowest > reached + 10.0 ** -AIC_DIGITS):
+            s.done = True
+
+
 def fit(design: DesignTable, features: list[str], start: dict | None = None,
         max_iter: int = 100, tol: float = 1e-8) -> LogisticFit:
     """Fit one logistic model on ``features`` (plus intercept) for reporting."""
@@ -353,7 +394,7 @@ def fit(design: DesignTable, features: list[str], start: dict | None = None,
 
 
 def start_from(fit_: LogisticFit) -> dict[str, float]:
-    return {t: float(b) for t, b in zip(fit_.terms, fit_.estimates)}
+    return {t: float(b) for t, b in zip(fit_.terms, fit_.start_estimates)}
 
 
 def normal_two_sided_p(z: float) -> float:

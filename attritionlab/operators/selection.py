@@ -17,8 +17,6 @@ import numpy as np
 from attritionlab.operators import logistic as lg
 from attritionlab.operators.explore import pair_correlation
 
-# Fits agree to about this much, so AICs that differ by less are ties.
-AIC_DIGITS = 5
 
 
 def drop_start(fit_: lg.LogisticFit, term: str) -> dict[str, float]:
@@ -35,8 +33,8 @@ def drop_start(fit_: lg.LogisticFit, term: str) -> dict[str, float]:
     if term not in fit_.terms:
         return base
     j = fit_.terms.index(term)
-    v = fit_.covariance
-    beta = np.asarray(fit_.estimates, dtype=float)
+    v = fit_.start_covariance
+    beta = np.asarray(fit_.start_estimates, dtype=float)
     if not (np.isfinite(v[j, j]) and v[j, j] > 0):
         return base
     moved = beta - v[:, j] * (beta[j] / v[j, j])
@@ -45,33 +43,64 @@ def drop_start(fit_: lg.LogisticFit, term: str) -> dict[str, float]:
     return {t: float(b) for t, b in zip(fit_.terms, moved) if t != term}
 
 
+class _Deviances:
+    """Deviances of the models fitted so far. A model cannot fit better than one that has all of
+    its features and more, so they bound what later models can reach."""
+
+    def __init__(self, features: list[str]):
+        self.bit = {f: 1 << i for i, f in enumerate(features)}
+        self.known: dict[int, float] = {}
+
+    def _bits(self, features: list[str]) -> int:
+        return sum(self.bit[f] for f in features)
+
+    def add(self, features: list[str], fit_: lg.LogisticFit) -> None:
+        # Less what a converged fit may still be above its minimum.
+        self.known[self._bits(features)] = max(0.0, fit_.deviance - 1e-7 * (fit_.deviance + 1))
+
+    def floor(self, features: list[str]) -> float:
+        own = self._bits(features)
+        return max((dev for bits, dev in self.known.items() if not own & ~bits), default=0.0)
+
+
 def stepwise_aic(design: lg.DesignTable, features: list[str]):
-    """Greedy search from the model with every feature: each step refits every single drop
-    and every re-add of a dropped feature and moves to the lowest AIC when it is strictly
-    lower (ties by action, then feature name; a candidate that does not converge is never taken).
-    AIC falls with every step, so the search ends by itself. Drops start from :func:`drop_start`, re-adds
-    from the current estimates with the new term at zero. Returns (final fit, current
+    """Greedy search from the model with every feature: each step compares every single drop and
+    every re-add of a dropped feature and moves to the lowest AIC when it is strictly lower (ties
+    by action, then feature name; a candidate that does not converge is never taken). AIC falls
+    with every step, so the search ends by itself.
+
+    Candidates of a step are fitted together. One that earlier fits show to be no match for the
+    others is not fitted to the end; this changes no step. Drops start from :func:`drop_start`,
+    re-adds from the current estimates with the new term at zero. Returns (final fit, current
     features, trace) with trace rows (step, action, feature, aic)."""
     full = list(features)
     current_set = list(full)
     current = lg.fit(design, current_set)
     trace = [(0, "start", None, float(current.aic))]
+    deviances = _Deviances(full)
+    if current.converged:
+        deviances.add(current_set, current)
     for step in count(1):
-        cands = [("drop", f, [g for g in current_set if g != f]) for f in current_set]
-        cands += [("add", f, [g for g in full if g in current_set or g == f])
-                  for f in full if f not in current_set]
-        if not cands:
-            break
+        cands = [("add", f, [g for g in full if g in current_set or g == f])
+                 for f in sorted(set(full) - set(current_set))]
+        cands += [("drop", f, [g for g in current_set if g != f]) for f in sorted(current_set)]
+        sets = [c[2] for c in cands]
         start = lg.start_from(current)
         starts = [drop_start(current, f) if action == "drop" else start
                   for action, f, _ in cands]
-        fits = lg.fit_many(design, [c[2] for c in cands], starts)
-        ranked = sorted(((c, f) for c, f in zip(cands, fits) if f.converged),
-                        key=lambda cf: (round(cf[1].aic, AIC_DIGITS), cf[0][0], cf[0][1]))
-        if not ranked:
+        fits = lg.fit_many(design, sets, starts, floors=[deviances.floor(s) for s in sets],
+                           below=current.aic)
+        if any(f and not f.converged for f in fits):
+            # Others may have been given up for a fit that came to nothing.
+            fits = lg.fit_many(design, sets, starts)
+        converged = [(c, f) for c, f in zip(cands, fits) if f and f.converged]
+        for (_, _, chosen), f in converged:
+            deviances.add(chosen, f)
+        if not converged:
             break
-        (action, feature, new_set), best = ranked[0]
-        if not round(best.aic, AIC_DIGITS) < round(current.aic, AIC_DIGITS):
+        (action, feature, new_set), best = min(
+            converged, key=lambda cf: (round(cf[1].aic, lg.AIC_DIGITS), cf[0][0], cf[0][1]))
+        if not round(best.aic, lg.AIC_DIGITS) < round(current.aic, lg.AIC_DIGITS):
             break
         current_set, current = new_set, best
         trace.append((step, action, feature, float(best.aic)))
