@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from attritionlab.functions.columns import (col, date_of_header, parse_clock_time, seconds_between,
@@ -180,6 +180,24 @@ def hours_by_month(in_df: DataFrame, out_df: DataFrame, key: str = KEY) -> DataF
                       F.col("days_present").cast("bigint"), F.col("days_off").cast("bigint"))
 
 
+def overwork_streaks(in_df: DataFrame, out_df: DataFrame, key: str = KEY,
+                     standard_hours: float = 40) -> DataFrame:
+    """Longest runs of consecutive weeks (Monday to Sunday) above ``standard_hours``: the Monday of
+    the first week, the number of weeks and their hours.
+
+    Days are summed to weeks first, so the window sees one row per employee and overworked week.
+    Within a run, the week minus its place in the employee's order is the same date.
+    """
+    days = daily_seconds(clock_days(in_df, out_df, key, how="inner"))
+    monday = F.date_sub("work_date", F.weekday("work_date"))
+    weeks = days.groupBy(key, monday.alias("week")).agg(F.sum("seconds").alias("seconds")).filter(
+        F.col("seconds") > F.lit(standard_hours * 3600.0))
+    place = F.row_number().over(Window.partitionBy(key).orderBy("week"))
+    return weeks.withColumn("_run", F.date_sub("week", place * 7)).groupBy(key, "_run").agg(
+        F.min("week").alias("first_week"), F.count(F.lit(1)).cast("int").alias("weeks"),
+        (F.sum("seconds") / F.lit(3600.0)).alias("hours")).drop("_run")
+
+
 def junk_clock_values(in_df: DataFrame, out_df: DataFrame, key: str = KEY) -> DataFrame:
     """Values present but not valid times, with the side they came from, unshortened."""
     def side(df: DataFrame, name: str) -> DataFrame:

@@ -94,6 +94,12 @@ def hours_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return att.hours_by_month(*_clock(spark, data_dir))
 
 
+def overwork_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken runs of weeks above the standard 40 hours per employee, to find who is overworked for
+    long before they leave."""
+    return att.overwork_streaks(*_clock(spark, data_dir))
+
+
 def approx_hours_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.approx_percentiles(daily_hours(spark, data_dir), "hours", range(0, 101, 5))
 
@@ -333,6 +339,11 @@ def approx_site_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     return swipes.approx_site_headcount(*_log(spark, data_dir))
 
 
+def site_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest number of employees inside each site at once per day, for evacuation plans."""
+    return swipes.site_peak_occupancy(*_log(spark, data_dir))
+
+
 def site_daily_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     return swipes.site_daily_headcount(*_log(spark, data_dir))
 
