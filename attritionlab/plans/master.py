@@ -11,6 +11,7 @@ working years with the exact median, both fitted on the joined rows; add the age
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from attritionlab.functions.columns import age_group, col
 from attritionlab.operators.attendance import attendance_metrics
@@ -51,6 +52,21 @@ def joined_sources(sources: dict[str, DataFrame], weeks: float = 52,
             .join(metrics, KEY))
 
 
+def employee_records(sources: dict[str, DataFrame]) -> DataFrame:
+    """One uncleaned record per employee in all five sources: HR columns, ratings, and how many
+    clock fields are filled in (``clock_ins``, ``clock_outs``). Exact repeats count once.
+
+    The wide clock rows are reduced to a key and a count before they are shuffled."""
+    records = sources["employees"].distinct()
+    for name, columns in (("employee_survey", RATING_COLUMNS), ("manager_survey", MANAGER_COLUMNS)):
+        records = records.join(sources[name].select(KEY, *columns).distinct(), KEY)
+    for name, filled in (("in_time", "clock_ins"), ("out_time", "clock_outs")):
+        days = F.array(*[col(c) for c in sources[name].columns if c != KEY])
+        counts = sources[name].select(KEY, F.size(F.array_compact(days)).cast("long").alias(filled))
+        records = records.join(counts.distinct(), KEY)
+    return records
+
+
 def employee_master(sources: dict[str, DataFrame], weeks: float = 52,
                     standard_hours: float = 40) -> DataFrame:
     """The 33-column master table (see module docstring). No output column is null."""

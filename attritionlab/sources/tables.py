@@ -10,8 +10,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from attritionlab.functions.columns import col, date_of_header
+
 KEY = "EmployeeID"
 
 EMPLOYEES_SCHEMA = T.StructType([
@@ -121,21 +124,47 @@ def read_hr_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in HR_SOURCES}
 
 
+def _column_name(header: str) -> str:
+    """The library's name of an exported column; date headers become 'dYYYY_MM_DD'."""
+    day = date_of_header(header)
+    return day.strftime("d%Y_%m_%d") if day else header
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None,
                    blank_header_name: str | None = None) -> DataFrame:
-    """Read a headed CSV export.
+    """Read a headed CSV export with the columns and types of ``schema``, matched by name.
 
-    ``NA`` is null in every column, and an empty field is null in numeric columns. With no
-    schema the types are inferred, which costs an extra pass over the file. Spark names a
-    blank header ``_c0``; ``blank_header_name`` renames it (exports often leave the key
-    column unnamed).
+    ``NA`` and empty fields are null in every column; other text is kept as it stands, with its
+    quotes, line breaks and outer white space. A missing column is an error. Without a schema
+    every column is text. Spark names a blank header ``_c0``; ``blank_header_name`` renames it
+    (exports often leave the key column unnamed).
     """
-    reader = (spark.read.option("header", True).option("nullValue", "NA")
-              .option("escape", '"'))
-    if schema is not None:
-        df = reader.schema(schema).csv(path)
-    else:
-        df = reader.option("inferSchema", True).csv(path)
+    df = (spark.read.option("header", True).option("nullValue", "NA").option("escape", '"')
+          .option("multiLine", True).csv(path))
     if blank_header_name and "_c0" in df.columns:
         df = df.withColumnRenamed("_c0", blank_header_name)
-    return df
+    types = {f.name: f.dataType for f in schema.fields} if schema else dict.fromkeys(
+        df.columns, T.StringType())
+    missing = [name for name in types if name not in df.columns]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return df.select(*[F.nullif(col(name), F.lit("")).cast(kind).alias(name)
+                       for name, kind in types.items()])
+
+
+def import_csv_exports(spark: SparkSession, csv_dir: str, table_dir: str) -> dict[str, DataFrame]:
+    """Write the five HR exports ``<csv_dir>/<table>.csv`` as typed tables to ``table_dir`` and
+    return them. Every job can then read ``table_dir``. All headers are checked before anything
+    is written."""
+    exports = {}
+    for name in HR_SOURCES:
+        df = read_csv_table(spark, table_path(csv_dir, name, "csv"), DECLARED_SCHEMAS.get(name), KEY)
+        if name in CLOCK_TABLES:
+            if KEY not in df.columns or len(df.columns) < 2:
+                raise ValueError(f"{name}.csv needs a key column and date columns")
+            df = df.select(*[col(c).cast("long" if c == KEY else "string").alias(_column_name(c))
+                             for c in df.columns])
+        exports[name] = df
+    for name, df in exports.items():
+        df.write.parquet(table_path(table_dir, name))
+    return read_hr_sources(spark, table_dir)

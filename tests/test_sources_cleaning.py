@@ -4,10 +4,12 @@ import os
 import tempfile
 
 import pandas as pd
+import pytest
 from pyspark.sql import types as T
 
 from attritionlab.operators.clean import drop_all_null_columns, drop_constant_columns
-from attritionlab.sources.tables import EMPLOYEES_SCHEMA, read_csv_table, read_table
+from attritionlab.plans.master import employee_records
+from attritionlab.sources.tables import EMPLOYEES_SCHEMA, import_csv_exports, read_csv_table, read_table
 
 
 def _odd_folder():
@@ -29,16 +31,14 @@ def test_csv_export_round_trip(spark):
     (emp.withColumnRenamed("EmployeeID", "")
      .write.mode("overwrite").option("header", True).option("nullValue", "NA").csv(out))
 
-    schema = T.StructType([T.StructField("_c0" if f.name == "EmployeeID" else f.name, f.dataType)
-                           for f in EMPLOYEES_SCHEMA.fields])
-    back = read_csv_table(spark, out, schema=schema, blank_header_name="EmployeeID")
+    back = read_csv_table(spark, out, schema=EMPLOYEES_SCHEMA, blank_header_name="EmployeeID")
     assert back.columns == emp.columns
     pd.testing.assert_frame_equal(_frame(back), _frame(emp))
 
-    inferred = read_csv_table(spark, out, blank_header_name="EmployeeID")
-    assert inferred.columns == emp.columns
-    assert inferred.count() == emp.count()
-    nulls = inferred.filter(inferred["NumCompaniesWorked"].isNull()).count()
+    as_text = read_csv_table(spark, out, blank_header_name="EmployeeID")
+    assert as_text.columns == emp.columns
+    assert as_text.count() == emp.count()
+    nulls = as_text.filter(as_text["NumCompaniesWorked"].isNull()).count()
     assert nulls == emp.filter(emp["NumCompaniesWorked"].isNull()).count()
 
 
@@ -66,3 +66,38 @@ def test_drop_all_null_columns_matches_brute_force(spark):
     expected = [c for c in pdf.columns if pdf[c].notna().any()]
     assert kept == expected
     assert len(expected) < len(pdf.columns)
+
+
+def _write_exports(folder, employees_header="EmployeeID,"):
+    # Small exports made up for the test, with odd text in one field.
+    rest = [f for f in EMPLOYEES_SCHEMA.fields if f.name != "EmployeeID"]
+    odd = '" Life, ""Sciences""\n"'
+    row = ",".join(odd if f.name == "EducationField" else "x" if f.dataType == T.StringType() else "NA"
+                   if f.name == "Age" else "3" for f in rest)
+    files = {
+        "employees": employees_header + ",".join(f.name for f in rest) + f"\n1,{row}\n1,{row}\n2,{row}\n",
+        "employee_survey": "JobSatisfaction,EmployeeID,EnvironmentSatisfaction,WorkLifeBalance\n4,1,NA,\n",
+        "manager_survey": "EmployeeID,JobInvolvement,PerformanceRating\n1,2,3\n2,2,3\n",
+        "in_time": ",2025-01-02,2025-01-03\n2,NA,NA\n1,2025-01-02 08:00:00,ERR\n",
+        "out_time": ",2025-01-03,2025-01-02\n1,,2025-01-02 17:00:00\n",
+    }
+    for name, text in files.items():
+        (folder / f"{name}.csv").write_text(text)
+
+
+def test_csv_exports_become_tables_and_records(spark, tmp_path):
+    _write_exports(tmp_path)
+    sources = import_csv_exports(spark, str(tmp_path), str(tmp_path / "tables"))
+    assert sources["in_time"].columns == ["EmployeeID", "d2025_01_02", "d2025_01_03"]
+    row, = employee_records(sources).collect()
+    assert (row.EmployeeID, row.Age, row.DistanceFromHome) == (1, None, 3)
+    assert row.EducationField == ' Life, "Sciences"\n'
+    assert (row.JobSatisfaction, row.EnvironmentSatisfaction, row.WorkLifeBalance) == (4, None, None)
+    assert (row.clock_ins, row.clock_outs) == (2, 1)
+
+
+def test_csv_export_without_a_column_is_refused(spark, tmp_path):
+    _write_exports(tmp_path, employees_header="Badge,")
+    with pytest.raises(ValueError, match="EmployeeID"):
+        import_csv_exports(spark, str(tmp_path), str(tmp_path / "tables"))
+    assert not (tmp_path / "tables").exists()
