@@ -10,10 +10,13 @@ with the same ``swipe_id``. Both jobs:
    default: the 72 hours of lateness plus a margin), so no swipe is ever dropped as late,
    and the dedupe state of old swipes is evicted once no copy can still arrive;
 3. in ``foreachBatch``, aggregate each micro-batch with batch operators and write the
-   partial rows to ``<table>/batch_id=<id>``. Overwriting the batch's own folder makes a
+   partial rows to ``<table>/part=batch/id=<id>``. Overwriting the batch's own folder makes a
    replayed batch (after a crash or restart) idempotent, so the sink is exactly-once;
-4. the table is read by merging the partial rows per key (min/max of times, union of
-   employees, sum of distinct swipe counts): an upsert by key, merged on read.
+4. every ``compact_every`` batches, merge all rows so far per key (min/max of times, sum of
+   distinct swipe counts) into ``<table>/part=merged/id=<id>``, one row per key, and then mark
+   it as complete under ``part=done``;
+5. the table is read as the last complete merged rows and the batches after them. Folders that a
+   merge replaced are no longer read; they are left for the storage's own retention rules.
 
 The checkpoint folder holds the source offsets and the dedupe state; restarting a stopped
 job with the same checkpoint resumes where it stopped, without loss or double counting.
@@ -21,6 +24,8 @@ job with the same checkpoint resumes where it stopped, without loss or double co
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,13 +35,20 @@ from attritionlab.sources.tables import BADGE_SWIPES_SCHEMA
 
 KEY = "EmployeeID"
 DEFAULT_LATENESS = "73 hours"
+COMPACT_EVERY = 24
+
 
+def read_log_stream(spark: SparkSession, landing_dir: str,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """The landing folder as a stream of badge-log rows with the declared schema.
 
-def read_log_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The landing folder as a stream of badge-log rows with the declared schema."""
-    return (spark.readStream.schema(BADGE_SWIPES_SCHEMA)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(landing_dir))
+    A micro-batch takes all files present. ``max_files_per_trigger`` makes batches smaller; it
+    needs files that landed in arrival order, or swipes could fall behind the watermark.
+    """
+    reader = spark.readStream.schema(BADGE_SWIPES_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing_dir)
 
 
 def distinct_swipe_stream(stream: DataFrame, allowed_lateness: str = DEFAULT_LATENESS) -> DataFrame:
@@ -52,8 +64,28 @@ def distinct_swipe_stream(stream: DataFrame, allowed_lateness: str = DEFAULT_LAT
             .dropDuplicatesWithinWatermark(["swipe_id"]))
 
 
-def _write_partial(batch: DataFrame, table_dir: str, batch_id: int) -> None:
-    batch.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch_id={batch_id}")
+def _current_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The last complete merged rows and the partial rows of later batches."""
+    parts = spark.read.parquet(table_dir)
+    merged = parts.where("part = 'done'").agg(F.max("id")).first()[0]
+    part, number = F.col("part"), F.col("id")
+    wanted = part == "batch"
+    if merged is not None:
+        wanted = (wanted & (number > merged)) | ((part == "merged") & (number == merged))
+    return parts.where(wanted).drop("part", "id")
+
+
+def _upsert(partial: DataFrame, table_dir: str, batch_id: int,
+            merge: Callable[[DataFrame], DataFrame], compact_every: int) -> None:
+    """Write the rows of one batch; after every ``compact_every`` batches merge the table."""
+    table, spark = table_dir.rstrip("/"), partial.sparkSession
+    partial.write.mode("overwrite").parquet(f"{table}/part=batch/id={batch_id}")
+    if (batch_id + 1) % compact_every:
+        return
+    rows = merge(_current_rows(spark, table))
+    rows.write.mode("overwrite").parquet(f"{table}/part=merged/id={batch_id}")
+    marker = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema])
+    marker.write.mode("overwrite").parquet(f"{table}/part=done/id={batch_id}")
 
 
 def _run(query_df: DataFrame, handler, checkpoint_dir: str, available_now: bool = True,
@@ -66,7 +98,8 @@ def _run(query_df: DataFrame, handler, checkpoint_dir: str, available_now: bool
 
 def start_attendance_stream(spark: SparkSession, landing_dir: str, table_dir: str,
                             checkpoint_dir: str, allowed_lateness: str = DEFAULT_LATENESS,
-                            max_files_per_trigger: int = 1, available_now: bool = True):
+                            max_files_per_trigger: int | None = None, available_now: bool = True,
+                            compact_every: int = COMPACT_EVERY):
     """Maintain daily first clock-in and last clock-out per (employee, work_date).
 
     Returns the running ``StreamingQuery``; with ``available_now`` it stops by itself once
@@ -79,16 +112,19 @@ def start_attendance_stream(spark: SparkSession, landing_dir: str, table_dir: st
         partial = batch.groupBy(KEY, F.to_date("swipe_ts").alias("work_date")).agg(
             F.min(F.when(F.col("direction") == "IN", F.col("swipe_ts"))).alias("first_in"),
             F.max(F.when(F.col("direction") == "OUT", F.col("swipe_ts"))).alias("last_out"))
-        _write_partial(partial, table_dir, batch_id)
+        _upsert(partial, table_dir, batch_id, _merge_attendance, compact_every)
 
     return _run(swipes, upsert, checkpoint_dir, available_now)
 
 
+def _merge_attendance(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(KEY, "work_date").agg(
+        F.min("first_in").alias("first_in"), F.max("last_out").alias("last_out"))
+
+
 def read_attendance_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The attendance table: partial rows merged per (employee, work_date)."""
-    parts = spark.read.parquet(table_dir)
-    merged = parts.groupBy(KEY, "work_date").agg(
-        F.min("first_in").alias("first_in"), F.max("last_out").alias("last_out"))
+    merged = _merge_attendance(_current_rows(spark, table_dir))
     hours = micros_between(F.col("first_in"), F.col("last_out")) / F.lit(3_600_000_000.0)
     return merged.select(KEY, "work_date", "first_in", "last_out", hours.alias("hours"))
 
@@ -96,7 +132,8 @@ def read_attendance_table(spark: SparkSession, table_dir: str) -> DataFrame:
 def start_site_headcount_stream(spark: SparkSession, landing_dir: str, readers: DataFrame,
                                 table_dir: str, checkpoint_dir: str,
                                 allowed_lateness: str = DEFAULT_LATENESS,
-                                max_files_per_trigger: int = 1, available_now: bool = True):
+                                max_files_per_trigger: int | None = None, available_now: bool = True,
+                                compact_every: int = COMPACT_EVERY):
     """Maintain, per (site, work_date), the employees who badged in and the distinct IN
     swipes. The stream is joined to the reader register (a stream-static join; the
     register is broadcast after a size check); swipes at unknown readers are ignored."""
@@ -108,19 +145,22 @@ def start_site_headcount_stream(spark: SparkSession, landing_dir: str, readers:
     def upsert(batch: DataFrame, batch_id: int) -> None:
         partial = batch.groupBy("site", F.to_date("swipe_ts").alias("work_date"), KEY).agg(
             F.count(F.lit(1)).alias("in_swipes"))
-        _write_partial(partial, table_dir, batch_id)
+        _upsert(partial, table_dir, batch_id, _merge_site_employees, compact_every)
 
     return _run(sited, upsert, checkpoint_dir, available_now)
 
 
+def _merge_site_employees(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("site", "work_date", KEY).agg(F.sum("in_swipes").alias("in_swipes"))
+
+
 def read_site_headcount_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Headcount and distinct IN swipes per (site, work_date) from the partial rows.
 
     Swipes are distinct across batches, so their counts add up; an employee seen in several
     batches is counted once.
     """
-    parts = spark.read.parquet(table_dir)
-    per_emp = parts.groupBy("site", "work_date", KEY).agg(F.sum("in_swipes").alias("_n"))
+    per_emp = _merge_site_employees(_current_rows(spark, table_dir))
     return per_emp.groupBy("site", "work_date").agg(
         F.count(F.lit(1)).cast("bigint").alias("headcount"),
-        F.sum("_n").cast("bigint").alias("in_swipes"))
+        F.sum("in_swipes").cast("bigint").alias("in_swipes"))
