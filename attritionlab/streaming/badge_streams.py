@@ -64,10 +64,15 @@ def distinct_swipe_stream(stream: DataFrame, allowed_lateness: str = DEFAULT_LAT
             .dropDuplicatesWithinWatermark(["swipe_id"]))
 
 
+def _last_merge(parts: DataFrame) -> int | None:
+    """Number of the last batch whose merge is complete."""
+    return parts.where("part = 'done'").agg(F.max("id")).first()[0]
+
+
 def _current_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     """The last complete merged rows and the partial rows of later batches."""
     parts = spark.read.parquet(table_dir)
-    merged = parts.where("part = 'done'").agg(F.max("id")).first()[0]
+    merged = _last_merge(parts)
     part, number = F.col("part"), F.col("id")
     wanted = part == "batch"
     if merged is not None:
@@ -77,10 +82,13 @@ def _current_rows(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def _upsert(partial: DataFrame, table_dir: str, batch_id: int,
             merge: Callable[[DataFrame], DataFrame], compact_every: int) -> None:
-    """Write the rows of one batch; after every ``compact_every`` batches merge the table."""
+    """Write the rows of one batch; after every ``compact_every`` batches merge the table.
+
+    A replayed batch brings the same rows, so a merge that was completed before is kept.
+    """
     table, spark = table_dir.rstrip("/"), partial.sparkSession
     partial.write.mode("overwrite").parquet(f"{table}/part=batch/id={batch_id}")
-    if (batch_id + 1) % compact_every:
+    if (batch_id + 1) % compact_every or _last_merge(spark.read.parquet(table)) == batch_id:
         return
     rows = merge(_current_rows(spark, table))
     rows.write.mode("overwrite").parquet(f"{table}/part=merged/id={batch_id}")

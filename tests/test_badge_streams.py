@@ -1,5 +1,6 @@
 """The attendance stream over small hand-made badge logs."""
 
+import os
 from datetime import date, datetime
 
 from attritionlab.session import scratch_path
@@ -39,3 +40,18 @@ def test_repeats_in_later_batches_and_after_restarts_count_once(spark):
     merged = spark.read.parquet(attendance).where("part = 'merged'")
     assert merged.count() > 0
     assert merged.groupBy("id", "EmployeeID", "work_date").count().where("count > 1").count() == 0
+
+
+def test_a_merged_batch_can_be_replayed(spark):
+    folder = scratch_path(spark, "stream-test")
+    landing, table, checkpoint = (f"{folder}/{name}" for name in ("landing", "table", "checkpoint"))
+    at = datetime(2025, 3, 3, 9)
+    spark.createDataFrame([swipe(1, 7, "IN", at, at)], BADGE_SWIPES_SCHEMA).write.parquet(f"{landing}/chunk=0")
+    for _ in range(2):
+        streams.start_attendance_stream(spark, landing, table, checkpoint, compact_every=1).awaitTermination()
+        # A job that dies after its last merge has no commit for that batch and runs it again.
+        last = max((name for name in os.listdir(f"{checkpoint}/commits") if name.isdigit()), key=int)
+        for name in (last, f".{last}.crc"):
+            os.remove(f"{checkpoint}/commits/{name}")
+    assert [tuple(row) for row in streams.read_attendance_table(spark, table).collect()] == [
+        (7, at.date(), at, None, None)]
