@@ -14,7 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attritionlab.functions.columns import col
-from attritionlab.operators.profile import outside_fences, tukey_fences
+from attritionlab.operators.profile import (
+    column_values_at_ranks,
+    median_ranks,
+    outside_fences,
+    tukey_fences,
+)
 from attritionlab.operators.quality import constant_columns, stack_columns
 
 KEY = "EmployeeID"
@@ -91,12 +96,11 @@ def impute_median(df: DataFrame, columns: Sequence[str],
 def fit_outlier_replacement(df: DataFrame, columns: Sequence[str], coef: float = 1.5) -> dict:
     """Tukey fences per column and the exact median of the values inside them."""
     fences = tukey_fences(df, columns, coef)
-    row = df.agg(*[
-        F.median(F.when(~outside_fences(col(c).cast("double"), fences[c]),
-                        col(c).cast("double"))).alias(f"_m{i}")
-        for i, c in enumerate(columns)]).first()
-    for i, c in enumerate(columns):
-        fences[c]["median_inside"] = row[f"_m{i}"]
+    inside = df.select(*[F.when(~outside_fences(col(c).cast("double"), fences[c]),
+                                col(c).cast("double")).alias(c) for c in columns])
+    medians = column_values_at_ranks(inside, columns, median_ranks)
+    for c in columns:
+        fences[c]["median_inside"] = sum(medians[c][1]) / 2.0 if c in medians else None
     return fences
 
 

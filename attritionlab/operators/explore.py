@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from attritionlab.functions.columns import col
+from attritionlab.operators.ordering import values_at_ranks
 from attritionlab.operators.quality import quote, sql_string, stack_columns
 
 
@@ -40,12 +41,18 @@ def grouped_box_stats(df: DataFrame, variables: Sequence[str], outcome: str = "A
     """
     long = stack_columns(df, variables, keep=[outcome], as_text=False,
                          name_col="variable", value_col="value").filter(F.col("value").isNotNull())
-    quart = long.groupBy("variable", outcome).agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"),
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
-    quart = quart.select(
-        "variable", outcome, "n",
-        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    def around(n: Column) -> list[Column]:
+        places = [(n - 1) * p for p in (0.25, 0.5, 0.75)]
+        return [end(place) + 1 for place in places for end in (F.floor, F.ceil)]
+
+    def between(quarter: int) -> Column:
+        place, found = (F.col("n") - 1) * (quarter / 4), F.col("found")
+        part = place - F.floor(place)
+        return found[2 * quarter - 2] * (1 - part) + found[2 * quarter - 1] * part
+
+    quart = values_at_ranks(long, ["variable", outcome], "value", around).select(
+        "variable", outcome, "n", between(1).alias("q1"), between(2).alias("median"),
+        between(3).alias("q3"))
     fences = quart.select(
         F.col("variable").alias("_v"), F.col(outcome).alias("_o"),
         (F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1"))).alias("_lo"),

@@ -3,91 +3,33 @@
 A window with an ordering but no partitioning moves every row to one task. These helpers
 rank or accumulate over a total order at any size instead:
 
-1. sample the ordering key (a bounded number of rows) and pick range bounds on the Spark
-   driver, like Spark's own range partitioner does;
-2. give each row its range with a balanced tree of comparisons against the bounds (a pure
-   expression, so every scan assigns the same range);
-3. total each range (one row per range), turn the totals into offsets;
-4. run the window inside each range and add the range's offset.
-
-Bounds are taken on the full ordering key (for example score and then employee key), so a
-run of tied scores is split across ranges like any other rows. Order columns must be
-non-null.
+1. range-partition the rows by the ordering key and write them with their partition's number;
+2. total each partition (one row per partition), turn the totals into offsets;
+3. run the window inside each partition and add the partition's offset.
+
+Order by a full key (for example score and then employee key), so that a run of tied scores is
+split across partitions like any other rows.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-RANGE_COL = "_range"
-
+from attritionlab.session import materialize
 
-def _lex_greater(values: Sequence[Column], bound: Sequence, ascending: Sequence[bool]) -> Column:
-    """True when the row sorts strictly after ``bound`` in the given order."""
-    expr = None
-    for v, b, asc in reversed(list(zip(values, bound, ascending))):
-        lit = F.lit(b)
-        after = (v > lit) if asc else (v < lit)
-        same = v == lit
-        expr = after if expr is None else (after | (same & expr))
-    return expr
-
-
-def _range_expr(values, bounds, ascending) -> Column:
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_lex_greater(values, bounds[mid], ascending), build(mid + 1, hi)).otherwise(
-            build(lo, mid))
-    return build(0, len(bounds))
+RANGE_COL = "_range"
 
 
-def with_ranges(df: DataFrame, order: Sequence[tuple[str, bool]], rows_per_range: int = 2_000_000,
-                max_ranges: int = 2048, seed: int = 17) -> tuple[DataFrame, int]:
-    """Add ``_range``: ranges of about ``rows_per_range`` rows, contiguous in ``order``.
+def with_ranges(df: DataFrame, order: Sequence[tuple[str, bool]], ranges: int | None = None) -> DataFrame:
+    """Write ``df`` with ``_range``, the number of its range partition in ``order``.
 
-    ``order`` lists (column, ascending). Returns the DataFrame and the number of ranges.
+    ``order`` lists (column, ascending). Spark chooses the number of ranges unless it is given.
     """
-    n = df.count()
-    ranges = max(1, min(max_ranges, math.ceil(n / rows_per_range)))
-    if ranges == 1:
-        return df.withColumn(RANGE_COL, F.lit(0)), 1
-    names = [c for c, _ in order]
-    ascending = [a for _, a in order]
-    per_range = 60
-    fraction = min(1.0, per_range * ranges / max(n, 1))
-    sample = df.select(*names).sample(False, fraction, seed).collect()
-    keyed = sorted((tuple(r) for r in sample), key=lambda t: tuple(
-        (x if a else _Desc(x)) for x, a in zip(t, ascending)))
-    if not keyed:
-        return df.withColumn(RANGE_COL, F.lit(0)), 1
-    bounds = []
-    for i in range(1, ranges):
-        b = keyed[min(len(keyed) - 1, (i * len(keyed)) // ranges)]
-        if not bounds or b != bounds[-1]:
-            bounds.append(b)
-    values = [F.col(c) for c in names]
-    return df.withColumn(RANGE_COL, _range_expr(values, bounds, ascending)), len(bounds) + 1
-
-
-class _Desc:
-    """Sort key wrapper that reverses the order of one value."""
-
-    __slots__ = ("v",)
-
-    def __init__(self, v):
-        self.v = v
-
-    def __lt__(self, other):
-        return self.v > other.v
-
-    def __eq__(self, other):
-        return self.v == other.v
+    split = df.repartitionByRange(*([ranges] if ranges else []), *_order_cols(order))
+    return materialize(split.withColumn(RANGE_COL, F.spark_partition_id()))
 
 
 def _order_cols(order):
@@ -95,12 +37,12 @@ def _order_cols(order):
 
 
 def global_cumsum(df: DataFrame, order: Sequence[tuple[str, bool]], sum_cols: Sequence[str],
-                  out_prefix: str = "cum_", rows_per_range: int = 2_000_000) -> DataFrame:
+                  out_prefix: str = "cum_", ranges: int | None = None) -> DataFrame:
     """Running totals of ``sum_cols`` over the total order ``order`` (inclusive of the row).
 
     Also adds ``row_number`` (1-based position in the order).
     """
-    ranged, _ = with_ranges(df, order, rows_per_range)
+    ranged = with_ranges(df, order, ranges)
     totals = ranged.groupBy(RANGE_COL).agg(
         F.count(F.lit(1)).alias("_rows"), *[F.sum(c).alias(f"_t{i}") for i, c in enumerate(sum_cols)])
     offsets_w = Window.orderBy(RANGE_COL).rowsBetween(Window.unboundedPreceding, -1)
@@ -120,9 +62,35 @@ def global_cumsum(df: DataFrame, order: Sequence[tuple[str, bool]], sum_cols: Se
 
 
 def global_row_number(df: DataFrame, order: Sequence[tuple[str, bool]],
-                      rows_per_range: int = 2_000_000) -> DataFrame:
+                      ranges: int | None = None) -> DataFrame:
     """Adds ``row_number``: the 1-based position of each row in the total order."""
-    return global_cumsum(df, order, [], rows_per_range=rows_per_range)
+    return global_cumsum(df, order, [], ranges=ranges)
+
+
+def values_at_ranks(df: DataFrame, by: Sequence[str], value: str,
+                    ranks: Callable[[Column], Sequence[Column]]) -> DataFrame:
+    """Exact order statistics of ``value`` in each group of ``by``, nulls left out.
+
+    ``ranks`` takes the group's number of values and returns 1-based ranks. Returns ``by``, ``n``
+    and ``found``, the values at those ranks. Values are counted first, and running counts over
+    (group, value) tell which value holds a rank, so no task sees all values of a group.
+    """
+    counted = (df.where(F.col(value).isNotNull()).groupBy(*by, value)
+               .agg(F.count(F.lit(1)).alias("_rows")))
+    placed = global_cumsum(counted, [(c, True) for c in (*by, value)], ["_rows"], out_prefix="_upto")
+    before = F.col("_upto_rows") - F.col("_rows")
+    groups = placed.groupBy(*[F.col(c).alias(f"_by{i}") for i, c in enumerate(by)]).agg(
+        F.sum("_rows").alias("n"), F.min(before).alias("_start"))
+    wanted = groups.select("*", F.posexplode(F.array(*[r.cast("long") for r in ranks(F.col("n"))]))
+                           .alias("_place", "_rank"))
+    position = F.col("_start") + F.col("_rank")
+    holds = (position > before) & (position <= F.col("_upto_rows"))
+    for i, c in enumerate(by):
+        holds = holds & F.col(c).eqNullSafe(F.col(f"_by{i}"))
+    # One row per group and rank: groups are variables and outcomes, so this side stays small.
+    return (placed.join(F.broadcast(wanted), holds).groupBy(*by, "n")
+            .agg(F.array_sort(F.collect_list(F.struct("_place", value))).alias("_found"))
+            .select(*by, "n", F.col("_found")[value].alias("found")))
 
 
 def ntile_from_rank(rank: Column, n: Column | int, groups: int) -> Column:
@@ -138,8 +106,8 @@ def ntile_from_rank(rank: Column, n: Column | int, groups: int) -> Column:
 
 
 def score_ntile(df: DataFrame, score: str, key: str, groups: int = 10,
-                rows_per_range: int = 2_000_000) -> DataFrame:
+                ranges: int | None = None) -> DataFrame:
     """Adds ``bucket`` 1..groups: equal-count buckets by ``score`` descending, ties by ``key``."""
-    ranked = global_row_number(df, [(score, False), (key, True)], rows_per_range)
+    ranked = global_row_number(df, [(score, False), (key, True)], ranges)
     n = df.count()
     return ranked.withColumn("bucket", ntile_from_rank(F.col("row_number"), n, groups))

@@ -1,21 +1,21 @@
 """Column profiles: five-number summaries, percentiles, Tukey hinges and outliers, and the
 approximate variants for tables where exact answers cost too much.
 
-Exact quantiles use Spark's ``percentile`` / ``percentile_disc``, which keep a count per
-distinct value; that suits ratings, years and other low-cardinality columns. For continuous
-columns at scale use the ``approx_*`` operators.
+Summaries and percentiles use Spark's ``percentile``, which keeps a count per distinct value in
+one task; that suits ratings, years and other columns with few values. Hinges, fences and the
+medians behind outlier replacement are exact on continuous columns too, at any size.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from attritionlab.functions.columns import col
-from attritionlab.operators.quality import quote, sql_string
+from attritionlab.operators.ordering import values_at_ranks
+from attritionlab.operators.quality import sql_string, stack_columns
 
 PERCENT_GRID = tuple(range(101))
 
@@ -53,49 +53,35 @@ def percentile_profile(df: DataFrame, columns: Sequence[str],
         "column_name", f"inline(arrays_zip({pct_array}, _values)) AS (pct, value)")
 
 
-def tukey_hinge_ranks(n: int) -> tuple[int, int]:
-    """1-based ranks whose mean is the lower Tukey hinge of ``n`` sorted values."""
-    d = math.floor((n + 3) / 2) / 2
-    return math.floor(d), math.ceil(d)
+def tukey_hinge_ranks(n: Column) -> list[Column]:
+    """1-based ranks among ``n`` sorted values: the mean of the first two is the lower Tukey
+    hinge, that of the last two the upper one."""
+    depth = F.floor((n + 3) / 2) / 2
+    low, high = F.floor(depth), F.ceil(depth)
+    return [low, high, n + 1 - low, n + 1 - high]
 
 
-def non_null_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
-    row = df.agg(*[F.count(col(c)).alias(f"_n{i}") for i, c in enumerate(columns)]).first()
-    return {c: int(row[f"_n{i}"]) for i, c in enumerate(columns)}
+def median_ranks(n: Column) -> list[Column]:
+    """1-based ranks among ``n`` sorted values whose mean is the median."""
+    return [F.floor((n + 1) / 2), F.floor(n / 2) + 1]
+
+
+def column_values_at_ranks(df: DataFrame, columns: Sequence[str], ranks) -> dict[str, tuple[int, list]]:
+    """Per column with values: their number and the values at ``ranks``."""
+    long = stack_columns(df, columns, as_text=False)
+    return {r["column_name"]: (r["n"], r["found"])
+            for r in values_at_ranks(long, ["column_name"], "value", ranks).collect()}
 
 
 def tukey_hinges(df: DataFrame, columns: Sequence[str]) -> dict[str, dict]:
-    """Tukey hinges per column, computed from exact order statistics.
+    """Tukey hinges per column, from exact order statistics.
 
-    A first pass counts the non-null values; the hinge ranks follow from the counts, and a
-    second pass reads the values at those ranks with ``percentile_disc`` at (rank - 0.5)/n,
-    which lands in the middle of the rank's step so no rounding can move it.
     Returns {column: {n, lower_hinge, upper_hinge}}; hinges are None when n = 0.
     """
-    counts = non_null_counts(df, columns)
-    exprs, plan = [], {}
-    for i, c in enumerate(columns):
-        n = counts[c]
-        if n == 0:
-            plan[c] = None
-            continue
-        lo_a, lo_b = tukey_hinge_ranks(n)
-        ranks = [lo_a, lo_b, n + 1 - lo_a, n + 1 - lo_b]
-        fractions = ", ".join(repr((r - 0.5) / n) for r in ranks)
-        exprs.append(F.expr(
-            f"percentile_disc(array({fractions})) WITHIN GROUP (ORDER BY CAST({quote(c)} AS DOUBLE))"
-        ).alias(f"_h{i}"))
-        plan[c] = i
-    row = df.agg(*exprs).first() if exprs else None
-    out = {}
-    for c in columns:
-        i = plan[c]
-        if i is None:
-            out[c] = {"n": 0, "lower_hinge": None, "upper_hinge": None}
-            continue
-        v = row[f"_h{i}"]
-        out[c] = {"n": counts[c], "lower_hinge": (v[0] + v[1]) / 2.0,
-                  "upper_hinge": (v[2] + v[3]) / 2.0}
+    found = column_values_at_ranks(df, columns, tukey_hinge_ranks)
+    out = {c: {"n": 0, "lower_hinge": None, "upper_hinge": None} for c in columns}
+    for c, (n, v) in found.items():
+        out[c] = {"n": n, "lower_hinge": (v[0] + v[1]) / 2.0, "upper_hinge": (v[2] + v[3]) / 2.0}
     return out
 
 
