@@ -10,6 +10,7 @@ iteration. Each function returns the final fit and the trace of steps.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 from itertools import count
 
 import numpy as np
@@ -18,7 +19,6 @@ from attritionlab.operators import logistic as lg
 from attritionlab.operators.explore import pair_correlation
 
 
-
 def drop_start(fit_: lg.LogisticFit, term: str) -> dict[str, float]:
     """Starting estimates for ``fit_``'s model without ``term``.
 
@@ -114,16 +114,31 @@ def _correlations(design: lg.DesignTable, target: str, others: list[str]) -> dic
     return {o: by_col.get(design.column(o)) for o in others}
 
 
+def _drop_named(design: lg.DesignTable, current: lg.LogisticFit, features: list[str],
+                terms: Sequence[str], figure: Callable[[lg.LogisticFit, str], float | None]):
+    """Drop ``terms`` one by one, each traced with its ``figure`` in the model before."""
+    trace = []
+    for term in terms:
+        if term not in features:
+            raise ValueError(f"cannot drop {term}: it is not in the model")
+        trace.append((len(trace) + 1, term, figure(current, term)))
+        features = [f for f in features if f != term]
+        current = lg.fit(design, features, drop_start(current, term))
+    return current, features, trace
+
+
 def prune_collinear(design: lg.DesignTable, features: list[str], max_vif: float = 2.0,
-                    initial: lg.LogisticFit | None = None):
+                    initial: lg.LogisticFit | None = None, drop_first: Sequence[str] = ()):
     """While the largest VIF is at least ``max_vif``: take that term and the current term
     most correlated with it (absolute Pearson r over the design rows), drop the one with the
     larger p-value (ties by name) and refit. Returns (fit, features, trace of
-    (step, dropped, max_vif)). ``initial`` is an existing fit of ``features`` to start from."""
-    current_set = list(features)
-    current = lg.fit(design, current_set, lg.start_from(initial) if initial is not None else None)
-    trace = []
-    step = 0
+    (step, dropped, max_vif)). ``initial`` is an existing fit of ``features`` to start from.
+    ``drop_first`` names terms that go before, in that order, whatever their figures."""
+    current = lg.fit(design, list(features), lg.start_from(initial) if initial is not None else None)
+    current, current_set, trace = _drop_named(
+        design, current, list(features), drop_first,
+        lambda fit_, _: max(lg.vif_values(fit_).values(), default=None))
+    step = len(trace)
     while len(current.terms) > 2:
         vifs = lg.vif_values(current)
         top, top_vif = sorted(vifs.items(), key=lambda kv: (-kv[1], kv[0]))[0]
@@ -147,14 +162,16 @@ def _num(p):
 
 
 def prune_insignificant(design: lg.DesignTable, features: list[str], alpha: float = 0.001,
-                        initial: lg.LogisticFit | None = None):
+                        initial: lg.LogisticFit | None = None, drop_first: Sequence[str] = ()):
     """While the largest non-intercept p-value is at least ``alpha``, drop that term (ties by
     name) and refit. Returns (fit, features, trace of (step, dropped, p_value)).
-    ``initial`` is an existing fit of ``features`` to start from."""
-    current_set = list(features)
-    current = lg.fit(design, current_set, lg.start_from(initial) if initial is not None else None)
-    trace = []
-    step = 0
+    ``initial`` is an existing fit of ``features`` to start from. ``drop_first`` names terms that
+    go before, in that order, whatever their p-values."""
+    current = lg.fit(design, list(features), lg.start_from(initial) if initial is not None else None)
+    current, current_set, trace = _drop_named(
+        design, current, list(features), drop_first,
+        lambda fit_, term: {r[0]: r[4] for r in lg.coefficient_rows(fit_)}.get(term))
+    step = len(trace)
     while True:
         rows = [r for r in lg.coefficient_rows(current) if r[0] != lg.INTERCEPT]
         if not rows:

@@ -170,3 +170,55 @@ def test_reported_statistics_are_taken_at_the_estimate(spark):
     assert fit.converged
     np.testing.assert_allclose(fit.estimates, beta, rtol=1e-8, atol=1e-10)
     np.testing.assert_allclose(fit.std_errors, errors, rtol=1e-8)
+
+
+@pytest.fixture(scope="module")
+def collinear(spark):
+    """Made-up rows in which two pairs of features nearly repeat each other."""
+    rng = np.random.default_rng(21)
+    x = rng.normal(size=(500, 5))
+    x[:, 3] = x[:, 0] + rng.normal(size=500) * 0.4
+    x[:, 4] = rng.normal(size=500) * 0.6 - x[:, 1]
+    y = (x @ [1.0, -1.0, 0.0, 0.0, 0.0] + rng.logistic(size=500) > 0).astype(int)
+    frame = spark.createDataFrame([(*map(float, row), int(label)) for row, label in zip(x, y)],
+                                  [*(f"x{i}" for i in range(5)), "label"]).coalesce(2)
+    return x, y, lg.DesignTable(frame, list("abcde"))
+
+
+def model_figures(x, y, terms):
+    """Inflation factor and p-value per term, from NumPy alone."""
+    columns = np.column_stack([np.ones(len(y)), x[:, ["abcde".index(t) for t in terms]]])
+    beta, _, cov = _numpy_fit(columns, y)
+    errors = np.sqrt(np.diag(cov))
+    inflation = np.diag(np.linalg.inv((cov / np.outer(errors, errors))[1:, 1:]))
+    p = [math.erfc(abs(z) / math.sqrt(2)) for z in (beta / errors)[1:]]
+    return dict(zip(terms, inflation)), dict(zip(terms, p))
+
+
+def test_prune_collinear_matches_brute_force(collinear):
+    x, y, table = collinear
+    terms, expected = list("abcde"), []
+    while True:
+        inflation, p = model_figures(x, y, terms)
+        top = max(terms, key=inflation.get)
+        if inflation[top] < 2:
+            break
+        partner = max((t for t in terms if t != top), key=lambda t: abs(
+            np.corrcoef(x[:, "abcde".index(top)], x[:, "abcde".index(t)])[0, 1]))
+        expected.append((max(top, partner, key=p.get), inflation[top]))
+        terms.remove(expected[-1][0])
+    _, features, trace = sel.prune_collinear(table, list("abcde"))
+    assert len(expected) == 2 and features == terms
+    assert [t[1] for t in trace] == [e[0] for e in expected]
+    assert [t[2] for t in trace] == pytest.approx([e[1] for e in expected], rel=1e-6)
+
+
+def test_named_terms_are_dropped_before_the_others(collinear):
+    x, y, table = collinear
+    _, features, trace = sel.prune_insignificant(table, list("abcde"), drop_first=["b", "a"])
+    assert [t[1] for t in trace[:2]] == ["b", "a"]
+    assert trace[0][2] == pytest.approx(model_figures(x, y, "abcde")[1]["b"], rel=1e-6)
+    assert trace[1][2] == pytest.approx(model_figures(x, y, "acde")[1]["a"], rel=1e-6)
+    assert features == ["d", "e"] and trace[2][:2] == (3, "c")
+    with pytest.raises(ValueError, match="not in the model"):
+        sel.prune_collinear(table, ["a", "b"], drop_first=["c"])
