@@ -3,8 +3,8 @@
 A passage is a run of at least WINDOW words. Every run of WINDOW words holds SPREAD shorter runs of
 SEED words; the one with the least hash is its anchor, so equal passages have equal anchors at equal
 places (winnowing). Documents are joined on their anchors. Around a shared anchor the match is
-extended both ways by comparing the windows that hold the anchor, at each distance from it, and a
-window counts when a document with a smaller id has it too. Overlapping windows add up to the
+extended both ways by comparing the windows that hold the anchor, by 64-bit hashes of all their
+words, and a window counts when a document with a smaller id has it too. Overlapping windows add up to the
 maximal repeated passages, which are cut out; the first document keeps its copy.
 
 Anchors held by very many documents are not joined in one task: what surrounds them is compared by
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attritionlab.llm.storage import stored
-from attritionlab.llm.text import blocks, mix, windows
+from attritionlab.llm.text import blocks, windows
 
 WINDOW = 50
 SEED = 20
@@ -36,17 +36,16 @@ FREQUENT_ROWS = 1000
 MAX_FREQUENT = 1_000_000
 
 
-def anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(anchor hash, first window, distance from that window to the anchor) for each run of
-    consecutive windows that share an anchor."""
+def anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(anchor hash, first window) for each run of consecutive windows that share an anchor."""
     seeds = windows(words, SEED)
     if len(seeds) < SPREAD:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     least = np.concatenate([
         at + np.lib.stride_tricks.sliding_window_view(seeds[at:at + 65536 + SPREAD - 1], SPREAD).argmin(axis=1)
         + np.arange(min(65536, len(seeds) - SPREAD + 1 - at)) for at in range(0, len(seeds) - SPREAD + 1, 65536)])
     first = np.r_[0, np.flatnonzero(least[1:] != least[:-1]) + 1]
-    return seeds[least[first]], first, least[first] - first
+    return seeds[least[first]], first
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -74,18 +73,18 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                     continue
                 counts = [len(f[1]) for f in found]
                 rows = np.repeat([f[0] for f in found], counts)
-                sizes = np.concatenate([np.diff(np.r_[f[2], len(f[4])]) for f in found])
-                content = np.concatenate([(f[4] >> np.uint64(32)).astype(np.uint32) for f in found])
-                offsets = np.r_[0, np.cumsum(4 * sizes)].astype(np.int32)
+                sizes = np.concatenate([np.diff(np.r_[f[2], len(f[3])]) for f in found])
+                content = np.concatenate([f[3] for f in found])
+                offsets = np.r_[0, np.cumsum(8 * sizes)].astype(np.int32)
                 hashes = pa.BinaryArray.from_buffers(
                     pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(content)])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate([f[1] for f in found]).view(np.int64)), pa.array(ids[rows]),
                      pa.array(keys[rows]), pa.array(np.concatenate([f[2] for f in found]).astype(np.int32)),
-                     pa.array(np.concatenate([f[3] for f in found]).astype(np.int32)), hashes],
-                    names=["anchor", "doc_id", "row_key", "first", "distance", "windows"])
+                     hashes],
+                    names=["anchor", "doc_id", "row_key", "first", "windows"])
 
-    schema = "anchor long, doc_id long, row_key long, first int, distance int, windows binary"
+    schema = "anchor long, doc_id long, row_key long, first int, windows binary"
     posted = texts.mapInArrow(post, schema)
     if not len(frequent):
         return _merged(_extended(posted))
@@ -102,11 +101,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     # Whole stretches around a frequent anchor are compared first, so copies cost one row per
     # stretch; only the first document of each stretch is compared window by window.
-    crowd = stored(only(True)).withColumn("stretch", F.xxhash64("anchor", "distance", "windows"))
+    crowd = stored(only(True)).withColumn("stretch", F.xxhash64("anchor", "windows"))
     crowd = crowd.join(crowd.groupBy("stretch").agg(F.min("doc_id").alias("leader")), "stretch")
     copied = crowd.where("doc_id > leader").select(
         "row_key", F.col("first").cast("long").alias("first"),
-        (F.col("first") + F.length("windows") / 4 - 1 + WINDOW).cast("long").alias("last"))
+        (F.col("first") + F.length("windows") / 8 - 1 + WINDOW).cast("long").alias("last"))
     leaders = crowd.where("doc_id = leader").select(*posted.columns)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,15 +132,12 @@ def _anchor_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _windows_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, position in the document, hash with anchor and distance) of every window."""
-    raw = batch.column(5).to_pylist()
-    sizes = np.array([len(x) // 4 for x in raw])
+    """(row, position in the document, hash) of every window."""
+    raw = batch.column(4).to_pylist()
+    sizes = np.array([len(x) // 8 for x in raw])
     row = np.repeat(np.arange(len(raw)), sizes)
     within = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    anchor, first, distance = (batch.column(c).to_numpy() for c in (0, 3, 4))
-    content = np.frombuffer(b"".join(raw), np.uint32).astype(np.uint64)
-    key = anchor.view(np.uint64)[row] + mix((content << np.uint64(8)) + (distance[row] - within).astype(np.uint64))
-    return row, first[row] + within, key
+    return row, batch.column(3).to_numpy()[row] + within, np.frombuffer(b"".join(raw), np.uint64)
 
 
 def _extended(posted: DataFrame) -> DataFrame:

@@ -65,6 +65,14 @@ def test_repeated_passages(make_docs, copies, monkeypatch, frequent):
     assert [tuple(r) for r in sorted(passages.passage_report(make_docs(copies)).collect())] == expected
 
 
+@pytest.mark.parametrize("frequent", [1000, 1], ids=["joined", "frequent anchors"])
+def test_passages_whose_hashes_agree_in_half_their_bits_differ(make_docs, monkeypatch, frequent):
+    monkeypatch.setattr(passages, "FREQUENT_ROWS", frequent)
+    common = " ".join(f"common{i}" for i in range(49))
+    docs = make_docs([f"{common} end13182", f"{common} end398279"])
+    assert [r.n_removed for r in passages.passage_report(docs).collect()] == [0, 0]
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (95, 95), (7, 300)]
     found = {r.node: r.component for r in connected_components(
