@@ -45,6 +45,21 @@ def test_licence_notices(spark, make_docs):
     assert found == {(300, 2): "MIT", (301, 0): "Apache", (302, 1): "GPL"}
 
 
+def test_short_and_wrapped_licence_notices(spark, make_docs):
+    """The notices are made up for the test."""
+    rng = random.Random(4)
+    other = [" ".join(rng.choices("the cat sat on a mat under the tree and was licensed to drive".split(), k=12))
+             for _ in range(300)]
+    texts = ["Released under the GNU General Public License.", "Licensed under GPLv3.", "License: MIT",
+             "Copyright\n\nThis program is free software: you can redistribute it and/or modify\n"
+             "it under the terms of the GNU General Public License as published by\nthe Free Software Foundation.",
+             "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided",
+             "the cat sat\non a mat. Released under the Mozilla\nPublic License, version 2.0.\nthe cat sat",
+             "Released under the Mozilla\n\nPublic hearing"]
+    found = {(r.doc_id, r.line): r.family for r in licence_report(make_docs([*texts, *other])).collect()}
+    assert found == {(0, 0): "GPL", (1, 0): "GPL", (2, 0): "MIT", (3, 3): "GPL", (4, 0): "BSD", (5, 1): "MPL"}
+
+
 def test_benchmark_items_are_found_in_place(spark, make_docs):
     rng = random.Random(5)
 
