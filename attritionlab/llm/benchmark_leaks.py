@@ -5,7 +5,9 @@ words of a document is a window with a 64-bit SimHash: each word votes for the b
 Fingerprints are indexed by RADIUS + 1 blocks of bits; two that differ in at most RADIUS bits agree
 in one block at least, so looking up blocks misses none. Each candidate is then checked by the exact
 weighted similarity of its five-word shingles to the item's, where a shingle weighs less the more
-items hold it (common phrases say little).
+different items of the whole benchmark hold it (common phrases say little). A shingle that the item
+lacks weighs as much as the item's own do on average, so a changed word costs the same however common
+the item's phrases are.
 
 Only windows with one of the item's shingles can be similar at all, so only those are fingerprinted.
 Items are collected in groups of ITEM_GROUP, one pass over the documents each, so what is sent to
@@ -14,8 +16,9 @@ the executors has a fixed bound whatever the size of the benchmark.
 
 from __future__ import annotations
 
+import math
 import string
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from attritionlab.llm.text import SPACES, Block, blocks, shingles
+from attritionlab.llm.storage import stored
+from attritionlab.llm.text import SPACES, Block, blocks, shingles, windows
 
 SHINGLE_WORDS = 5
 RADIUS = 15
@@ -50,16 +54,18 @@ def block_values(fingerprints: np.ndarray) -> np.ndarray:
 
 
 class Items:
-    """Benchmark items (item_id, text) ready for look-up."""
+    """Benchmark items (item_id, text) ready for look-up.
 
-    def __init__(self, rows: list[tuple[int, bytes]]):
+    ``holders`` counts the different items that hold a shingle, for shingles of more than one.
+    """
+
+    def __init__(self, rows: list[tuple[int, bytes]], holders: dict[int, int]):
         self.ids = [item for item, _ in rows]
         found = [block.words(i) for block in blocks(pa.array([t for _, t in rows], pa.binary()),
                                                     SEPARATORS, True) for i in range(len(block))]
         self.sizes = np.array([len(w) for w in found], int)
         self.shingles = [np.unique(shingles(w, SHINGLE_WORDS)) for w in found]
-        holders = Counter(s for own in self.shingles for s in own.tolist())
-        self.weight = {s: 1 / n for s, n in holders.items()}
+        self.weight = {s: 1 / holders.get(s, 1) for own in self.shingles for s in own.tolist()}
         self.known = np.array(sorted(self.weight), np.uint64)
         self.holding = defaultdict(list)
         for i, own in enumerate(self.shingles):
@@ -70,11 +76,13 @@ class Items:
         self.blocks = block_values(self.prints)
 
     def similarity(self, item: int, window: np.ndarray) -> float:
-        """Weight of shared shingles over the weight of all; foreign shingles weigh one."""
+        """Weight of shared shingles over the weight of all; foreign shingles weigh the item's mean."""
         own = set(self.shingles[item].tolist())
         other = set(shingles(window, SHINGLE_WORDS).tolist())
-        shared, both = ([self.weight.get(s, 1.0) for s in some] for some in (own & other, own | other))
-        return sum(shared) / sum(both)
+        if own == other:
+            return 1.0
+        total = math.fsum(self.weight[s] for s in own)
+        return math.fsum(self.weight[s] for s in own & other) / (total + len(other - own) * total / len(own))
 
     def leaks(self, words: np.ndarray, least: float) -> dict[int, tuple[float, int]]:
         """Per item found in a text: its best similarity and the word where that window starts."""
@@ -107,12 +115,34 @@ class Items:
         return out
 
 
+def _item_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(part, hash of all words, shingle) for the shingles of each item (part, text)."""
+    for batch in batches:
+        for block in _text_blocks(batch.column(1)):
+            for i in range(len(block)):
+                words = block.words(i)
+                if len(words):
+                    own = np.unique(shingles(words, SHINGLE_WORDS))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(own), batch.column(0)[block.row + i].as_py(), np.int64)),
+                         pa.array(np.repeat(windows(words, len(words)), len(own)).view(np.int64)),
+                         pa.array(own.view(np.int64))], names=["part", "words", "shingle"])
+
+
 def _item_groups(benchmark: DataFrame) -> Iterator[Items]:
     groups = -(-benchmark.count() // ITEM_GROUP)
-    keyed = benchmark.select("item_id", F.col("text").cast("binary"))
+    if not groups:
+        return
+    keyed = benchmark.select(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)).cast("long").alias("part"),
+                             "item_id", F.col("text").cast("binary"))
+    held = stored(keyed.select("part", "text").mapInArrow(
+        _item_shingles, "part long, words long, shingle long").distinct())
+    common = stored(held.select("words", "shingle").distinct().groupBy("shingle").count().where("count > 1"))
     for k in range(groups):
-        rows = keyed.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == k).collect()
-        yield Items([(row[0], bytes(row[1]) if row[1] is not None else b"") for row in sorted(rows, key=str)])
+        rows = keyed.where(F.col("part") == k).select("item_id", "text").collect()
+        holders = common.join(held.where(F.col("part") == k), "shingle", "left_semi").collect()
+        yield Items([(row[0], bytes(row[1]) if row[1] is not None else b"") for row in sorted(rows, key=str)],
+                    {row[0] % (1 << 64): row[1] for row in holders})
 
 
 def _text_blocks(column: pa.Array) -> Iterator[Block]:

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 
+from attritionlab.llm import benchmark_leaks as leaks
 from attritionlab.llm.benchmark_leaks import benchmark_leaks, without_leaks
 from attritionlab.llm.language import document_languages
 from attritionlab.llm.licences import licence_report
@@ -77,3 +78,17 @@ def test_benchmark_items_are_found_in_place(spark, make_docs):
     assert found[1, 0].start_word == 50 and found[1, 0].similarity == 1
     assert 0.8 <= found[3, 2].similarity < 1
     assert sorted(r.doc_id for r in without_leaks(make_docs(docs), benchmark).collect()) == [0, 4, 5, 6]
+
+
+def test_leaks_do_not_depend_on_repeated_items_or_groups(spark, make_docs, monkeypatch):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(50)]
+    near = [*words[:49], "other"]
+    docs = make_docs(["before " + " ".join([*words[:25], "changed", *words[26:]]) + " after"])
+    items = [" ".join(words)] * 5 + [" ".join(near)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = sorted(benchmark_leaks(docs, benchmark).collect())
+    assert [r.item_id for r in found] == [0, 1, 2, 3, 4]
+    assert without_leaks(docs, benchmark).count() == 0
+    monkeypatch.setattr(leaks, "ITEM_GROUP", 3)
+    assert sorted(benchmark_leaks(docs, benchmark).collect()) == found
