@@ -2,8 +2,8 @@
 
 Texts and items are lower-cased words without punctuation. For an item of n words, every run of n
 words of a document is a window with a 64-bit SimHash: each word votes for the bits of its hash.
-Fingerprints are indexed by RADIUS + 1 blocks of bits; two that differ in at most RADIUS bits agree
-in one block at least, so looking up blocks misses none. Each candidate is then checked by the exact
+Candidates come from an exact index of the items' shingles, runs of five words; those whose
+fingerprint differs from the item's in at most RADIUS bits are then checked by the exact
 weighted similarity of its five-word shingles to the item's, where a shingle weighs less the more
 different items of the whole benchmark hold it (common phrases say little). A shingle that the item
 lacks weighs as much as the item's own do on average, so a changed word costs the same however common
