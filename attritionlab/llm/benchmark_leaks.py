@@ -153,8 +153,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -
     """Find the items of ``benchmark`` (item_id, text) in ``docs`` (doc_id, text).
 
     Returns (doc_id, item_id, similarity, start_word) for each document and item whose best window
-    reaches the similarity ``least``. Null and empty texts and items match nothing; an item of
-    fewer than five words is one shingle.
+    reaches the similarity ``least``. Null and empty texts and items match nothing. An item of
+    fewer than five words matches only a text that consists of just its words, not a longer one.
     """
     out = None
     for items in _item_groups(benchmark):
