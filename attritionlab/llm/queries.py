@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from attritionlab.llm.benchmark_leaks import benchmark_leaks
+from attritionlab.llm.filter_audit import filter_audit
 from attritionlab.llm.language import document_languages
 from attritionlab.llm.licences import licence_report
 from attritionlab.llm.mixing import mixture_report
@@ -12,8 +13,10 @@ from attritionlab.llm.near_duplicates import near_duplicates
 from attritionlab.llm.personal_data import personal_data_report
 from attritionlab.llm.quality_model import quality_scores
 from attritionlab.llm.quality_rules import quality_report
+from attritionlab.llm.repeated_bytes import repeated_bytes_report
 from attritionlab.llm.repeated_passages import passage_report
 from attritionlab.llm.secret_scan import secret_report
+from attritionlab.llm.vector_codes import compression_report
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,3 +71,18 @@ def leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document."""
     return near_duplicates(_read(spark, data_dir, "documents"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-byte codes for the parts of every embedding, so that an index of them fits in memory."""
+    return compression_report(_read(spark, data_dir, "embeddings"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without byte strings that occur earlier in the corpus."""
+    return repeated_bytes_report(_read(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes per language, for every order in which they could run."""
+    return filter_audit(_read(spark, data_dir, "documents"), _read(spark, data_dir, "labels"))

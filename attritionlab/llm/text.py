@@ -40,6 +40,11 @@ def _byte_values(fold_case: bool) -> np.ndarray:
     return values
 
 
+def byte_hashes(data: np.ndarray) -> np.ndarray:
+    """A random number for every byte, equal for equal bytes."""
+    return _byte_values(False)[data]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits."""
     values = values ^ (values >> np.uint64(32))
