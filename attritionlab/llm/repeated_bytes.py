@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from attritionlab.llm.text import BLOCK_BYTES, byte_hashes, hash_spans, windows
+from attritionlab.llm.text import BLOCK_BYTES, byte_hashes, hash_spans, mix, windows
 from attritionlab.session import scratch_path
 
 LENGTH = 100
@@ -34,8 +34,9 @@ SEED = 20
 SPREAD = LENGTH - SEED + 1
 BATCHES = 4
 ENTRY = ["seed", "stretch"]
-# Anchors with more distinct stretches than this are compared by an aggregate instead of in one task.
-CROWD = 1000
+# Stretches of one anchor that are compared in one go. An anchor with more has several groups; what is first
+# in its group is then compared with the other groups by an aggregate.
+GROUP = 500
 # A place is the first byte of a stretch, below a few bits of the text's hash: rows that share an id may
 # hold different texts.
 _OFFSET_BITS = 40
@@ -137,10 +138,15 @@ def _written(rows: DataFrame) -> DataFrame:
 
 
 def _contested(texts: DataFrame, entries: DataFrame) -> DataFrame:
-    """The text of every stretch whose anchor has other stretches too: seed, crowded, doc_id, place, bytes."""
+    """The text of every stretch whose anchor has other stretches too: seed, part, doc_id, place, bytes.
+
+    ``part`` is the number of its group, -1 when there is only one.
+    """
     held = entries.groupBy("seed").count().where("count > 1")
+    part = F.when(F.col("count") > GROUP, F.pmod(F.xxhash64("doc_id", "place"), F.ceil(F.col("count") / GROUP))
+                  ).otherwise(-1).cast("int")
     wanted = entries.join(held, "seed").groupBy("doc_id").agg(
-        F.collect_list(F.struct("place", (F.col("count") > CROWD).alias("crowded"))).alias("wanted"))
+        F.sort_array(F.collect_list(F.struct("place", part.alias("part")))).alias("wanted"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,21 +154,22 @@ def _contested(texts: DataFrame, entries: DataFrame) -> DataFrame:
             for row, data, offsets in _blocks(batch.column(1)):
                 text, first, last, seed = stretches(data, offsets)
                 place = _versions(data, offsets)[text] + first - offsets[text]
-                marks = np.zeros(len(text), np.int8)  # 1: wanted, 2: crowded
+                at, parts = [], []
                 for i in range(len(offsets) - 1):
                     own = slice(*np.searchsorted(text, [i, i + 1]))
-                    found = lists[row + i].values
-                    asked, crowded = (found.field(k).to_numpy(zero_copy_only=False) for k in range(2))
-                    marks[own] = np.isin(place[own], asked).astype(np.int8) + np.isin(place[own], asked[crowded])
-                at = np.flatnonzero(marks)
+                    asked, group = (lists[row + i].values.field(k).to_numpy() for k in range(2))
+                    found = np.isin(place[own], asked)
+                    at.append(own.start + np.flatnonzero(found))
+                    parts.append(group[np.searchsorted(asked, place[own][found])])
+                at = np.concatenate(at)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(seed[at].view(np.int64)), pa.array(marks[at] == 2), pa.array(ids[row + text[at]]),
+                    [pa.array(seed[at].view(np.int64)), pa.array(np.concatenate(parts)), pa.array(ids[row + text[at]]),
                      pa.array(place[at]), pa.array([data[a:b].tobytes() for a, b in zip(first[at], last[at] + LENGTH)],
                                                    pa.binary())],
-                    names=["seed", "crowded", "doc_id", "place", "bytes"])
+                    names=["seed", "part", "doc_id", "place", "bytes"])
 
     return _written(texts.join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(
-        run, "seed long, crowded boolean, doc_id long, place long, bytes binary"))
+        run, "seed long, part int, doc_id long, place long, bytes binary"))
 
 
 def _strings(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -177,42 +184,38 @@ def _strings(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return row, batch.column(3).to_numpy()[row] + within, hashes
 
 
-def _later_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of strings that an earlier row with the same seed has; rows come by seed, then place."""
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare the strings within each group; rows come by seed, part and place."""
     waiting = None
     for batch in batches:
         if waiting is not None:
             batch = pa.Table.from_batches([waiting, batch]).combine_chunks().to_batches()[0]
         if len(batch):
-            seeds = batch.column(0).to_numpy()
-            whole = int(np.flatnonzero(seeds == seeds[-1])[0])  # the last seed may go on
+            seed, part = (batch.column(k).to_numpy() for k in range(2))
+            whole = int(np.flatnonzero((seed == seed[-1]) & (part == part[-1]))[0])  # the last group may go on
             waiting = batch.slice(whole)
             if whole:
-                yield _runs(batch.slice(0, whole))
+                yield _later_and_first(batch.slice(0, whole))
     if waiting is not None:
-        yield _runs(waiting)
+        yield _later_and_first(waiting)
 
 
-def _runs(batch: pa.RecordBatch) -> pa.RecordBatch:
+def _later_and_first(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Runs of strings that an earlier row of their group has, then single strings that are the first in one
+    of several groups, with their hashes."""
     row, place, hashes = _strings(batch)
-    ids = batch.column(2).to_numpy()[row]
-    _, earliest, which = np.unique(hashes, return_index=True, return_inverse=True)
-    earliest = earliest[which]
-    later = np.flatnonzero((ids != ids[earliest]) | (place != place[earliest]))
-    begins = np.r_[True, (np.diff(row[later]) != 0) | (np.diff(place[later]) != 1)][:len(later)]
-    first = np.flatnonzero(begins)
+    ids, part = batch.column(2).to_numpy()[row], batch.column(1).to_numpy()[row]
+    _, earliest, which = np.unique(hashes + mix(part.astype(np.uint64)), return_index=True, return_inverse=True)
+    source = earliest[which]
+    later = np.flatnonzero((ids != ids[source]) | (place != place[source]))
+    run = np.flatnonzero(np.r_[True, (np.diff(row[later]) != 0) | (np.diff(place[later]) != 1)][:len(later)])
+    first = earliest[part[earliest] >= 0]
+    at = np.r_[later[run], first]
+    strings = np.r_[np.diff(np.r_[run, len(later)]), np.ones(len(first), np.int64)].astype(np.int64)
     return pa.RecordBatch.from_arrays(
-        [pa.array(ids[later[first]]), pa.array(place[later[first]]),
-         pa.array(np.diff(np.r_[first, len(later)]).astype(np.int64))], names=["doc_id", "place", "strings"])
-
-
-def _single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if len(batch):
-            row, place, hashes = _strings(batch)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), batch.column(2).take(pa.array(row)), pa.array(place)],
-                names=["string", "doc_id", "place"])
+        [pa.array(ids[at]), pa.array(place[at]), pa.array(strings),
+         pa.array(hashes[at].view(np.int64), mask=np.arange(len(at)) < len(run))],
+        names=["doc_id", "place", "strings", "string"])
 
 
 def repeated_strings(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
@@ -227,14 +230,15 @@ def repeated_strings(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
         above = F.lit(True) if low is None else F.col("doc_id") > low
         index.add(docs.where(above if high is None else above & (F.col("doc_id") <= high)))
     entries = index.entries()
-    open_rows = _contested(docs, entries)
-    few = (open_rows.where("not crowded").repartition("seed").sortWithinPartitions("seed", "doc_id", "place")
-           .mapInArrow(_later_copies, "doc_id long, place long, strings long"))
-    single = open_rows.where("crowded").mapInArrow(_single_strings, "string long, doc_id long, place long")
+    compared = _written(
+        _contested(docs, entries).repartition("seed", "part").sortWithinPartitions("seed", "part", "doc_id", "place")
+        .mapInArrow(_compared, "doc_id long, place long, strings long, string long"))
+    single = compared.where("string is not null")
     earliest = single.groupBy("string").agg(F.min(F.struct("doc_id", "place")).alias("at"), F.count("*").alias("n"))
-    many = single.join(earliest.where("n > 1"), "string").where(F.struct("doc_id", "place") != F.col("at")).select(
-        "doc_id", "place", F.lit(1).cast("long").alias("strings"))
-    return entries.select("doc_id", "place", F.lit(0).cast("long").alias("strings")).union(few).union(many)
+    across = single.join(earliest.where("n > 1"), "string").where(F.struct("doc_id", "place") != F.col("at"))
+    columns = ["doc_id", "place", "strings"]
+    return (entries.select("doc_id", "place", F.lit(0).cast("long").alias("strings"))
+            .union(compared.where("string is null").select(columns)).union(across.select(columns)))
 
 
 def without_repeated_strings(docs: DataFrame, batches: int = BATCHES) -> DataFrame:

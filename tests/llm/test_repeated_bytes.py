@@ -31,9 +31,9 @@ def reported(docs):
     return sorted(map(tuple, rb.repeated_bytes_report(docs).collect()), key=str)
 
 
-@pytest.mark.parametrize("crowd", [1000, 2], ids=["compared in tasks", "aggregated"])
-def test_copies_and_passages(make_docs, copies, monkeypatch, crowd):
-    monkeypatch.setattr(rb, "CROWD", crowd)
+@pytest.mark.parametrize("group", [500, 2], ids=["one group each", "several groups"])
+def test_copies_and_passages(make_docs, copies, monkeypatch, group):
+    monkeypatch.setattr(rb, "GROUP", group)
     rng = random.Random(3)
     texts = copies + ["ä" * 300, "ab" * 400, "x" * 99, "x" * 100, "x" * 101, copies[0][:250] + copies[1][40:400]]
     for _ in range(30):
