@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attritionlab.llm.text import BLOCK_BYTES, byte_hashes, hash_spans, mix, windows
@@ -108,20 +108,24 @@ def suffix_array(docs: DataFrame) -> DataFrame:
 
 
 class SuffixIndex:
-    """Levels of suffix arrays over the batches added so far; ids must rise from batch to batch."""
+    """Levels of suffix arrays over the batches added so far; ids must rise from batch to batch.
 
-    def __init__(self) -> None:
+    A level is a table in buckets by its order, so merging it with a new batch moves only the batch.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[tuple[int, DataFrame]] = []  # batches in the level, its entries
 
     def add(self, docs: DataFrame) -> None:
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             (size, newer), (_, older) = self.levels.pop(), self.levels.pop()
-            merged = older.unionByName(newer).repartition(*ENTRY).sortWithinPartitions(*ENTRY)
-            self.levels.append((2 * size, _written(merged)))
+            self.levels.append((2 * size, self._written(older.unionByName(newer))))
         own = suffix_array(docs)
         for _, level in self.levels:
             own = own.join(level.select(*ENTRY), ENTRY, "left_anti")
-        self.levels.append((1, _written(own)))
+        self.levels.append((1, self._written(own)))
 
     def entries(self) -> DataFrame:
         """All distinct stretches with their first places."""
@@ -130,9 +134,15 @@ class SuffixIndex:
             found = found.unionByName(level)
         return found
 
+    def _written(self, level: DataFrame) -> DataFrame:
+        path = scratch_path(self.spark, "suffix_level")
+        name = path.rsplit("/", 1)[1].replace("-", "_")
+        level.write.bucketBy(self.buckets, *ENTRY).sortBy(*ENTRY).option("path", path).saveAsTable(name)
+        return self.spark.table(name)
+
 
 def _written(rows: DataFrame) -> DataFrame:
-    path = scratch_path(rows.sparkSession, "suffix-level")
+    path = scratch_path(rows.sparkSession, "suffix-rows")
     rows.write.parquet(path)
     return rows.sparkSession.read.parquet(path)
 
@@ -225,7 +235,7 @@ def repeated_strings(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     strings from ``place`` on that repeat an earlier place although their stretch is new.
     """
     bounds = docs.approxQuantile("doc_id", [i / batches for i in range(1, batches)], 0.01)
-    index = SuffixIndex()
+    index = SuffixIndex(docs.sparkSession)
     for low, high in zip([None, *bounds], [*bounds, None]):
         above = F.lit(True) if low is None else F.col("doc_id") > low
         index.add(docs.where(above if high is None else above & (F.col("doc_id") <= high)))

@@ -46,7 +46,7 @@ def test_copies_and_passages(make_docs, copies, monkeypatch, group):
 
 def test_levels_merge_when_equal(spark, make_docs, copies):
     texts = [t for t in copies if t]
-    index = rb.SuffixIndex()
+    index = rb.SuffixIndex(spark)
     docs = make_docs(texts).selectExpr("doc_id", "cast(text as binary) as text")
     for k in range(6):
         index.add(docs.where(f"doc_id * 6 >= {k * len(texts)} and doc_id * 6 < {(k + 1) * len(texts)}"))
