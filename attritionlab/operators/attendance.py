@@ -14,12 +14,14 @@ The operators here:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from attritionlab.functions.columns import (col, date_of_header, parse_clock_time, seconds_between,
                                             threshold_flag)
+from attritionlab.session import materialize
 
 KEY = "EmployeeID"
 
@@ -82,21 +84,23 @@ def holiday_dates(in_df: DataFrame, out_df: DataFrame, key: str = KEY) -> DataFr
 
 
 def paired_clock_days(in_df: DataFrame, out_df: DataFrame, key: str = KEY,
-                      how: str = "inner") -> DataFrame:
+                      how: str = "inner", keep: tuple[str, ...] = ()) -> DataFrame:
     """(key, work_date, in_raw, out_raw) for every date column of either table.
 
     The wide tables are joined on the key (``how`` is ``inner`` for employees in both tables,
     ``full`` for either), then both sides are unpivoted together. A date missing from one
-    table gives null on that side.
+    table gives null on that side. ``keep`` names other columns of the tables to carry along.
     """
     in_cols = dict((d, c) for c, d in date_columns(in_df, key))
     out_cols = dict((d, c) for c, d in date_columns(out_df, key))
     dates = sorted(set(in_cols) | set(out_cols))
     in_alias = {d: f"in_{i}" for i, d in enumerate(dates) if d in in_cols}
     out_alias = {d: f"out_{i}" for i, d in enumerate(dates) if d in out_cols}
-    left = in_df.selectExpr(_quote(key), *[f"{_quote(in_cols[d])} AS {a}"
+    left = in_df.selectExpr(_quote(key), *[c for c in keep if c in in_df.columns],
+                            *[f"{_quote(in_cols[d])} AS {a}"
                                            for d, a in in_alias.items()])
-    right = out_df.selectExpr(_quote(key), *[f"{_quote(out_cols[d])} AS {a}"
+    right = out_df.selectExpr(_quote(key), *[c for c in keep if c in out_df.columns],
+                              *[f"{_quote(out_cols[d])} AS {a}"
                                              for d, a in out_alias.items()])
     joined = left.join(right, key, how)
     in_values = "array(" + ", ".join(
@@ -104,7 +108,7 @@ def paired_clock_days(in_df: DataFrame, out_df: DataFrame, key: str = KEY,
     out_values = "array(" + ", ".join(
         out_alias.get(d, "CAST(NULL AS STRING)") for d in dates) + ")"
     cells = F.expr(f"inline(arrays_zip({_date_array_sql(dates)}, {in_values}, {out_values}))")
-    return joined.select(key, cells.alias("work_date", "in_raw", "out_raw"))
+    return joined.select(key, *keep, cells.alias("work_date", "in_raw", "out_raw"))
 
 
 def clock_days(in_df: DataFrame, out_df: DataFrame, key: str = KEY, how: str = "inner",
@@ -142,29 +146,60 @@ def daily_hours(in_df: DataFrame, out_df: DataFrame, key: str = KEY) -> DataFram
     return days.select(key, "work_date", (F.col("seconds") / F.lit(3600.0)).alias("hours"))
 
 
-def attendance_metrics_from_days(days: DataFrame, key: str = KEY, weeks: float = 52,
-                                 standard_hours: float = 40) -> DataFrame:
-    """Weekly hours, days off and overtime from daily rows carrying ``seconds``.
+def employee_totals(in_df: DataFrame, out_df: DataFrame, key: str = KEY) -> DataFrame:
+    """One row per employee in either clock table, from one scan of each: ``seconds`` worked, ``idle``
+    (dates with exactly zero seconds), ``in_both`` tables, and the dates with a valid time as bits.
 
-    Whole seconds are summed and divided last. A day off is a listed day with exactly zero
-    hours; overtime is 1 when weekly hours exceed the standard week.
+    Word ``w0``, ``w1``, ... each hold 64 calendar days from the first date column on.
     """
-    agg = days.groupBy(key).agg(
-        F.sum("seconds").alias("_seconds"),
-        F.count_if(F.col("seconds") == 0).alias("Num_of_days_off"))
-    avg = F.col("_seconds") / F.lit(3600.0) / F.lit(float(weeks))
-    return agg.select(
-        key,
-        avg.alias("avg_workhours_per_week"),
-        F.col("Num_of_days_off").cast("bigint").alias("Num_of_days_off"),
-        threshold_flag(avg / F.lit(float(standard_hours)), 1).alias("overtime"))
+    dates = [d for _, d in date_columns(in_df, key)] + [d for _, d in date_columns(out_df, key)]
+    first = min(dates)
+    days = paired_clock_days(in_df.withColumn("_in", F.lit(True)), out_df.withColumn("_out", F.lit(True)),
+                             key, "full", keep=("_in", "_out"))
+    days = daily_seconds(days.select(
+        key, F.expr("_in and _out").alias("in_both"), F.datediff("work_date", F.lit(first)).alias("day"),
+        parse_clock_time(F.col("in_raw")).alias("clock_in"), parse_clock_time(F.col("out_raw")).alias("clock_out")))
+    bit = "if(clock_in is not null or clock_out is not null, shiftleft(1L, day % 64), 0L)"
+    words = [F.expr(f"bit_or(if(day div 64 = {w}, {bit}, 0L))").alias(f"w{w}")
+             for w in range((max(dates) - first).days // 64 + 1)]
+    return days.groupBy(key).agg(
+        F.sum("seconds").alias("seconds"), F.count_if(F.col("seconds") == 0).alias("idle"),
+        F.bool_or("in_both").alias("in_both"), *words)
 
 
 def attendance_metrics(in_df: DataFrame, out_df: DataFrame, key: str = KEY, weeks: float = 52,
-                       standard_hours: float = 40) -> DataFrame:
-    """Average weekly hours, days off and overtime per employee in both clock tables."""
-    days = daily_seconds(clock_days(in_df, out_df, key, how="inner"))
-    return attendance_metrics_from_days(days, key, weeks, standard_hours)
+                       standard_hours: float = 40, holidays: Collection[dt.date] | None = None) -> DataFrame:
+    """Average weekly hours, days off and overtime per employee in both clock tables.
+
+    Holidays are found in the tables, unless ``holidays`` names them. In that case a result depends on
+    its own employee only.
+    """
+    if holidays is None:
+        return metrics_and_holidays(in_df, out_df, key, weeks, standard_hours)[0]
+    in_df, out_df = (df.drop(*[c for c, d in date_columns(df, key) if d in holidays]) for df in (in_df, out_df))
+    return _metrics(employee_totals(in_df, out_df, key), 0, key, weeks, standard_hours)
+
+
+def metrics_and_holidays(in_df: DataFrame, out_df: DataFrame, key: str = KEY, weeks: float = 52,
+                         standard_hours: float = 40) -> tuple[DataFrame, list[dt.date]]:
+    """The attendance metrics and the dates on which nobody has a valid time.
+
+    Nobody works on a holiday, so an employee's days off are the idle dates less the holidays. These come
+    from the date bits of all employees, so each clock table is scanned once.
+    """
+    dates = sorted({d for df in (in_df, out_df) for _, d in date_columns(df, key)})
+    totals = materialize(employee_totals(in_df, out_df, key))
+    words = totals.agg(*[F.bit_or(c) for c in totals.columns if c.startswith("w")]).first()
+    days = [(d, (d - dates[0]).days) for d in dates]
+    holidays = [d for d, day in days if not (words[day // 64] or 0) >> day % 64 & 1]
+    return _metrics(totals, len(holidays), key, weeks, standard_hours), holidays
+
+
+def _metrics(totals: DataFrame, holidays: int, key: str, weeks: float, standard_hours: float) -> DataFrame:
+    avg = F.col("seconds") / F.lit(3600.0) / F.lit(float(weeks))
+    return totals.filter("in_both").select(
+        key, avg.alias("avg_workhours_per_week"), (F.col("idle") - holidays).cast("bigint").alias("Num_of_days_off"),
+        threshold_flag(avg / F.lit(float(standard_hours)), 1).alias("overtime"))
 
 
 def hours_by_month(in_df: DataFrame, out_df: DataFrame, key: str = KEY) -> DataFrame:

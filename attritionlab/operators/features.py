@@ -78,6 +78,24 @@ def dummy_expr(column: str, level: str):
         (text == F.lit(level)).cast("double"))
 
 
+def known_levels(df: DataFrame, levels: dict[str, list[str]], unseen: str = "error") -> DataFrame:
+    """``df`` guarded against levels that ``levels`` lacks.
+
+    With ``unseen`` "error" the job fails when it uses a row with such a level, and names it; with
+    "zero" the row stays and gets zeros in all of the column's dummies, as the baseline does.
+    """
+    if unseen not in ("error", "zero"):
+        raise ValueError(f"unseen must be 'error' or 'zero', not {unseen!r}")
+    if unseen == "zero":
+        return df
+    checked = {}
+    for c, known in levels.items():
+        text = col(c).cast("string")
+        checked[c] = F.when(text.isNull() | text.isin(known), col(c)).otherwise(F.raise_error(F.concat(
+            F.lit(f"level of {c} that was not there when the model was fitted: "), text)).cast(df.schema[c].dataType))
+    return df.withColumns(checked)
+
+
 def dummy_encode(df: DataFrame, levels: dict[str, list[str]], key: str = KEY) -> DataFrame:
     """Long form: (key, column_name, level, value) for every non-baseline level."""
     cells = [F.struct(F.lit(c).alias("column_name"), F.lit(lv).alias("level"),
@@ -145,13 +163,13 @@ def feature_columns(spec: DesignSpec) -> list:
 
 
 def design_wide(master: DataFrame, spec: DesignSpec, key: str = KEY, label: str = "Attrition",
-                positive: str = "Yes") -> DataFrame:
+                positive: str = "Yes", unseen: str = "error") -> DataFrame:
     """(key, label, x0 .. x{p-1}): one row per employee, ``x{i}`` is ``spec.features[i]``.
 
     Feature names may hold spaces or punctuation, so columns are positional; the names stay
-    in the spec.
+    in the spec. ``unseen`` is as in :func:`known_levels`.
     """
-    t = treated(master, spec)
+    t = treated(known_levels(master, spec.levels, unseen), spec)
     exprs = feature_columns(spec)
     return t.select(col(key).alias(key), encode_label(col(label), positive).alias("label"),
                     *[e.alias(f"x{i}") for i, e in enumerate(exprs)])

@@ -29,6 +29,7 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +41,8 @@ SEPARATED = 1e-6
 AIC_DIGITS = 5
 # After this many halvings a step no longer changes a double.
 MAX_HALVINGS = 60
+# Margins below this share of the largest are zero but for rounding.
+MARGIN = 1e-5
 
 
 @dataclass
@@ -393,6 +396,60 @@ def fit(design: DesignTable, features: list[str], start: dict | None = None,
     return fit_many(design, [features], [start], max_iter, tol, polish=2)[0]
 
 
+def separating_directions(design: DesignTable, fits: list[LogisticFit]) -> list[dict[str, float] | None]:
+    """For each fit, None if its likelihood has a finite maximum, else why not.
+
+    There is none when some direction of the coefficients never lowers the likelihood of any row and
+    raises that of one: then estimates grow without end, and standard errors mean nothing. The result is
+    that direction by term, its largest component being 1 or -1. At the end of a fit
+    only such directions still move, so the next Newton step is one if there is any; where all rows are on
+    their right side, the estimates themselves are. Each row's margin along these directions tells; all
+    fits share the two passes over the data.
+    """
+    columns = [[design.index[f] for f in fit_.features] for fit_ in fits]
+    stats = _newton_pass(design, [(i, columns[i], fit_.estimates) for i, fit_ in enumerate(fits)])
+    directions = np.zeros((len(design.features) + 1, 2 * len(fits)))
+    for i, fit_ in enumerate(fits):
+        if i in stats:
+            _, _, _, grad, info = _unpack(stats[i], fit_.rank)
+            at = [0] + [1 + c for c in columns[i]]
+            directions[at, 2 * i] = np.nan_to_num(_solve(info, grad))
+            directions[at, 2 * i + 1] = fit_.estimates
+    directions /= np.maximum(np.abs(directions).max(axis=0), 1e-300)
+    names = [design.column(f) for f in design.features]
+    models = [sorted(c) for c in columns]
+
+    def margins(batches):
+        low, high = np.full(2 * len(models), np.inf), np.full(2 * len(models), -np.inf)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            y, *x = (c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns)
+            x, missing = np.column_stack([np.ones(len(y)), *x]), np.isnan(np.column_stack([y, *x]))
+            found = np.nan_to_num(x) @ directions * (2 * y - 1)[:, None]
+            for i, used in enumerate(models):
+                own = found[~missing[:, [0, *(c + 1 for c in used)]].any(axis=1), 2 * i:2 * i + 2]
+                if len(own):
+                    low[2 * i:2 * i + 2] = np.minimum(low[2 * i:2 * i + 2], own.min(axis=0))
+                    high[2 * i:2 * i + 2] = np.maximum(high[2 * i:2 * i + 2], own.max(axis=0))
+        yield pa.RecordBatch.from_pydict({"at": np.arange(len(low)), "low": low, "high": high})
+
+    rows = (design.df.select(F.col(design.label).cast("double"), *names)
+            .mapInArrow(margins, "at long, low double, high double")
+            .groupBy("at").agg(F.min("low").alias("low"), F.max("high").alias("high")).collect())
+    out: list[dict[str, float] | None] = [None] * len(fits)
+    for row in rows:
+        if row["high"] > 0 and row["low"] >= -MARGIN * row["high"]:
+            i = row["at"] // 2
+            out[i] = dict(zip(fits[i].terms, directions[[0] + [1 + c for c in columns[i]], row["at"]].tolist()))
+    return out
+
+
+def infimum_aic(fit_: LogisticFit) -> float:
+    """AIC with the lowest deviance that the model can come near to: 0 if it separates all rows."""
+    return (0.0 if fit_.deviance <= SEPARATED else fit_.deviance) + 2.0 * fit_.rank
+
+
 def start_from(fit_: LogisticFit) -> dict[str, float]:
     return {t: float(b) for t, b in zip(fit_.terms, fit_.start_estimates)}
 

@@ -67,6 +67,20 @@ def global_row_number(df: DataFrame, order: Sequence[tuple[str, bool]],
     return global_cumsum(df, order, [], ranges=ranges)
 
 
+def rank_in_groups(df: DataFrame, group: str, order: Sequence[tuple[str, bool]],
+                   ranges: int | None = None) -> DataFrame:
+    """Adds ``rank``: the 1-based position of each row in its group, null being a group too.
+
+    Rows are ranked over all groups, each group in one piece, and counted from the group's first row. So
+    a group may span any number of tasks, and what is shuffled by group is one row per range and group.
+    """
+    placed = global_row_number(df, [(group, True), *order], ranges)
+    first = placed.groupBy(F.col(group).alias("_group")).agg(F.min("row_number").alias("_first"))
+    return (placed.join(first, F.col(group).eqNullSafe(F.col("_group")))
+            .withColumn("rank", (F.col("row_number") - F.col("_first") + 1).cast("int"))
+            .drop("row_number", "_group", "_first"))
+
+
 def values_at_ranks(df: DataFrame, by: Sequence[str], value: str,
                     ranks: Callable[[Column], Sequence[Column]]) -> DataFrame:
     """Exact order statistics of ``value`` in each group of ``by``, nulls left out.

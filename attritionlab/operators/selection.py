@@ -127,19 +127,37 @@ def _drop_named(design: lg.DesignTable, current: lg.LogisticFit, features: list[
     return current, features, trace
 
 
+def _separating_term(design: lg.DesignTable, current: lg.LogisticFit) -> str | None:
+    """The term with the largest part in separating the classes (ties by name), None if nothing does."""
+    direction = lg.separating_directions(design, [current])[0]
+    if direction is None:
+        return None
+    return min(current.terms[1:], key=lambda t: (-round(abs(direction[t]), 6), t), default=None)
+
+
 def prune_collinear(design: lg.DesignTable, features: list[str], max_vif: float = 2.0,
                     initial: lg.LogisticFit | None = None, drop_first: Sequence[str] = ()):
     """While the largest VIF is at least ``max_vif``: take that term and the current term
     most correlated with it (absolute Pearson r over the design rows), drop the one with the
     larger p-value (ties by name) and refit. Returns (fit, features, trace of
     (step, dropped, max_vif)). ``initial`` is an existing fit of ``features`` to start from.
-    ``drop_first`` names terms that go before, in that order, whatever their figures."""
+    ``drop_first`` names terms that go before, in that order, whatever their figures.
+
+    A model that separates the classes has neither p-values nor VIFs. It first loses the term with the
+    largest part in that, traced with a null figure, until its likelihood has a finite maximum."""
     current = lg.fit(design, list(features), lg.start_from(initial) if initial is not None else None)
     current, current_set, trace = _drop_named(
         design, current, list(features), drop_first,
         lambda fit_, _: max(lg.vif_values(fit_).values(), default=None))
     step = len(trace)
     while len(current.terms) > 2:
+        dropped = _separating_term(design, current)
+        if dropped is not None:
+            step += 1
+            trace.append((step, dropped, None))
+            current_set = [f for f in current_set if f != dropped]
+            current = lg.fit(design, current_set)
+            continue
         vifs = lg.vif_values(current)
         top, top_vif = sorted(vifs.items(), key=lambda kv: (-kv[1], kv[0]))[0]
         if not top_vif >= max_vif:
@@ -166,7 +184,8 @@ def prune_insignificant(design: lg.DesignTable, features: list[str], alpha: floa
     """While the largest non-intercept p-value is at least ``alpha``, drop that term (ties by
     name) and refit. Returns (fit, features, trace of (step, dropped, p_value)).
     ``initial`` is an existing fit of ``features`` to start from. ``drop_first`` names terms that
-    go before, in that order, whatever their p-values."""
+    go before, in that order, whatever their p-values. Separated classes are treated as in
+    :func:`prune_collinear`."""
     current = lg.fit(design, list(features), lg.start_from(initial) if initial is not None else None)
     current, current_set, trace = _drop_named(
         design, current, list(features), drop_first,
@@ -176,6 +195,13 @@ def prune_insignificant(design: lg.DesignTable, features: list[str], alpha: floa
         rows = [r for r in lg.coefficient_rows(current) if r[0] != lg.INTERCEPT]
         if not rows:
             break
+        dropped = _separating_term(design, current)
+        if dropped is not None:
+            step += 1
+            trace.append((step, dropped, None))
+            current_set = [f for f in current_set if f != dropped]
+            current = lg.fit(design, current_set)
+            continue
         worst = sorted(rows, key=lambda r: (-_num(r[4]), r[0]))[0]
         if not _num(worst[4]) >= alpha:
             break
@@ -184,3 +210,31 @@ def prune_insignificant(design: lg.DesignTable, features: list[str], alpha: floa
         current_set = [f for f in current_set if f != worst[0]]
         current = lg.fit(design, current_set, drop_start(current, worst[0]))
     return current, current_set, trace
+
+
+def prune_in_order(design: lg.DesignTable, features: Sequence[str], drops: Sequence[str]):
+    """What it costs to drop ``drops`` one after the other from the model with ``features``.
+
+    Returns rows (step, dropped, p_value, vif, aic): step 0 is the start; p_value and vif are the dropped
+    feature's in the model before, aic is that of the model after. A drop that is no feature changes
+    nothing. Where the likelihood has no single finite maximum, because features separate the classes or
+    depend on each other, p_value and vif are null. All models are known in advance and fitted together.
+    """
+    sets, current = [list(features)], list(features)
+    for term in drops:
+        if term in current:
+            current = [f for f in current if f != term]
+            sets.append(current)
+    fits = lg.fit_many(design, sets, polish=2)
+    sound = [found is None and not fit_.aliased
+             for found, fit_ in zip(lg.separating_directions(design, fits), fits)]
+    at, rows = 0, [(0, None, None, None, lg.infimum_aic(fits[0]))]
+    for step, term in enumerate(drops, start=1):
+        p_value = inflation = None
+        if at + 1 < len(sets) and term in sets[at]:
+            if sound[at]:
+                p_value = next(r[4] for r in lg.coefficient_rows(fits[at]) if r[0] == term)
+                inflation = lg.vif_values(fits[at])[term]
+            at += 1
+        rows.append((step, term, p_value, inflation, lg.infimum_aic(fits[at])))
+    return rows

@@ -14,6 +14,7 @@ from attritionlab.operators import logistic as lg
 from attritionlab.operators import selection as sel
 from attritionlab.plans import master as ms
 from attritionlab.plans import model as md
+from attritionlab.plans import scoring
 from attritionlab.session import materialize, scratch_path
 from attritionlab.sources.tables import HR_SOURCES, read_hr_sources, read_table
 
@@ -413,8 +414,9 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    design = md.build_design(_master(spark, data_dir))
-    return features.design_long(design.table.df, design.spec)
+    master = _master(spark, data_dir)
+    spec = features.fit_design(master)
+    return features.design_long(features.design_wide(master, spec, unseen="zero"), spec)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -477,6 +479,30 @@ def prune_insignificant(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(trace, "step int, dropped string, p_value double")
 
 
+# Features that the published analysis dropped by hand from its stepwise model, in its order.
+HAND_DROPPED = (
+    "EducationField_Life Sciences", "BusinessTravel_Travel_Rarely", "Department_Sales", "WorkLifeBalance_2",
+    "overtime_1", "MaritalStatus_Married", "Num_of_days_off", "EducationField_Medical", "EducationField_Other",
+    "JobRole_Sales Executive", "WorkLifeBalance_4", "StockOptionLevel_3", "JobRole_Research Director",
+    "EducationField_Marketing", "Department_Research & Development", "StockOptionLevel_1", "Education_5",
+    "EducationField_Technical Degree", "JobLevel_5", "JobRole_Manager", "JobInvolvement_3", "AgeGroup_41_50",
+    "JobSatisfaction_2", "JobSatisfaction_3", "TrainingTimesLastYear", "WorkLifeBalance_3")
+
+
+def prune_by_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each drop of an analyst's list costs the attrition model."""
+    design = md.build_design(_master(spark, data_dir))
+    start = md.present_terms(design, md.FINAL_MODEL_TERMS + HAND_DROPPED)
+    return spark.createDataFrame(sel.prune_in_order(design.table, start, HAND_DROPPED),
+                                 "step int, dropped string, p_value double, vif double, aic double")
+
+
+def retention_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees who are still there, ranked by attrition risk within their department, with what raises
+    each one's risk most."""
+    return scoring.watchlist(*scoring.fit_model(read_hr_sources(spark, data_dir)))
+
+
 def _master_learned_from_training(spark, data_dir):
     """The master table with nulls filled from the training rows of the 70% split alone, so the
     held-out rows cannot change what a model learns."""

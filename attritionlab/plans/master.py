@@ -40,12 +40,13 @@ def write_key_checks(sources: dict[str, DataFrame], path: str) -> tuple[str, str
 
 
 def joined_sources(sources: dict[str, DataFrame], weeks: float = 52,
-                   standard_hours: float = 40) -> DataFrame:
+                   standard_hours: float = 40, metrics: DataFrame | None = None) -> DataFrame:
     """Employees present in all five sources, with survey repeats collapsed and attendance
-    metrics attached. The joins are equi-joins on the key; Spark keeps the key partitioning
+    ``metrics`` attached (by default those of the clock tables). The joins are equi-joins on the key; Spark keeps the key partitioning
     from one join to the next, so each further source is shuffled once."""
     survey = sources["employee_survey"].dropDuplicates()
-    metrics = attendance_metrics(sources["in_time"], sources["out_time"], KEY, weeks, standard_hours)
+    if metrics is None:
+        metrics = attendance_metrics(sources["in_time"], sources["out_time"], KEY, weeks, standard_hours)
     return (sources["employees"]
             .join(survey, KEY)
             .join(sources["manager_survey"].select(KEY, *MANAGER_COLUMNS), KEY)
@@ -77,9 +78,17 @@ def employee_master(sources: dict[str, DataFrame], weeks: float = 52,
 def completed(joined: DataFrame, learn_from: DataFrame) -> DataFrame:
     """Fill the nulls of ``joined`` with modes and medians of the rows ``learn_from`` and add the
     age band."""
-    modes = fit_mode(learn_from, RATING_COLUMNS, KEY)
-    medians = fit_median(learn_from, MEDIAN_COLUMNS)
-    filled = fill_values(joined, {**modes, **medians}, as_double=MEDIAN_COLUMNS)
+    return filled_master(joined, fit_fills(learn_from))
+
+
+def fit_fills(joined: DataFrame) -> dict[str, object]:
+    """What nulls are replaced by: modes of the ratings, medians of the counts."""
+    return {**fit_mode(joined, RATING_COLUMNS, KEY), **fit_median(joined, MEDIAN_COLUMNS)}
+
+
+def filled_master(joined: DataFrame, fills: dict[str, object]) -> DataFrame:
+    """Master rows from joined ones: nulls replaced by ``fills``, the age band added."""
+    filled = fill_values(joined, fills, as_double=MEDIAN_COLUMNS)
     return filled.withColumn("AgeGroup", age_group(col("Age"))).select(
         *[col(c) for c in MASTER_COLUMNS])
 

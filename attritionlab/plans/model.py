@@ -44,9 +44,9 @@ class Design:
 def build_design(master: DataFrame, fit_rows: DataFrame | None = None,
                  extra: tuple[str, ...] = ()) -> Design:
     """Fit the feature spec on ``fit_rows`` (default: all master rows), encode every master
-    row and materialise the wide design table."""
+    row and materialise the wide design table. A level that only other rows have gets zeros."""
     spec = fit_design(fit_rows if fit_rows is not None else master)
-    wide = design_wide(master, spec)
+    wide = design_wide(master, spec, unseen="zero")
     if extra:
         wide = wide.join(master.select(KEY, *extra), KEY)
     wide = materialize(wide, DESIGN_ROWS_PER_PARTITION)
@@ -127,8 +127,8 @@ def attrition_model(master: DataFrame, fraction: float = 0.7, seed: int = 100,
     final, _, p_trace = sel.prune_insignificant(train, vif_set, alpha, vif_fit)
     cutoff = choose_cutoff(scored(final, train))
     rows = [("stepwise_" + a, f or "", float(v)) for _, a, f, v in step_trace]
-    rows += [("vif_drop", f, float(v)) for _, f, v in vif_trace]
-    rows += [("pvalue_drop", f, float(v)) for _, f, v in p_trace]
+    rows += [("vif_drop", f, v) for _, f, v in vif_trace]
+    rows += [("pvalue_drop", f, v) for _, f, v in p_trace]
     rows += [("coefficient", t, float(b)) for t, b in zip(final.terms, final.estimates)]
     rows += [("fit", "converged", float(final.converged)), ("fit", "aic", float(final.aic)), ("fit", "residual_deviance", float(final.deviance)),
              ("fit", "null_deviance", float(final.null_deviance)), ("fit", "n", float(final.n))]
