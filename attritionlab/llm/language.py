@@ -77,8 +77,9 @@ def cluster(rows: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
 def train_centroids(docs: DataFrame, per_language: int = 200, clusters: int = 3) -> Centroids:
     """Learn from ``docs`` (doc_id, text, lang), all with a language.
 
-    Rarity is counted over all texts. Centroids come from about ``per_language`` texts of each
-    language, chosen by a hash of doc_id.
+    Rarity is counted over all texts, repeated rows one by one. Centroids come from about
+    ``per_language`` texts of each language, chosen by a hash of doc_id. A language whose chosen texts
+    are all blank is left out; an empty table gives a model without languages.
     """
     def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(DIMENSIONS + 1, np.int64)
@@ -114,11 +115,13 @@ def train_centroids(docs: DataFrame, per_language: int = 200, clusters: int = 3)
     for language in sorted({row["lang"] for row in chosen}):
         counts = np.array([np.frombuffer(r["counts"], np.float32) for r in chosen if r["lang"] == language])
         rows = unit(np.log1p(counts) * rarity)
-        own = cluster(rows[np.linalg.norm(rows, axis=1) > 0.5], clusters)
-        languages += [language] * len(own)
-        points.append(own)
-        least += [0.8 * np.quantile((rows @ own.T).max(axis=1), 0.01)] * len(own) if len(own) else []
-    return Centroids(tuple(languages), np.vstack(points), rarity, np.array(least))
+        usable = rows[np.linalg.norm(rows, axis=1) > 0.5]
+        if len(usable):
+            own = cluster(usable, clusters)
+            languages += [language] * len(own)
+            points.append(own)
+            least += [0.8 * np.quantile((rows @ own.T).max(axis=1), 0.01)] * len(own)
+    return Centroids(tuple(languages), np.vstack([np.zeros((0, DIMENSIONS)), *points]), rarity, np.array(least))
 
 
 def predict_language(docs: DataFrame, model: Centroids) -> DataFrame:

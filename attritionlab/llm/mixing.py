@@ -5,7 +5,8 @@ few passes over its own words; what a small source cannot fill is shared out aga
 Documents queue in shuffled order within their source. The virtual finish time of a document is
 the source's words up to and including it over the source's target, so all sources move towards
 their targets at the same pace. The mixture is the queue in order of finish time, cut where the
-total budget is reached.
+total budget is reached. The document at which a source is cut is still taken if that brings the
+source nearer to its target.
 
 Only DataFrame functions are used. Running totals within a source are taken per hash bucket and
 shifted by the totals of the buckets before, so a source with a third of all documents is spread
@@ -79,7 +80,9 @@ def mixture_schedule(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1),
                            (copy * F.col("source_size") + words) / F.col("target"), F.lit(1e6))
                            * TICKS))).otherwise(F.array().cast("array<bigint>"))))
     cut = _cut(timed.select(F.explode("ticks").alias("tick"), "size", "budget"))
-    taken = F.filter("ticks", lambda tick: tick < cut)
+    half = F.col("size") / F.col("target") * (TICKS / 2)
+    taken = F.filter("ticks", lambda tick: (tick < cut) | (
+        (tick - 2 * half < cut) & (tick - half < TICKS)))
     return timed.select("row_key", "doc_id", "size", "source_size", "target",
                         (F.size(taken) * F.col("size")).cast("long").alias("taken"),
                         taken.alias("ticks"))

@@ -92,3 +92,11 @@ def test_leaks_do_not_depend_on_repeated_items_or_groups(spark, make_docs, monke
     assert without_leaks(docs, benchmark).count() == 0
     monkeypatch.setattr(leaks, "ITEM_GROUP", 3)
     assert sorted(benchmark_leaks(docs, benchmark).collect()) == found
+
+
+def test_a_language_with_blank_texts_only_is_left_out(spark):
+    rows = [(i, "der Hund und die Katze laufen " * 3, "de") for i in range(20)]
+    blank = [(i, " " * (i % 3), "xx") for i in range(20, 40)]
+    for docs, expected in ((rows + blank, {"de", "und"}), (blank, {"und"})):
+        found = document_languages(spark.createDataFrame(docs, "doc_id long, text string, lang string")).collect()
+        assert {r.lang_pred for r in found} == expected

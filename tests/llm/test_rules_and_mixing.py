@@ -78,3 +78,11 @@ def test_mixture_meets_its_targets(spark, sf_small):
     mixture = mix_sources(docs)
     assert mixture.columns == docs.columns
     assert sum(len(words(r.text)) for r in mixture.select("text").collect()) == sum(taken.values())
+
+
+def test_a_source_with_one_document_near_its_target_is_taken(spark):
+    texts = [("a", "word " * 1000)] + [("b", "word " * 10)] * 39 + [("b", "word " * 7)]
+    docs = spark.createDataFrame([(i, t, s) for i, (s, t) in enumerate(texts)], "doc_id long, text string, source string")
+    taken = {r.doc_id: r.taken for r in mixture_report(docs).collect()}
+    assert taken[0] == 1000
+    assert abs(sum(taken.values()) - taken[0] - 1397 * 2 / 7) <= 5
