@@ -133,6 +133,24 @@ def ks_statistic(df: DataFrame, cutoff: float, score: str = SCORE, label: str =
         [(best, threshold, ks_hard)], "ks_score double, threshold double, ks_hard double")
 
 
+def ks_by_group(df: DataFrame, group: str, score: str = SCORE, label: str = LABEL) -> DataFrame:
+    """(group, ks): the largest tpr - fpr of each group's scores, null if it lacks a class.
+
+    Running counts are taken over all groups and scores at once, so a group may span many tasks."""
+    positive = F.col(label).cast("bigint")
+    counted = df.where(F.col(label).isNotNull()).groupBy(group, score).agg(
+        F.sum(positive).alias("_pos"), F.sum(1 - positive).alias("_neg"))
+    placed = global_cumsum(counted, [(group, True), (score, False)], ["_pos", "_neg"])
+    totals = placed.groupBy(F.col(group).alias("_group")).agg(
+        F.sum("_pos").alias("_all_pos"), F.sum("_neg").alias("_all_neg"),
+        F.min(F.col("cum__pos") - F.col("_pos")).alias("_pos_before"),
+        F.min(F.col("cum__neg") - F.col("_neg")).alias("_neg_before"))
+    apart = (safe_divide(F.col("cum__pos") - F.col("_pos_before"), F.col("_all_pos"))
+             - safe_divide(F.col("cum__neg") - F.col("_neg_before"), F.col("_all_neg")))
+    return placed.join(totals, F.col(group).eqNullSafe(F.col("_group"))).groupBy(group).agg(
+        F.max(apart).alias("ks"))
+
+
 def bucket_scores(df: DataFrame, key: str, groups: int = 10, score: str = SCORE) -> DataFrame:
     """Adds ``bucket``: equal-count buckets by score descending, ties by key."""
     return score_ntile(df, score, key, groups)

@@ -101,34 +101,40 @@ class DesignTable:
         self.features = list(features)
         self.label = label
         self.index = {f: i for i, f in enumerate(self.features)}
-        self._crossed: tuple[list[str], np.ndarray] | None = None
+        self._crossed: dict[str | None, tuple[list[str], np.ndarray]] = {}
 
-    def cross_products(self, features: list[str]) -> np.ndarray:
+    def cross_products(self, features: list[str], rows: str | None = None) -> np.ndarray:
         """Unweighted cross-products of the intercept and ``features``, in that order, over the
-        rows without nulls. One pass serves all later calls about the same features."""
-        if self._crossed is None or not set(features) <= set(self._crossed[0]):
-            known = self._crossed[0] if self._crossed else []
-            union = known + [f for f in dict.fromkeys(features) if f not in known]
-            k = len(union) + 1
-            sums = _newton_pass(self, [(0, [self.index[f] for f in union], np.zeros(k))]).get(0)
+        rows without nulls (of the subset ``rows``). One pass serves all later calls about the same
+        features and rows."""
+        known, products = self._crossed.get(rows, ([], None))
+        if products is None or not set(features) <= set(known):
+            known = known + [f for f in dict.fromkeys(features) if f not in known]
+            k = len(known) + 1
+            sums = _newton_pass(self, [(0, [self.index[f] for f in known], np.zeros(k))], [rows]).get(0)
             # At zero coefficients every row has the same weight, a quarter.
-            self._crossed = union, (np.zeros((k, k)) if sums is None else 4 * _unpack(sums, k)[4])
-        at = [0] + [1 + self._crossed[0].index(f) for f in features]
-        return self._crossed[1][np.ix_(at, at)]
+            products = np.zeros((k, k)) if sums is None else 4 * _unpack(sums, k)[4]
+            self._crossed[rows] = known, products
+        at = [0] + [1 + known.index(f) for f in features]
+        return products[np.ix_(at, at)]
 
     def column(self, feature: str) -> str:
         return f"x{self.index[feature]}"
 
 
 def _newton_pass(design: DesignTable, models: list[tuple[int, list[int], np.ndarray]],
-                 fanin: int = 32) -> dict[int, np.ndarray]:
+                 rows: list[str | None] | None = None, fanin: int = 32) -> dict[int, np.ndarray]:
     """Sum, per model, [n, positives, deviance, gradient (k), information (k*k)] at the
     model's current coefficients. ``models`` holds (id, feature column indexes, beta) with
-    beta's first entry the intercept."""
+    beta's first entry the intercept. ``rows`` names, per model, a boolean column of the design
+    table that is true for the rows it uses; None uses all."""
+    rows = rows or [None] * len(models)
+    subsets = sorted({r for r in rows if r})
     used = sorted({i for _, idx, _ in models for i in idx})
     col_pos = {c: j for j, c in enumerate(used)}
-    payload = [(mid, [col_pos[i] for i in idx], np.asarray(beta, dtype=float))
-               for mid, idx, beta in models]
+    payload = [(mid, [col_pos[i] for i in idx], np.asarray(beta, dtype=float),
+                subsets.index(subset) if subset else None)
+               for (mid, idx, beta), subset in zip(models, rows)]
     label = design.label
     names = [f"x{i}" for i in used]
 
@@ -143,10 +149,14 @@ def _newton_pass(design: DesignTable, models: list[tuple[int, list[int], np.ndar
             xs = [rb.column(j + 1).to_numpy(zero_copy_only=False).astype(float)
                   for j in range(len(names))]
             X = np_.column_stack(xs) if xs else np_.empty((rb.num_rows, 0))
-            for mid, idx, beta in payload:
+            used_rows = [rb.column(len(names) + 1 + j).to_numpy(zero_copy_only=False).astype(bool)
+                         for j in range(len(subsets))]
+            for mid, idx, beta, subset in payload:
                 Xc = np_.column_stack([np_.ones(rb.num_rows), X[:, idx]]) if idx else \
                     np_.ones((rb.num_rows, 1))
                 ok = ~np_.isnan(y) & ~np_.isnan(Xc).any(axis=1)
+                if subset is not None:
+                    ok &= used_rows[subset]
                 Xc, yc = Xc[ok], y[ok]
                 k = Xc.shape[1]
                 eta = Xc @ beta
@@ -169,7 +179,7 @@ def _newton_pass(design: DesignTable, models: list[tuple[int, list[int], np.ndar
                 "mid": pa_.array(ids, pa_.int32()),
                 "stats": pa_.array([acc[i] for i in ids], pa_.list_(pa_.float64()))})
 
-    parts = design.df.select(F.col(label).cast("double"), *names).mapInArrow(
+    parts = design.df.select(F.col(label).cast("double"), *names, *subsets).mapInArrow(
         partial_sums, "mid int, stats array<double>")
 
     def add_arrays(frame: DataFrame, keys: list[str]) -> DataFrame:
@@ -270,8 +280,9 @@ class _State:
 def fit_many(design: DesignTable, feature_sets: list[list[str]],
              starts: list[dict[str, float] | None] | None = None,
              max_iter: int = 100, tol: float = 1e-8, polish: int = 0,
-             floors: list[float] | None = None,
-             below: float = math.inf) -> list[LogisticFit | None]:
+             floors: list[float] | None = None, below: float | dict[int, float] = math.inf,
+             rows: list[str | None] | None = None,
+             searches: list[int] | None = None) -> list[LogisticFit | None]:
     """Fit one logistic model per feature list, all candidates sharing each data pass.
 
     ``starts`` optionally gives starting estimates by term name (warm starts from a related
@@ -283,13 +294,20 @@ def fit_many(design: DesignTable, feature_sets: list[list[str]],
 
     With ``floors``, a deviance per model that it cannot go below, only the model with the lowest
     AIC under ``below`` is wanted, the first one among ties. A model is then given up, and its
-    result is None, as soon as its floor shows that it cannot be that one.
+    result is None, as soon as its floor shows that it cannot be that one. Models of several
+    searches can share the passes: ``searches`` numbers each model's search, one model is wanted of
+    each, and ``below`` is then a bound per search. ``rows`` is as in :func:`_newton_pass`.
     """
+    rows = rows or [None] * len(feature_sets)
+    searches = searches or [0] * len(feature_sets)
+    bounds = below if isinstance(below, dict) else {0: below}
     starts = starts or [None] * len(feature_sets)
     states: list[_State] = []
-    design.cross_products(list(dict.fromkeys(f for feats in feature_sets for f in feats)))
-    for feats, start in zip(feature_sets, starts):
-        keep = set(_estimable(design.cross_products(feats)))
+    for subset in dict.fromkeys(rows):
+        design.cross_products(list(dict.fromkeys(
+            f for feats, own in zip(feature_sets, rows) if own == subset for f in feats)), subset)
+    for feats, start, subset in zip(feature_sets, starts, rows):
+        keep = set(_estimable(design.cross_products(feats, subset)))
         aliased = [f for j, f in enumerate(feats, 1) if j not in keep]
         feats = [f for j, f in enumerate(feats, 1) if j in keep]
         cols = [design.index[f] for f in feats]
@@ -302,11 +320,13 @@ def fit_many(design: DesignTable, feature_sets: list[list[str]],
 
     while True:
         if floors is not None:
-            _give_up(states, floors, below)
+            for search in set(searches):
+                own = [i for i, s in enumerate(searches) if s == search]
+                _give_up([states[i] for i in own], [floors[i] for i in own], bounds[search])
         active = [(i, s) for i, s in enumerate(states) if not s.done]
         if not active:
             break
-        stats = _newton_pass(design, [(i, s.cols, s.beta) for i, s in active])
+        stats = _newton_pass(design, [(i, s.cols, s.beta) for i, s in active], [rows[i] for i, _ in active])
         for i, s in active:
             k = len(s.cols) + 1
             vec = stats.get(i)

@@ -63,19 +63,12 @@ class _Deviances:
         return max((dev for bits, dev in self.known.items() if not own & ~bits), default=0.0)
 
 
-def stepwise_aic(design: lg.DesignTable, features: list[str]):
-    """Greedy search from the model with every feature: each step compares every single drop and
-    every re-add of a dropped feature and moves to the lowest AIC when it is strictly lower (ties
-    by action, then feature name; a candidate that does not converge is never taken). AIC falls
-    with every step, so the search ends by itself.
-
-    Candidates of a step are fitted together. One that earlier fits show to be no match for the
-    others is not fitted to the end; this changes no step. Drops start from :func:`drop_start`,
-    re-adds from the current estimates with the new term at zero. Returns (final fit, current
-    features, trace) with trace rows (step, action, feature, aic)."""
+def _search(features: list[str]):
+    """The search of :func:`stepwise_aic` as a generator: it asks for fits by yielding (feature sets,
+    starts, floors, below), gets the fits, and returns its result."""
     full = list(features)
     current_set = list(full)
-    current = lg.fit(design, current_set)
+    current, = yield [current_set], [None], [-math.inf], math.inf
     trace = [(0, "start", None, float(current.aic))]
     deviances = _Deviances(full)
     if current.converged:
@@ -88,11 +81,10 @@ def stepwise_aic(design: lg.DesignTable, features: list[str]):
         start = lg.start_from(current)
         starts = [drop_start(current, f) if action == "drop" else start
                   for action, f, _ in cands]
-        fits = lg.fit_many(design, sets, starts, floors=[deviances.floor(s) for s in sets],
-                           below=current.aic)
+        fits = yield sets, starts, [deviances.floor(s) for s in sets], current.aic
         if any(f and not f.converged for f in fits):
             # Others may have been given up for a fit that came to nothing.
-            fits = lg.fit_many(design, sets, starts)
+            fits = yield sets, starts, [-math.inf] * len(sets), math.inf
         converged = [(c, f) for c, f in zip(cands, fits) if f and f.converged]
         for (_, _, chosen), f in converged:
             deviances.add(chosen, f)
@@ -107,6 +99,46 @@ def stepwise_aic(design: lg.DesignTable, features: list[str]):
     return current, current_set, trace
 
 
+def stepwise_on_subsets(design: lg.DesignTable, features: list[str], subsets: Sequence[str | None]) -> list[tuple]:
+    """:func:`stepwise_aic` on several subsets of the rows at once, each given by a boolean column.
+
+    The searches run in step, so that a pass over the data serves the candidates of all of them.
+    """
+    searches = [_search(features) for _ in subsets]
+    asked = {i: next(search) for i, search in enumerate(searches)}
+    results: dict[int, tuple] = {}
+    polish = 2
+    while asked:
+        fits = iter(lg.fit_many(
+            design, [s for sets, _, _, _ in asked.values() for s in sets],
+            [s for _, starts, _, _ in asked.values() for s in starts], polish=polish,
+            floors=[f for _, _, floors, _ in asked.values() for f in floors],
+            below={i: ask[3] for i, ask in asked.items()},
+            rows=[subsets[i] for i, ask in asked.items() for _ in ask[0]],
+            searches=[i for i, ask in asked.items() for _ in ask[0]]))
+        polish = 0  # only the first fits are final ones
+        for i, ask in list(asked.items()):
+            try:
+                asked[i] = searches[i].send([next(fits) for _ in ask[0]])
+            except StopIteration as done:
+                results[i] = done.value
+                del asked[i]
+    return [results[i] for i in range(len(searches))]
+
+
+def stepwise_aic(design: lg.DesignTable, features: list[str]):
+    """Greedy search from the model with every feature: each step compares every single drop and
+    every re-add of a dropped feature and moves to the lowest AIC when it is strictly lower (ties
+    by action, then feature name; a candidate that does not converge is never taken). AIC falls
+    with every step, so the search ends by itself.
+
+    Candidates of a step are fitted together. One that earlier fits show to be no match for the
+    others is not fitted to the end; this changes no step. Drops start from :func:`drop_start`,
+    re-adds from the current estimates with the new term at zero. Returns (final fit, current
+    features, trace) with trace rows (step, action, feature, aic)."""
+    return stepwise_on_subsets(design, features, [None])[0]
+
+
 def _correlations(design: lg.DesignTable, target: str, others: list[str]) -> dict[str, float]:
     pairs = [(design.column(target), design.column(o)) for o in others]
     rows = pair_correlation(design.df, pairs).collect()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from attritionlab.functions.columns import TENURE_BANDS, age_group, band, col, encode_label, income_band, micros_between
 from attritionlab.operators import attendance as att
-from attritionlab.operators import clean, explore, features, profile, quality, swipes
+from attritionlab.operators import clean, explore, features, profile, quality, swipes, tenure
 from attritionlab.operators import logistic as lg
 from attritionlab.operators import selection as sel
 from attritionlab.plans import master as ms
@@ -497,6 +497,27 @@ def prune_by_list(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "step int, dropped string, p_value double, vif double, aic double")
 
 
+def model_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms that stepwise selection keeps, and holdout KS, over ten seeds of the 70% split. The searches
+    start from the published analysis's own stepwise model."""
+    return md.model_stability(_master(spark, data_dir), terms=md.FINAL_MODEL_TERMS + HAND_DROPPED)
+
+
+def fairness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the attrition model flags or misjudges some groups of employees more than others."""
+    return scoring.fairness_audit(*scoring.fit_model(read_hr_sources(spark, data_dir)))
+
+
+def monthly_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headcount, hires, leavers and turnover rate per department and month."""
+    return tenure.monthly_turnover(read_table(spark, data_dir, "employment_register"))
+
+
+def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of newly hired people still there after each year of service, per department."""
+    return tenure.retention_curve(read_table(spark, data_dir, "employment_register"))
+
+
 def retention_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees who are still there, ranked by attrition risk within their department, with what raises
     each one's risk most."""

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from attritionlab.operators import evaluate as ev
 from attritionlab.operators import logistic as lg
 from attritionlab.operators import selection as sel
-from attritionlab.operators.features import DesignSpec, design_wide, fit_design, train_test_split
+from attritionlab.operators.features import DesignSpec, design_wide, fit_design, train_size, train_test_split
+from attritionlab.operators.ordering import values_at_ranks
 from attritionlab.session import materialize
 
 KEY = "EmployeeID"
@@ -136,3 +137,39 @@ def attrition_model(master: DataFrame, fraction: float = 0.7, seed: int = 100,
     holdout = ev.evaluation_summary(scored(final, test), KEY, cutoff, groups).select(
         F.lit("holdout").alias("section"), F.col("metric").alias("item"), "value")
     return head.unionByName(holdout)
+
+
+def split_columns(keys: DataFrame, seeds, fraction: float = 0.7) -> dict[int, Column]:
+    """Per seed, a column that is true for the training rows of ``train_test_split``.
+
+    A row trains when its seeded hash is at most the hash of the last training row, so no split needs a
+    ranking or a join of its own."""
+    last = train_size(keys.count(), fraction)
+    hashes = keys.select(F.inline(F.array(*[
+        F.struct(F.lit(s).alias("seed"), F.xxhash64(F.lit(s), KEY).alias("hash")) for s in seeds])))
+    found = values_at_ranks(hashes, ["seed"], "hash", lambda n: [F.lit(last)]) if last else None
+    bounds = {r["seed"]: r["found"][0] for r in found.collect()} if found else {}
+    return {s: F.xxhash64(F.lit(s), KEY) <= F.lit(bounds[s]) if s in bounds else F.lit(False) for s in seeds}
+
+
+def model_stability(master: DataFrame, seeds=range(100, 110), fraction: float = 0.7, terms=None) -> DataFrame:
+    """How much the selected model depends on the split: one row per seed with the terms that stepwise
+    selection keeps on its training rows, their AIC, and KS on its held-out rows.
+
+    Features are prepared once on all rows, and the searches of all splits share each pass over them.
+    ``terms`` are the features that the searches start with, by default all."""
+    seeds = list(seeds)
+    names = {s: f"train_{s}" for s in seeds}
+    splits = split_columns(master.select(KEY), seeds, fraction)
+    design = build_design(master.withColumns({names[s]: c for s, c in splits.items()}), extra=tuple(names.values()))
+    start = usable_features(design) if terms is None else present_terms(design, terms)
+    found = sel.stepwise_on_subsets(design.table, start, list(names.values()))
+    scores = F.inline(F.array(*[F.struct(
+        F.lit(s).alias("seed"), F.when(~F.col(names[s]), F.round(
+            F.lit(1.0) / (F.lit(1.0) + F.exp(-lg.linear_predictor(fit_, design.table))), 9)).alias("score"), "label")
+        for s, (fit_, _, _) in zip(seeds, found)]))
+    ks = ev.ks_by_group(design.table.df.select(scores).where("score is not null"), "seed")
+    chosen = master.sparkSession.createDataFrame(
+        [(s, sorted(fit_.terms[1:]), float(fit_.aic)) for s, (fit_, _, _) in zip(seeds, found)],
+        "seed int, terms array<string>, aic double")
+    return chosen.join(ks.withColumnRenamed("ks", "holdout_ks"), "seed", "left")

@@ -11,7 +11,7 @@ import datetime as dt
 import json
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from attritionlab.operators import features
@@ -82,11 +82,11 @@ def _probability(contributions: list[Column], intercept: float) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
 
 
-def score(model: SavedModel, master: DataFrame, unseen: str = "error") -> DataFrame:
-    """(EmployeeID, probability, predicted) of prepared rows. A level that the model never saw in one of
+def score(model: SavedModel, master: DataFrame, unseen: str = "error", keep: tuple[str, ...] = ()) -> DataFrame:
+    """(EmployeeID, ``keep``, probability, predicted) of prepared rows. A level that the model never saw in one of
     its columns ends the job with an error, or counts as zero with ``unseen="zero"``."""
     rows = features.treated(features.known_levels(master, model.spec.levels, unseen), model.spec)
-    return rows.select(KEY, _probability(list(_contributions(model).values()), model.estimates[lg.INTERCEPT])
+    return rows.select(KEY, *keep, _probability(list(_contributions(model).values()), model.estimates[lg.INTERCEPT])
                        .alias("probability")).withColumn(
         "predicted", F.when(F.col("probability") >= model.cutoff, "Yes").otherwise("No"))
 
@@ -109,3 +109,22 @@ def watchlist(model: SavedModel, master: DataFrame) -> DataFrame:
     scored = scored.withColumn("_rounded", F.round("probability", 9))
     return rank_in_groups(scored, "Department", [("_rounded", False), (KEY, True)]).select(
         KEY, "Department", "probability", F.col("rank").alias("risk_rank"), "main_driver")
+
+
+def fairness_audit(model: SavedModel, master: DataFrame,
+                   attributes: tuple[str, ...] = ("Gender", "MaritalStatus", "AgeGroup")) -> DataFrame:
+    """How often the model flags each group of employees, how many leavers it finds there and how many
+    others it flags wrongly. ``flag_ratio`` compares a group with the most flagged one of its attribute."""
+    scored = score(model, master, keep=("Attrition", *attributes))
+    groups = scored.select("Attrition", "predicted", F.inline(F.array(*[
+        F.struct(F.lit(a).alias("attribute"), F.col(a).alias("level")) for a in attributes])))
+    flagged, leaver = F.col("predicted") == "Yes", F.coalesce(F.col("Attrition") == "Yes", F.lit(False))
+
+    def share(of):
+        return F.avg(F.when(of, flagged.cast("int")))
+
+    rates = groups.groupBy("attribute", "level").agg(
+        F.count("*").alias("employees"), share(F.lit(True)).alias("flag_rate"), share(leaver).alias("sensitivity"),
+        share(~leaver).alias("false_alarm_rate"))
+    most = F.max("flag_rate").over(Window.partitionBy("attribute"))  # a row per level
+    return rates.withColumn("flag_ratio", F.when(most > 0, F.col("flag_rate") / most))

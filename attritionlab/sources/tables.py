@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from attritionlab.functions.columns import col, date_of_header
+from attritionlab.functions.columns import col, date_of_header, parse_clock_time
 
 KEY = "EmployeeID"
 
@@ -76,12 +76,21 @@ BADGE_READERS_SCHEMA = T.StructType([
     T.StructField("retired_on", T.DateType()),
 ])
 
+EMPLOYMENT_REGISTER_SCHEMA = T.StructType([
+    T.StructField("EmployeeID", T.LongType()),
+    T.StructField("Department", T.StringType()),
+    T.StructField("hired_on", T.DateType()),
+    T.StructField("notice_on", T.DateType()),
+    T.StructField("left_on", T.DateType()),
+])
+
 DECLARED_SCHEMAS = {
     "employees": EMPLOYEES_SCHEMA,
     "employee_survey": EMPLOYEE_SURVEY_SCHEMA,
     "manager_survey": MANAGER_SURVEY_SCHEMA,
     "badge_swipes": BADGE_SWIPES_SCHEMA,
     "badge_readers": BADGE_READERS_SCHEMA,
+    "employment_register": EMPLOYMENT_REGISTER_SCHEMA,
 }
 
 CLOCK_TABLES = ("in_time", "out_time")
@@ -168,3 +177,44 @@ def import_csv_exports(spark: SparkSession, csv_dir: str, table_dir: str) -> dic
     for name, df in exports.items():
         df.write.parquet(table_path(table_dir, name))
     return read_hr_sources(spark, table_dir)
+
+
+def import_with_rejects(spark: SparkSession, csv_dir: str, table_dir: str) -> DataFrame:
+    """Import the five HR exports although some fields do not fit their column's type.
+
+    Writes the tables to ``table_dir``: every record with a valid key, its unfit fields null. The fields
+    themselves go to ``<table_dir>/rejected_fields.parquet`` with their text as it stands, also those of
+    records without a valid key, and are returned: file, record_key, column_name, raw_value. A clock field
+    must be a valid time.
+    """
+    exports = {}
+    for name in HR_SOURCES:
+        df = read_csv_table(spark, table_path(csv_dir, name, "csv"), blank_header_name=KEY)
+        df = df.select(*[col(c).alias(_column_name(c)) for c in df.columns])
+        schema = DECLARED_SCHEMAS.get(name) or clock_table_schema(df.columns)
+        missing = [f.name for f in schema.fields if f.name not in df.columns]
+        if missing or len(df.columns) < 2:
+            raise ValueError(f"{name}.csv lacks the columns {', '.join(missing) or 'of dates'}")
+        exports[name] = df, schema
+    rejected = []
+    for name, (df, schema) in exports.items():
+        def fitting(value, kind: T.DataType, clock: bool):
+            return F.when(parse_clock_time(value).isNotNull(), value) if clock else value.try_cast(kind)
+
+        clock = {f.name: name in CLOCK_TABLES and f.name != KEY for f in schema.fields}
+        cells = F.inline(F.array(*[F.struct(F.lit(f.name).alias("column_name"), col(f.name).alias("raw_value"))
+                                   for f in schema.fields]))
+        fields = df.select(F.lit(name).alias("file"), col(KEY).alias("record_key"), cells)
+        # One test per type, not per column: the clock tables have hundreds of columns.
+        fits = F.lit(False)
+        for kind, is_clock in dict.fromkeys((f.dataType, clock[f.name]) for f in schema.fields):
+            own = [f.name for f in schema.fields if (f.dataType, clock[f.name]) == (kind, is_clock)]
+            fits = fits | (F.col("column_name").isin(own) & fitting(F.col("raw_value"), kind, is_clock).isNotNull())
+        rejected.append(fields.where(F.col("raw_value").isNotNull() & ~fits))
+        (df.where(col(KEY).try_cast("long").isNotNull())
+         .select(*[fitting(col(f.name), f.dataType, clock[f.name]).alias(f.name) for f in schema.fields])
+         .write.parquet(table_path(table_dir, name)))
+    path = table_path(table_dir, "rejected_fields")
+    for part in rejected:
+        part.write.mode("append").parquet(path)
+    return spark.read.parquet(path)

@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("employees", "employee_survey", "manager_survey", "in_time", "out_time",
-          "badge_swipes", "badge_readers")
+          "badge_swipes", "badge_readers", "employment_register")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> pd.DataFrame:

@@ -88,3 +88,21 @@ def test_holidays_count_employees_of_one_table_only(spark):
     metrics, holidays = att.metrics_and_holidays(came, left, weeks=1, standard_hours=8)
     assert holidays == [dt.date(2025, 1, 1)]
     assert [tuple(r) for r in metrics.collect()] == [(1, 8.0, 1, 0)]
+
+
+def test_fairness_audit(saved):
+    _, _, master, model = saved
+    scored = {r.EmployeeID: r.predicted == "Yes" for r in scoring.score(model, master).collect()}
+    people = master.collect()
+    found = {(r.attribute, r.level): r for r in scoring.fairness_audit(model, master).collect()}
+    assert set(found) == {(a, p[a]) for p in people for a in ("Gender", "MaritalStatus", "AgeGroup")}
+    for (attribute, level), row in found.items():
+        own = [p for p in people if p[attribute] == level]
+        flags = [scored[p.EmployeeID] for p in own]
+        left = [f for p, f in zip(own, flags) if p.Attrition == "Yes"]
+        stayed = [f for p, f in zip(own, flags) if p.Attrition != "Yes"]
+        assert row.employees == len(own) and row.flag_rate == pytest.approx(sum(flags) / len(own))
+        assert row.sensitivity == (pytest.approx(sum(left) / len(left)) if left else None)
+        assert row.false_alarm_rate == (pytest.approx(sum(stayed) / len(stayed)) if stayed else None)
+        most = max(r.flag_rate for (a, _), r in found.items() if a == attribute)
+        assert row.flag_ratio == (pytest.approx(row.flag_rate / most) if most else None)
