@@ -116,29 +116,39 @@ class SuffixIndex:
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
         self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.levels: list[tuple[int, DataFrame]] = []  # batches in the level, its entries
+        self.levels: list[tuple[int, str]] = []  # batches in the level, its table
+        self.paths: dict[str, str] = {}
 
     def add(self, docs: DataFrame) -> None:
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             (size, newer), (_, older) = self.levels.pop(), self.levels.pop()
-            self.levels.append((2 * size, self._written(older.unionByName(newer))))
+            self.levels.append((2 * size, self._written(self.spark.table(older).unionByName(self.spark.table(newer)))))
+            self._drop(older)
+            self._drop(newer)
         own = suffix_array(docs)
         for _, level in self.levels:
-            own = own.join(level.select(*ENTRY), ENTRY, "left_anti")
+            own = own.join(self.spark.table(level).select(*ENTRY), ENTRY, "left_anti")
         self.levels.append((1, self._written(own)))
 
     def entries(self) -> DataFrame:
         """All distinct stretches with their first places."""
-        found = self.levels[0][1]
+        found = self.spark.table(self.levels[0][1])
         for _, level in self.levels[1:]:
-            found = found.unionByName(level)
+            found = found.unionByName(self.spark.table(level))
         return found
 
-    def _written(self, level: DataFrame) -> DataFrame:
+    def _written(self, level: DataFrame) -> str:
         path = scratch_path(self.spark, "suffix_level")
         name = path.rsplit("/", 1)[1].replace("-", "_")
         level.write.bucketBy(self.buckets, *ENTRY).sortBy(*ENTRY).option("path", path).saveAsTable(name)
-        return self.spark.table(name)
+        self.paths[name] = path
+        return name
+
+    def _drop(self, name: str) -> None:
+        """Remove a level that this index wrote and has merged into another."""
+        self.spark.sql(f"DROP TABLE {name}")
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.paths.pop(name))
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def _written(rows: DataFrame) -> DataFrame:
