@@ -12,7 +12,7 @@ from attritionlab.llm.mixing import mixture_report
 from attritionlab.llm.near_duplicates import near_duplicates
 from attritionlab.llm.personal_data import personal_data_report
 from attritionlab.llm.quality_model import quality_scores
-from attritionlab.llm.quality_rules import quality_report
+from attritionlab.llm.quality_rules import ablations, quality_report, rule_ledger
 from attritionlab.llm.repeated_bytes import repeated_bytes_report
 from attritionlab.llm.repeated_passages import passage_report
 from attritionlab.llm.secret_scan import secret_report
@@ -86,3 +86,8 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of five filters removes per language, for every order in which they could run."""
     return filter_audit(_read(spark, data_dir, "documents"), _read(spark, data_dir, "labels"))
+
+
+def rule_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that fail each quality rule, and those that fail nothing else."""
+    return ablations(rule_ledger(_read(spark, data_dir, "documents").select("doc_id", "text")))
