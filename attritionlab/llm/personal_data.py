@@ -1,17 +1,20 @@
 """Personal data in whole texts: fixed patterns, and identifiers learned from their context.
 
 E-mail addresses, IPv4 addresses, payment-card and phone numbers are found by pattern and checked
-(parts of an address, Luhn digit, count of digits). These matches are the seeds of a bootstrap:
+(parts of an address, Luhn digit, count of digits). These matches are the seeds of a bootstrap over
+the graph of words (instances) and the words right before and after them (lexical patterns):
 
-1. Every token with a digit or an at sign is an instance. The word before it and the word after
-   it are its lexical patterns. Patterns and instances form a weighted graph.
-2. In each round a pattern scores, per kind, the confidence of its distinct instances over their
-   number; an instance takes the score of its best trusted pattern. Seeds keep confidence 1.
-3. Instances that no fixed pattern covers, but that a trusted pattern marks with high confidence,
-   are added as spans of that kind, for example an account name written where e-mail addresses
-   stand. Patterns need several distinct seeds, so chance neighbours are not trusted.
+1. A pattern with enough distinct believed instances of a kind is looked up in all texts, so every
+   word beside it counts. It is trusted if nearly all its distinct instances are believed.
+2. The words beside trusted patterns are looked up in all texts. Such a word is believed as far as
+   its own patterns on one side are trusted, so an ordinary word, which stands anywhere, is not.
+3. Newly believed words support further patterns. The rounds end when no pattern is added.
 
-Only DataFrame functions are used. Null texts have no spans.
+Believed words beside a trusted pattern that no fixed pattern covers are added as spans, for example
+an account name written where e-mail addresses stand.
+
+Only DataFrame functions are used. Null texts have no spans. Repeated rows get equal results, and an
+empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -19,8 +22,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from attritionlab.llm.spans import count_of, find_spans, listed, tagged
+from attritionlab.llm.spans import TAGGED, bound, count_of, find_spans, listed, running, tagged
 from attritionlab.llm.storage import stored
+from attritionlab.operators.joins import join_dimension
 
 # A match can only begin where a run of its first characters begins, or right after the match
 # before it; saying so keeps long runs without a match linear.
@@ -31,7 +35,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = tuple(PATTERNS)
-TOKEN = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
+WORD = r"[^\x20\x09-\x0D]+"
 SMALL_PART = r"^(?:0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])?(?:\.|$)){4}$"
 
 
@@ -57,67 +61,123 @@ def _fixed_spans(text: Column, kind: str) -> Column:
     spans = F.filter(find_spans(text, PATTERNS[kind]), lambda s: _valid(kind, s["value"]))
     sign = {"email": "@", "ip": ".", "phone": "+"}.get(kind)
     possible = text.contains(sign) if sign else text.rlike("[0-9]")
-    none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
+    none = F.array().cast(TAGGED)
     return F.when(possible, tagged(spans, kind, KINDS.index(kind))).otherwise(none)
 
 
-def personal_data(docs: DataFrame, rounds: int = 2, min_seeds: int = 5,
-                  confidence: float = 0.9) -> DataFrame:
+def personal_data(docs: DataFrame, min_seeds: int = 5, confidence: float = 0.9,
+                  belief: float = 0.5) -> DataFrame:
     """Find personal data in ``docs`` (doc_id, text; other columns are ignored).
 
     Returns (doc_id, fixed, learned), one row per input row: arrays of (start, rank, end, kind)
     in code points, the spans of the fixed patterns and those that contexts add. A pattern is
-    trusted with ``min_seeds`` distinct instances of confidence and a score of ``confidence``.
+    trusted if its distinct believed instances reach ``min_seeds`` and the share ``confidence``; a
+    word is believed if the share ``belief`` of its patterns on one side is trusted.
     """
-    text = F.coalesce("text", F.lit(""))
-    scanned = stored(docs.select(
-        "doc_id", F.xxhash64("doc_id", "text").alias("row_key"),
-        F.concat(*[_fixed_spans(text, kind) for kind in KINDS]).alias("fixed"),
-        F.when(text.rlike("[0-9@]"), find_spans(text, TOKEN, context=True)).alias("tokens")))
-    tokens = (scanned.where(F.size("tokens") > 0)
-              .select("row_key", "fixed", F.explode("tokens").alias("token"))
-              .withColumn("seeds", F.array_distinct(F.transform(F.filter(
-                  "fixed", lambda s: (s["start"] < F.col("token.end")) & (s["end"] > F.col("token.start"))),
-                  lambda s: s["kind"])))
-              .select("row_key", "token.start", "token.end", "token.value", "seeds",
-                      F.array_compact(F.array(
-                          _word("<", F.regexp_extract("token.before", r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$", 1)),
-                          _word(">", F.regexp_extract("token.after", r"^[\x20\x09-\x0D]*([^\x20\x09-\x0D]+)", 1))
-                      )).alias("patterns")))
-    learned = _discovered(tokens, rounds, min_seeds, confidence)
-    return scanned.join(learned, "row_key", "left").select(
-        "doc_id", "fixed", F.coalesce("learned", F.array().cast(
-            "array<struct<start:int,rank:int,end:int,kind:string>>")).alias("learned"))
-
-
-def _word(side: str, word: Column) -> Column:
-    return F.when(word != "", F.concat(F.lit(side), F.lower(word)))
-
-
-def _discovered(tokens: DataFrame, rounds: int, min_seeds: int, confidence: float) -> DataFrame:
-    """Spans (row_key, learned) of tokens that trusted patterns mark."""
-    graph = stored(tokens.select(F.explode("patterns").alias("pattern"), "value", "seeds")
-                   .groupBy("pattern", "value").agg(F.max("seeds").alias("seeds")))
-    seeds = graph.select("value", F.explode("seeds").alias("kind")).distinct().withColumn(
-        "score", F.lit(1.0))
-    sizes = graph.groupBy("pattern").agg(F.count("*").alias("instances"))
-    believed = seeds
-    for _ in range(rounds):
-        patterns = (graph.join(believed, "value").groupBy("pattern", "kind")
-                    .agg(F.sum("score").alias("support")).where(F.col("support") >= min_seeds)
-                    .join(sizes, "pattern")
-                    .select("pattern", "kind", (F.col("support") / F.col("instances")).alias("score"))
-                    .where(F.col("score") >= confidence))
-        patterns = stored(patterns)
-        believed = (graph.join(patterns, "pattern").select("value", "kind", "score").union(seeds)
-                    .groupBy("value", "kind").agg(F.max("score").alias("score")))
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id",
+                        F.coalesce("text", F.lit("")).alias("text"))
+    scanned = stored(texts.select("doc_id", "row_key", F.concat(
+        *[_fixed_spans(F.col("text"), kind) for kind in KINDS]).alias("fixed")))
+    covered = scanned.where(F.size("fixed") > 0).select("row_key", "fixed").dropDuplicates(["row_key"])
+    seeds = stored(_words_in_place(texts.join(covered, "row_key")).where("kind is not null")
+                   .select("value", "kind", F.explode("patterns").alias("pattern")).distinct())
+    patterns, words = _bootstrap(texts, seeds, min_seeds, confidence, belief)
+    # Positions are worked out only for texts that hold such a word beside such a pattern.
+    held = join_dimension(join_dimension(_contexts(texts, "row_key"), patterns, "pattern"), words, ["value", "kind"])
+    found = texts.join(held.select("row_key").distinct(), "row_key").dropDuplicates(["row_key"]).join(
+        covered, "row_key", "left")
     best = F.max(F.struct("score", "kind"))["kind"]
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int") - 1
-    return (tokens.where(F.size("seeds") == 0)
-            .select("row_key", "start", "end", F.explode("patterns").alias("pattern"))
-            .join(patterns, "pattern").groupBy("row_key", "start", "end")
-            .agg(best.alias("kind")).groupBy("row_key")
-            .agg(F.collect_list(F.struct("start", rank.alias("rank"), "end", "kind")).alias("learned")))
+    beside = _words_in_place(found).where("kind is null").drop("kind").withColumn(
+        "pattern", F.explode("patterns"))
+    learned = (join_dimension(join_dimension(beside, patterns, "pattern"), words, ["value", "kind"])
+               .groupBy("row_key", "start", "end").agg(best.alias("kind")).groupBy("row_key")
+               .agg(F.collect_list(F.struct("start", rank.alias("rank"), "end", "kind")).alias("learned")))
+    return scanned.join(learned, "row_key", "left").select(
+        "doc_id", "fixed", F.coalesce("learned", F.array().cast(TAGGED)).alias("learned"))
+
+
+def _with_patterns(words: Column) -> Column:
+    """Each word with its patterns: ``<`` and the word before it, ``>`` and the word after it."""
+    return bound(words, lambda held: F.transform(held, lambda word, i: F.struct(
+        word.alias("value"), F.array_compact(F.array(
+            F.when(i > 0, F.concat(F.lit("<"), F.lower(F.get(held, i - 1)))),
+            F.concat(F.lit(">"), F.lower(F.get(held, i + 1))))).alias("patterns"))))
+
+
+def _contexts(texts: DataFrame, *keep: str) -> DataFrame:
+    """(``keep``, value, pattern) for every word of ``texts`` and each of its patterns."""
+    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
+    return (texts.select(*keep, F.explode(_with_patterns(words)).alias("word"))
+            .select(*keep, "word.value", F.explode("word.patterns").alias("pattern")))
+
+
+def _words_in_place(texts: DataFrame) -> DataFrame:
+    """(row_key, start, end, value, patterns, kind) for every word of ``texts`` (row_key, text, fixed).
+
+    ``kind`` is that of the fixed span over the word, null without one. Words by their end and
+    spans by their start are put in one order; the furthest end of the spans before a word tells
+    whether one reaches into it.
+    """
+    far = "struct<end:int,kind:string>"
+    event = f"array<struct<at:int,is_span:boolean,start:int,reach:{far}>>"
+    words = F.transform("words", lambda w: F.struct(
+        w["end"], F.lit(False), w["start"], F.struct(F.lit(-1), F.lit(None).cast("string")))).cast(event)
+    spans = F.transform("fixed", lambda s: F.struct(
+        s["start"], F.lit(True), s["start"], F.struct(s["end"], s["kind"]))).cast(event)
+    reach = running(F.transform("events", lambda e: e["reach"]), F.greatest)
+    covers = F.transform(F.filter(F.arrays_zip("events", reach.alias("reach")), lambda e: ~e["events"]["is_span"]),
+                         lambda e: F.when(e["reach"]["end"] > e["events"]["start"], e["reach"]["kind"]))
+    return (texts.select("row_key", "fixed", find_spans(F.col("text"), WORD).alias("words"))
+            .withColumn("events", F.sort_array(F.concat(words, F.coalesce(spans, F.array().cast(event)))))
+            .select("row_key", F.explode(F.arrays_zip(
+                "words", _with_patterns(F.transform("words", lambda w: w["value"])).alias("context"),
+                covers.alias("kind"))).alias("word"))
+            .select("row_key", "word.words.start", "word.words.end", "word.context.*", "word.kind"))
+
+
+def _bootstrap(texts: DataFrame, seeds: DataFrame, min_seeds: int, confidence: float,
+               belief: float) -> tuple[DataFrame, DataFrame]:
+    """Trusted patterns (pattern, kind, score) and the words (value, kind) believed beside them.
+
+    Trust and belief only grow, so the rounds end. Each looks up only patterns and words that no
+    round before it has looked up.
+    """
+    certain = seeds.withColumn("weight", F.lit(1.0))
+    support, trusted, n_trusted = certain, None, 0
+    beside = of_words = None  # (pattern, value) links of all candidate patterns, and of all candidate words
+    while True:
+        candidates = stored(support.groupBy("pattern", "kind").agg(F.sum("weight").alias("support"))
+                            .where(F.col("support") >= min_seeds))
+        beside = _looked_up(texts, candidates.select("pattern").distinct(), "pattern", beside)
+        sizes = beside.groupBy("pattern").agg(F.count("*").alias("instances"))
+        trusted = stored(candidates.join(sizes, "pattern").select(
+            "pattern", "kind", (F.col("support") / F.col("instances")).alias("score"))
+            .where(F.col("score") >= confidence))
+        before, n_trusted = n_trusted, trusted.count()
+        words = beside.join(trusted, "pattern").select("value").distinct().join(
+            seeds.select("value").distinct(), "value", "left_anti")
+        of_words = _looked_up(texts, words, "value", of_words)
+        side = F.substring("pattern", 1, 1).alias("side")
+        all_links = of_words.groupBy("value", side).agg(F.count("*").alias("links"))
+        believed = stored(of_words.join(trusted, "pattern").groupBy("value", "kind", side)
+                          .agg(F.count("*").alias("trusted")).join(all_links, ["value", "side"])
+                          .groupBy("value", "kind").agg(F.max(F.col("trusted") / F.col("links")).alias("weight"))
+                          .where(F.col("weight") >= belief))
+        if n_trusted == before:
+            return trusted, believed.select("value", "kind")
+        support = certain.unionByName(of_words.join(believed, "value"))
+
+
+def _looked_up(texts: DataFrame, keys: DataFrame, column: str, known: DataFrame | None) -> DataFrame:
+    """Distinct (pattern, value) links whose ``column`` is in ``keys``, added to the ``known`` ones."""
+    if known is not None:
+        keys = keys.join(known.select(column).distinct(), column, "left_anti")
+    keys = stored(keys)
+    if known is not None and keys.isEmpty():
+        return known
+    links = stored(join_dimension(_contexts(texts), keys, column).select("pattern", "value").distinct())
+    return links if known is None else known.unionByName(links)
 
 
 def personal_data_report(docs: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from attritionlab.llm.spans import any_of, count_of, find_spans, listed, tagged
+from attritionlab.llm.spans import any_of, count_of, find_spans, listed, replace_spans, tagged
 from attritionlab.llm.storage import stored
 
 
@@ -163,15 +163,6 @@ def mask_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
              .dropDuplicates(["row_key"]))
     row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
     text = F.col("row.text")
-
-    def replace(state: Column, span: Column) -> Column:
-        before = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        return F.when(span["start"] >= state["at"], F.struct(
-            span["end"].alias("at"), F.concat(state["out"], before, F.lit(mark)).alias("out"))).otherwise(
-            F.struct(F.greatest(state["at"], span["end"]).alias("at"), state["out"].alias("out")))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    masked = F.when(F.col("secrets").isNull(), text).otherwise(F.aggregate(
-        "secrets", start, replace, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text)))))
+    masked = F.when(F.col("secrets").isNull(), text).otherwise(replace_spans(text, F.col("secrets"), mark))
     return (docs.select(F.xxhash64("doc_id", "text").alias("row_key"), row).join(found, "row_key", "left")
             .select(*[masked.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]))
