@@ -4,10 +4,10 @@ E-mail addresses, IPv4 addresses, payment-card and phone numbers are found by pa
 (parts of an address, Luhn digit, count of digits). These matches are the seeds of a bootstrap over
 the graph of words (instances) and the words right before and after them (lexical patterns):
 
-1. A pattern with enough distinct believed instances of a kind is looked up in all texts, so every
-   word beside it counts. It is trusted if nearly all its distinct instances are believed.
-2. The words beside trusted patterns are looked up in all texts. Such a word is believed as far as
-   its own patterns on one side are trusted, so an ordinary word, which stands anywhere, is not.
+1. A pattern with enough distinct believed instances of a kind is counted in all texts. It is trusted
+   if believed instances stand at nearly all of its places, so every ordinary word counts against it.
+2. The words beside trusted patterns are counted in all texts. A word is believed as far as its places
+   are those beside trusted patterns, so an ordinary word, which stands anywhere, is not.
 3. Newly believed words support further patterns. The rounds end when no pattern is added.
 
 Believed words beside a trusted pattern that no fixed pattern covers are added as spans, for example
@@ -19,6 +19,8 @@ empty table gives an empty one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,113 +73,147 @@ def personal_data(docs: DataFrame, min_seeds: int = 5, confidence: float = 0.9,
 
     Returns (doc_id, fixed, learned), one row per input row: arrays of (start, rank, end, kind)
     in code points, the spans of the fixed patterns and those that contexts add. A pattern is
-    trusted if its distinct believed instances reach ``min_seeds`` and the share ``confidence``; a
-    word is believed if the share ``belief`` of its patterns on one side is trusted.
+    trusted with ``min_seeds`` distinct instances, at the share ``confidence`` of its places; a word is
+    believed if the share ``belief`` of its places is on one side of trusted patterns.
     """
     texts = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id",
                         F.coalesce("text", F.lit("")).alias("text"))
-    scanned = stored(texts.select("doc_id", "row_key", F.concat(
-        *[_fixed_spans(F.col("text"), kind) for kind in KINDS]).alias("fixed")))
-    covered = scanned.where(F.size("fixed") > 0).select("row_key", "fixed").dropDuplicates(["row_key"])
-    seeds = stored(_words_in_place(texts.join(covered, "row_key")).where("kind is not null")
-                   .select("value", "kind", F.explode("patterns").alias("pattern")).distinct())
-    patterns, words = _bootstrap(texts, seeds, min_seeds, confidence, belief)
-    # Positions are worked out only for texts that hold such a word beside such a pattern.
-    held = join_dimension(join_dimension(_contexts(texts, "row_key"), patterns, "pattern"), words, ["value", "kind"])
-    found = texts.join(held.select("row_key").distinct(), "row_key").dropDuplicates(["row_key"]).join(
-        covered, "row_key", "left")
+    scanned = texts.select("doc_id", "row_key", "text", F.concat(
+        *[_fixed_spans(F.col("text"), kind) for kind in KINDS]).alias("fixed"))
+    scanned = stored(scanned.select("doc_id", "row_key", "fixed", F.when(F.size("fixed") > 0, F.filter(
+        _words_in_place("text", "fixed"), lambda w: w["kind"].isNotNull())).alias("seeds")))
+    seeds = stored(scanned.select(F.explode("seeds").alias("word")).select(
+        "word.value", "word.kind", F.explode(_patterns("word")).alias("pattern"))
+        .groupBy("value", "kind", "pattern").agg(F.count("*").alias("places")))
+    marks = _bootstrap(texts, seeds, min_seeds, confidence, belief)
+    # Positions are worked out only for texts with such a word beside such a pattern.
+    held = _join_small(texts, marks.select("row_key").distinct(), "row_key").dropDuplicates(["row_key"]).join(
+        scanned.select("row_key", "fixed").dropDuplicates(["row_key"]), "row_key")
     best = F.max(F.struct("score", "kind"))["kind"]
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int") - 1
-    beside = _words_in_place(found).where("kind is null").drop("kind").withColumn(
-        "pattern", F.explode("patterns"))
-    learned = (join_dimension(join_dimension(beside, patterns, "pattern"), words, ["value", "kind"])
+    learned = (held.select("row_key", F.explode(_words_in_place("text", "fixed")).alias("word"))
+               .where("word.kind is null")
+               .select("row_key", "word.start", "word.end", "word.value", F.explode(_patterns("word")).alias("pattern"))
+               .join(marks.distinct(), ["row_key", "value", "pattern"])
                .groupBy("row_key", "start", "end").agg(best.alias("kind")).groupBy("row_key")
                .agg(F.collect_list(F.struct("start", rank.alias("rank"), "end", "kind")).alias("learned")))
     return scanned.join(learned, "row_key", "left").select(
         "doc_id", "fixed", F.coalesce("learned", F.array().cast(TAGGED)).alias("learned"))
 
 
-def _with_patterns(words: Column) -> Column:
-    """Each word with its patterns: ``<`` and the word before it, ``>`` and the word after it."""
-    return bound(words, lambda held: F.transform(held, lambda word, i: F.struct(
-        word.alias("value"), F.array_compact(F.array(
-            F.when(i > 0, F.concat(F.lit("<"), F.lower(F.get(held, i - 1)))),
-            F.concat(F.lit(">"), F.lower(F.get(held, i + 1))))).alias("patterns"))))
+def _neighbours(words: Column) -> tuple[Column, Column]:
+    """For an array of words, the word before and the word after each."""
+    return (F.concat(F.array(F.lit(None).cast("string")), words).alias("before"),
+            F.slice(words, 2, F.greatest(F.size(words), F.lit(1))).alias("after"))
+
+
+def _patterns(word: str) -> Column:
+    """``<`` and the word before, ``>`` and the word after, in lower case."""
+    return F.array_compact(F.array(F.concat(F.lit("<"), F.lower(f"{word}.before")),
+                                   F.concat(F.lit(">"), F.lower(f"{word}.after"))))
+
 
+def _words(texts: DataFrame, *keep: str) -> DataFrame:
+    return texts.select(*keep, F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("words"))
 
-def _contexts(texts: DataFrame, *keep: str) -> DataFrame:
-    """(``keep``, value, pattern) for every word of ``texts`` and each of its patterns."""
-    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
-    return (texts.select(*keep, F.explode(_with_patterns(words)).alias("word"))
-            .select(*keep, "word.value", F.explode("word.patterns").alias("pattern")))
 
+def _contexts(texts: DataFrame) -> DataFrame:
+    """(row_key, value, pattern) for every word of ``texts`` and each of its patterns."""
+    words = F.col("words")
+    return (_words(texts, "row_key")
+            .select("row_key", F.explode(F.arrays_zip(words.alias("value"), *_neighbours(words))).alias("word"))
+            .where("word.value is not null")
+            .select("row_key", "word.value", F.explode(_patterns("word")).alias("pattern")))
 
-def _words_in_place(texts: DataFrame) -> DataFrame:
-    """(row_key, start, end, value, patterns, kind) for every word of ``texts`` (row_key, text, fixed).
 
-    ``kind`` is that of the fixed span over the word, null without one. Words by their end and
+def _words_in_place(text: str, fixed: str) -> Column:
+    """Every word of a text as (start, end, value, before, after, kind).
+
+    ``kind`` is that of the ``fixed`` span over the word, null without one. Words by their end and
     spans by their start are put in one order; the furthest end of the spans before a word tells
     whether one reaches into it.
     """
-    far = "struct<end:int,kind:string>"
-    event = f"array<struct<at:int,is_span:boolean,start:int,reach:{far}>>"
-    words = F.transform("words", lambda w: F.struct(
-        w["end"], F.lit(False), w["start"], F.struct(F.lit(-1), F.lit(None).cast("string")))).cast(event)
-    spans = F.transform("fixed", lambda s: F.struct(
+    event = "array<struct<at:int,is_span:boolean,start:int,reach:struct<end:int,kind:string>>>"
+    spans = F.transform(fixed, lambda s: F.struct(
         s["start"], F.lit(True), s["start"], F.struct(s["end"], s["kind"]))).cast(event)
-    reach = running(F.transform("events", lambda e: e["reach"]), F.greatest)
-    covers = F.transform(F.filter(F.arrays_zip("events", reach.alias("reach")), lambda e: ~e["events"]["is_span"]),
-                         lambda e: F.when(e["reach"]["end"] > e["events"]["start"], e["reach"]["kind"]))
-    return (texts.select("row_key", "fixed", find_spans(F.col("text"), WORD).alias("words"))
-            .withColumn("events", F.sort_array(F.concat(words, F.coalesce(spans, F.array().cast(event)))))
-            .select("row_key", F.explode(F.arrays_zip(
-                "words", _with_patterns(F.transform("words", lambda w: w["value"])).alias("context"),
-                covers.alias("kind"))).alias("word"))
-            .select("row_key", "word.words.start", "word.words.end", "word.context.*", "word.kind"))
 
+    def kinds(words: Column) -> Column:
+        places = F.transform(words, lambda w: F.struct(
+            w["end"], F.lit(False), w["start"], F.struct(F.lit(-1), F.lit(None).cast("string")))).cast(event)
+        return bound(F.sort_array(F.concat(places, spans)), lambda events: F.transform(F.filter(F.arrays_zip(
+            events.alias("event"), running(F.transform(events, lambda e: e["reach"]), F.greatest).alias("reach")),
+            lambda e: ~e["event"]["is_span"]),
+            lambda e: F.when(e["reach"]["end"] > e["event"]["start"], e["reach"]["kind"])))
+
+    def described(words: Column) -> Column:
+        zipped = F.arrays_zip(words.alias("word"), *_neighbours(F.transform(words, lambda w: w["value"])),
+                              kinds(words).alias("kind"))
+        return F.transform(F.filter(zipped, lambda z: z["word"].isNotNull()), lambda z: F.struct(
+            z["word"]["start"].alias("start"), z["word"]["end"].alias("end"), z["word"]["value"].alias("value"),
+            z["before"].alias("before"), z["after"].alias("after"), z["kind"].alias("kind")))
+
+    return bound(find_spans(F.col(text), WORD), described)
 
-def _bootstrap(texts: DataFrame, seeds: DataFrame, min_seeds: int, confidence: float,
-               belief: float) -> tuple[DataFrame, DataFrame]:
-    """Trusted patterns (pattern, kind, score) and the words (value, kind) believed beside them.
+
+def _bootstrap(texts: DataFrame, seeds: DataFrame, min_seeds: int, confidence: float, belief: float) -> DataFrame:
+    """(row_key, value, pattern, kind, score) of believed words beside trusted patterns.
 
     Trust and belief only grow, so the rounds end. Each looks up only patterns and words that no
-    round before it has looked up.
+    round before it has looked up, and shuffles counts of these, not the words of the texts.
     """
     certain = seeds.withColumn("weight", F.lit(1.0))
-    support, trusted, n_trusted = certain, None, 0
-    beside = of_words = None  # (pattern, value) links of all candidate patterns, and of all candidate words
+    support, n_trusted = certain, 0
+    pattern_places = beside = word_places = links = marks = None
+
+    def count_patterns(keys: DataFrame) -> DataFrame:
+        words = _words(texts).select(F.explode("words").alias("word")).select(F.lower("word").alias("word"))
+        return _join_small(words, keys, "word").groupBy("word").agg(F.count("*").alias("all_places"))
+
+    def count_words(keys: DataFrame) -> DataFrame:
+        words = _words(texts).select(F.explode("words").alias("value"))
+        return _join_small(words, keys, "value").groupBy("value").agg(F.count("*").alias("all_places"))
+
+    def link_words(keys: DataFrame) -> DataFrame:
+        return _join_small(_contexts(texts), keys, "value").groupBy("value", "pattern").agg(
+            F.count("*").alias("places"))
+
     while True:
-        candidates = stored(support.groupBy("pattern", "kind").agg(F.sum("weight").alias("support"))
-                            .where(F.col("support") >= min_seeds))
-        beside = _looked_up(texts, candidates.select("pattern").distinct(), "pattern", beside)
-        sizes = beside.groupBy("pattern").agg(F.count("*").alias("instances"))
-        trusted = stored(candidates.join(sizes, "pattern").select(
-            "pattern", "kind", (F.col("support") / F.col("instances")).alias("score"))
+        candidates = stored(support.groupBy("pattern", "kind").agg(
+            F.sum("weight").alias("support"), F.sum(F.col("weight") * F.col("places")).alias("places"))
+            .where(F.col("support") >= min_seeds).withColumn("word", F.expr("substring(pattern, 2)")))
+        pattern_places = _looked_up(candidates, "word", pattern_places, count_patterns)
+        trusted = stored(candidates.join(pattern_places, "word").select(
+            "pattern", "kind", (F.col("places") / F.col("all_places")).alias("score"))
             .where(F.col("score") >= confidence))
         before, n_trusted = n_trusted, trusted.count()
-        words = beside.join(trusted, "pattern").select("value").distinct().join(
-            seeds.select("value").distinct(), "value", "left_anti")
-        of_words = _looked_up(texts, words, "value", of_words)
-        side = F.substring("pattern", 1, 1).alias("side")
-        all_links = of_words.groupBy("value", side).agg(F.count("*").alias("links"))
-        believed = stored(of_words.join(trusted, "pattern").groupBy("value", "kind", side)
-                          .agg(F.count("*").alias("trusted")).join(all_links, ["value", "side"])
-                          .groupBy("value", "kind").agg(F.max(F.col("trusted") / F.col("links")).alias("weight"))
+        if marks is not None and n_trusted == before:
+            return marks
+        beside = _looked_up(trusted, "pattern", beside, lambda keys: _join_small(_contexts(texts), keys, "pattern"))
+        marked = beside.join(trusted, "pattern").join(seeds.select("value").distinct(), "value", "left_anti")
+        word_places = _looked_up(marked, "value", word_places, count_words)
+        believed = stored(marked.groupBy("value", "kind", F.substring("pattern", 1, 1).alias("side"))
+                          .agg(F.count("*").alias("marked")).join(word_places, "value")
+                          .groupBy("value", "kind").agg(F.max(F.col("marked") / F.col("all_places")).alias("weight"))
                           .where(F.col("weight") >= belief))
-        if n_trusted == before:
-            return trusted, believed.select("value", "kind")
-        support = certain.unionByName(of_words.join(believed, "value"))
+        marks = marked.join(believed.select("value", "kind"), ["value", "kind"])
+        links = _looked_up(believed, "value", links, link_words)
+        support = certain.unionByName(links.join(believed, "value"))
 
 
-def _looked_up(texts: DataFrame, keys: DataFrame, column: str, known: DataFrame | None) -> DataFrame:
-    """Distinct (pattern, value) links whose ``column`` is in ``keys``, added to the ``known`` ones."""
+def _looked_up(rows: DataFrame, column: str, known: DataFrame | None, look_up: Callable) -> DataFrame:
+    """``look_up`` of the distinct values of ``column`` that ``known`` lacks, added to it."""
+    keys = rows.select(column).distinct()
     if known is not None:
         keys = keys.join(known.select(column).distinct(), column, "left_anti")
     keys = stored(keys)
     if known is not None and keys.isEmpty():
         return known
-    links = stored(join_dimension(_contexts(texts), keys, column).select("pattern", "value").distinct())
-    return links if known is None else known.unionByName(links)
+    found = stored(look_up(keys))
+    return found if known is None else known.unionByName(found)
+
+
+def _join_small(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    return join_dimension(rows, keys, column, max_broadcast_rows=200_000)
 
 
 def personal_data_report(docs: DataFrame) -> DataFrame:
