@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from attritionlab.session import materialize
+
 YEAR = 365
 
 
@@ -57,3 +59,26 @@ def retention_curve(register: DataFrame, first: dt.date = dt.date(2026, 1, 1),
     so_far = Window.partitionBy("Department").orderBy("service_year")  # a row per year of service
     return rates.withColumn("retained", F.when(
         F.count("*").over(so_far) == F.col("service_year"), F.exp(-F.sum("yearly_rate").over(so_far))))
+
+
+def attendance_before_notice(daily: DataFrame, register: DataFrame, key: str = "EmployeeID") -> DataFrame:
+    """Hours and absence of later leavers per week before their notice, beside those who stay.
+
+    ``daily`` holds ``hours`` per employee and ``work_date``. Week 1 is the seven days right before
+    ``notice_on``. Stayers are averaged per date, and each date counts once per leaver-day.
+    """
+    days = daily.join(register.select(key, "notice_on", "left_on"), key).where(
+        "work_date < notice_on or (notice_on is null and left_on is null)")
+    week = F.expr("cast((datediff(notice_on, work_date) - 1) div 7 + 1 as int)")
+    # At most a row per date, notice date and leaver of it: stayers are summed to one row per date.
+    sums = materialize(days.groupBy("work_date", week.alias("weeks_before"), F.when(
+        F.col("notice_on").isNotNull(), F.col(key)).alias("leaver")).agg(
+        F.count("*").alias("days"), F.sum("hours").alias("hours"), F.count_if(F.col("hours") == 0).alias("absent")))
+    stayers = sums.where("weeks_before is null").select(
+        "work_date", (F.col("hours") / F.col("days")).alias("_hours"), (F.col("absent") / F.col("days")).alias("_absent"))
+    leavers = sums.where("weeks_before is not null").join(stayers, "work_date", "left")
+    return leavers.groupBy("weeks_before").agg(
+        F.count_distinct("leaver").alias("leavers"), F.sum("days").alias("leaver_days"),
+        (F.sum("hours") / F.sum("days")).alias("leaver_hours"),
+        (F.sum("absent") / F.sum("days")).alias("leaver_absence"),
+        F.avg("_hours").alias("stayer_hours"), F.avg("_absent").alias("stayer_absence"))

@@ -518,6 +518,12 @@ def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return tenure.retention_curve(read_table(spark, data_dir, "employment_register"))
 
 
+def attendance_before_notice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How hours and absence of later leavers develop in the weeks before they give notice."""
+    return tenure.attendance_before_notice(
+        daily_hours(spark, data_dir), read_table(spark, data_dir, "employment_register"))
+
+
 def retention_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees who are still there, ranked by attrition risk within their department, with what raises
     each one's risk most."""
