@@ -96,12 +96,13 @@ def known_levels(df: DataFrame, levels: dict[str, list[str]], unseen: str = "err
     return df.withColumns(checked)
 
 
-def dummy_encode(df: DataFrame, levels: dict[str, list[str]], key: str = KEY) -> DataFrame:
-    """Long form: (key, column_name, level, value) for every non-baseline level."""
+def dummy_encode(df: DataFrame, levels: dict[str, list[str]], key: str = KEY, unseen: str = "error") -> DataFrame:
+    """Long form: (key, column_name, level, value) for every non-baseline level. ``unseen`` is as in
+    :func:`known_levels`."""
     cells = [F.struct(F.lit(c).alias("column_name"), F.lit(lv).alias("level"),
                       dummy_expr(c, lv).alias("value"))
              for _, c, lv in dummy_terms(levels)]
-    return df.select(col(key).alias(key), F.inline(F.array(*cells)))
+    return known_levels(df, levels, unseen).select(col(key).alias(key), F.inline(F.array(*cells)))
 
 
 def fit_standardize(df: DataFrame, columns=MODEL_CONTINUOUS) -> dict[str, tuple]:

@@ -175,3 +175,26 @@ def level_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
         F.count(F.lit(1)).cast("bigint").alias("rows"))
     total = F.sum("rows").over(Window.partitionBy("column_name"))
     return counts.withColumn("share", F.col("rows") / total)
+
+
+def level_drift(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How the levels of ``columns`` are spread in ``old`` rows and in ``new`` ones.
+
+    Returns (variable, level, old_share, new_share, status, shift), one row per level found in either;
+    null is a level. ``status`` is 'new', 'gone' or 'both'. ``shift`` is the total variation distance
+    between the variable's two distributions: 0 if they are equal, 1 if they share no level.
+    """
+    sides = {"old": old, "new": new}
+    long = None
+    for side, df in sides.items():
+        rows = stack_columns(df, columns, name_col="variable", value_col="level").withColumn("_side", F.lit(side))
+        long = rows if long is None else long.unionByName(rows)
+    counts = long.groupBy("variable", "level").agg(
+        *[F.count_if(F.col("_side") == side).alias(f"_{side}") for side in sides])
+    variable = Window.partitionBy("variable")  # a row per level
+    shares = counts.withColumns({f"{side}_share": F.coalesce(
+        F.try_divide(F.col(f"_{side}"), F.sum(f"_{side}").over(variable)), F.lit(0.0)) for side in sides})
+    status = F.when(F.col("_old") == 0, "new").when(F.col("_new") == 0, "gone").otherwise("both")
+    return shares.select(
+        "variable", "level", "old_share", "new_share", status.alias("status"),
+        (F.sum(F.abs(F.col("new_share") - F.col("old_share"))).over(variable) / 2).alias("shift"))

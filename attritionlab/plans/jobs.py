@@ -497,6 +497,21 @@ def prune_by_list(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "step int, dropped string, p_value double, vif double, aic double")
 
 
+# Features of a smaller published model that explains attrition by overtime instead of working hours.
+OVERTIME_MODEL_TERMS = (
+    "NumCompaniesWorked", "TotalWorkingYears", "AgeGroup_Under_30", "EnvironmentSatisfaction_2",
+    "EnvironmentSatisfaction_3", "EnvironmentSatisfaction_4", "JobSatisfaction_4", "WorkLifeBalance_3",
+    "BusinessTravel_Travel_Frequently", "BusinessTravel_Travel_Rarely", "Department_Research & Development",
+    "Department_Sales", "MaritalStatus_Single", "overtime_1")
+
+
+def rival_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three published attrition models, compared on employees they were not fitted on."""
+    return md.compare_models(_master(spark, data_dir), {
+        "pruned": md.FINAL_MODEL_TERMS, "stepwise": md.FINAL_MODEL_TERMS + HAND_DROPPED,
+        "overtime": OVERTIME_MODEL_TERMS})
+
+
 def model_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terms that stepwise selection keeps, and holdout KS, over ten seeds of the 70% split. The searches
     start from the published analysis's own stepwise model."""

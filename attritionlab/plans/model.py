@@ -173,3 +173,45 @@ def model_stability(master: DataFrame, seeds=range(100, 110), fraction: float =
         [(s, sorted(fit_.terms[1:]), float(fit_.aic)) for s, (fit_, _, _) in zip(seeds, found)],
         "seed int, terms array<string>, aic double")
     return chosen.join(ks.withColumnRenamed("ks", "holdout_ks"), "seed", "left")
+
+
+def compare_models(master: DataFrame, models: dict[str, tuple[str, ...]]) -> DataFrame:
+    """Compare feature lists on employees that their fits did not see.
+
+    Returns (model, aic, log_loss, ks). AIC belongs to a fit on all employees. For the rest, employees are
+    dealt into ten folds by the last digit of their key, and each gets a probability from a fit on the other
+    nine folds: ``log_loss`` is the mean of -ln(probability of what happened), ``ks`` the largest gap between
+    the rates of leavers and of others above a score. All fits of all models share each pass over the data.
+    A model that separates the classes in some fold has no finite estimates there; its figures then depend on
+    where its fit stopped.
+    """
+    names = list(models)
+    folds = {f"without_{d}": F.abs(F.col(KEY) % 10) != d for d in range(10)}
+    design = build_design(master.withColumns(folds), extra=tuple(folds))
+    terms = [present_terms(design, models[m]) for m in names]
+    rows = [None, *folds]
+    fits = lg.fit_many(design.table, [t for t in terms for _ in rows], polish=1, rows=rows * len(names))
+    by_model = {m: fits[i * len(rows):(i + 1) * len(rows)] for i, m in enumerate(names)}
+
+    fold = F.abs(F.col(KEY) % 10).cast("int")
+    scores = F.inline(F.array(*[F.struct(F.lit(m).alias("model"), _fold_predictor(
+        by_model[m][1:], design.table, fold).alias("eta")) for m in names]))
+    held_out = design.table.df.select(scores, "label").select(
+        "model", "label", F.when(F.col("label") == 1, -F.col("eta")).otherwise(F.col("eta")).alias("against"),
+        F.round(F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("eta"))), 9).alias("score"))
+    # ln(1 + exp(x)), written so that a large x does not overflow
+    loss = F.greatest("against", F.lit(0.0)) + F.log1p(F.exp(-F.abs("against")))
+    losses = held_out.groupBy("model").agg(F.avg(loss).alias("log_loss"))
+    aics = master.sparkSession.createDataFrame(
+        [(m, float(by_model[m][0].aic)) for m in names], "model string, aic double")
+    return (aics.join(losses, "model", "left").join(ev.ks_by_group(held_out, "model"), "model", "left")
+            .select("model", "aic", "log_loss", "ks"))
+
+
+def _fold_predictor(fits: list[lg.LogisticFit], table: lg.DesignTable, fold: Column) -> Column:
+    """The linear predictor of the fit that ``fold`` numbers; a term that a fit lacks counts as zero there."""
+    def estimate(term: str) -> Column:
+        return F.get(F.lit([fit_.coefficient(term) or 0.0 for fit_ in fits]), fold)
+
+    terms = dict.fromkeys(t for fit_ in fits for t in fit_.terms[1:])
+    return sum((estimate(t) * F.col(table.column(t)) for t in terms), estimate(lg.INTERCEPT))

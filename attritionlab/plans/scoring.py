@@ -14,7 +14,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from attritionlab.operators import features
+from attritionlab.functions.columns import TENURE_BANDS, band
+from attritionlab.operators import features, quality
 from attritionlab.operators import logistic as lg
 from attritionlab.operators.attendance import attendance_metrics, metrics_and_holidays
 from attritionlab.operators.ordering import rank_in_groups
@@ -71,6 +72,15 @@ def prepare(model: SavedModel, sources: dict[str, DataFrame]) -> DataFrame:
     return ms.filled_master(ms.joined_sources(sources, metrics=metrics), model.fills)
 
 
+def export_drift(old: DataFrame, new: DataFrame) -> DataFrame:
+    """How the levels of the model's factors, and of the career-length bands, differ between the master rows
+    that a model was fitted on and those of a new export; see :func:`quality.level_drift`. Levels with status
+    'new' are those that :func:`score` refuses."""
+    bands = {c: band(F.col(c), *cuts) for c, cuts in TENURE_BANDS.items()}
+    columns = (*features.MODEL_CATEGORICAL, *bands)
+    return quality.level_drift(*[master.withColumns(bands) for master in (old, new)], columns)
+
+
 def _contributions(model: SavedModel) -> dict[str, Column]:
     """Estimate times feature of every term but the intercept, over outlier-treated master rows."""
     values = dict(zip(model.spec.features, features.feature_columns(model.spec)))
