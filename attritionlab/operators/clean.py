@@ -14,12 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attritionlab.functions.columns import col
-from attritionlab.operators.profile import (
-    column_values_at_ranks,
-    median_ranks,
-    outside_fences,
-    tukey_fences,
-)
+from attritionlab.operators.ordering import values_by_narrowing
+from attritionlab.operators.profile import median_ranks, outside_fences, tukey_fences
 from attritionlab.operators.quality import constant_columns, stack_columns
 
 KEY = "EmployeeID"
@@ -98,7 +94,7 @@ def fit_outlier_replacement(df: DataFrame, columns: Sequence[str], coef: float =
     fences = tukey_fences(df, columns, coef)
     inside = df.select(*[F.when(~outside_fences(col(c).cast("double"), fences[c]),
                                 col(c).cast("double")).alias(c) for c in columns])
-    medians = column_values_at_ranks(inside, columns, median_ranks)
+    medians = values_by_narrowing(inside, columns, median_ranks)
     for c in columns:
         fences[c]["median_inside"] = sum(medians[c][1]) / 2.0 if c in medians else None
     return fences

@@ -8,8 +8,10 @@ and outcome levels and are broadcast back.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from attritionlab.functions.columns import col
 from attritionlab.operators.ordering import values_at_ranks
 from attritionlab.operators.quality import quote, sql_string, stack_columns
 
+# A sum of squared deviations below this share of the sum of squares is zero but for rounding.
+ROUNDING = 1e-12
+
 
 def outcome_crosstab(df: DataFrame, variables: Sequence[str], outcome: str = "Attrition") -> DataFrame:
     """Rows per (variable, level, outcome) and their share of the (variable, level) rows.
@@ -146,41 +151,50 @@ def pair_correlation(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFra
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair of ``columns``, both orders and the diagonal.
 
-    Each row is turned into one row per unordered pair (i <= j) of its values by two
-    ``explode`` calls over index sequences, keeping pairs where both values are non-null
-    (pairwise deletion). One grouped aggregate by pair index then computes the sample moments;
-    partial aggregation runs before the shuffle, so each task sends at most one row per pair.
-    The plan has a fixed handful of expressions however many columns there are. The result
-    (columns squared rows, bounded by the schema) is laid onto the full grid of ordered pairs.
-    The diagonal is 1 when the column has two or more values and non-zero variance, else null.
+    A pair counts the rows where both values are non-null; NaN counts as null. Each task sums the products of
+    its rows' values with a matrix product, beside a mask of what is present, and passes on one row per pair
+    of columns, which Spark adds up. Values are counted from each column's least one, so large values with
+    little spread keep their digits. The diagonal is 1. r is null where fewer than two rows count or a
+    column does not vary in them.
     """
     columns = list(columns)
     k = len(columns)
-    spark = df.sparkSession
     if k == 0:
-        return spark.createDataFrame([], "col_a string, col_b string, r double")
-    values = F.array(*[col(c).cast("double") for c in columns]).alias("_v")
-    pairs = (df.select(values)
-             .select("_v", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("_i"))
-             .select("_v", "_i", F.explode(F.sequence(F.col("_i"), F.lit(k - 1))).alias("_j"))
-             .select("_i", "_j", F.col("_v")[F.col("_i")].alias("_a"),
-                     F.col("_v")[F.col("_j")].alias("_b"))
-             .filter(F.col("_a").isNotNull() & F.col("_b").isNotNull()))
-    moments = pairs.groupBy("_i", "_j").agg(
-        F.count(F.lit(1)).alias("_n"), F.covar_samp("_a", "_b").alias("_c"),
-        F.var_samp("_a").alias("_va"), F.var_samp("_b").alias("_vb"))
-    ok = (F.col("_n") >= 2) & (F.col("_va") > 0) & (F.col("_vb") > 0)
-    r = F.when(ok, F.when(F.col("_i") == F.col("_j"), F.lit(1.0)).otherwise(
-        F.try_divide(F.col("_c"), F.sqrt(F.col("_va") * F.col("_vb")))))
-    stats = moments.select("_i", "_j", r.alias("r"))
+        return df.sparkSession.createDataFrame([], "col_a string, col_b string, r double")
+    values = df.select(*[F.nanvl(col(c).cast("double"), F.lit(None).cast("double")).alias(f"x{i}")
+                         for i, c in enumerate(columns)])
+    # One of the column's own values, so a column that does not vary becomes exactly zero.
+    least = values.agg(*[F.min(f"x{i}") for i in range(k)]).first()
+    values = values.select(*[(F.col(f"x{i}") - F.lit(least[i] or 0.0)).alias(f"x{i}") for i in range(k)])
+    sums = ("n", "a", "b", "aa", "bb", "ab")
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(sums), k, k))
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns])
+            there = (~np.isnan(x)).astype(float)
+            x = np.nan_to_num(x)
+            a, aa = x.T @ there, (x * x).T @ there
+            total += np.stack([there.T @ there, a, a.T, aa, aa.T, x.T @ x])
+        i, j = np.triu_indices(k)
+        yield pa.RecordBatch.from_arrays([pa.array(v.astype(np.int32)) for v in (i, j)]
+                                         + [pa.array(v) for v in total[:, i, j]], names=["i", "j", *sums])
+
+    added = (values.mapInArrow(products, "i int, j int, " + ", ".join(f"{s} double" for s in sums))
+             .groupBy("i", "j").agg(*[F.sum(s).alias(s) for s in sums]).where("n >= 2"))
+
+    def spread(total: str, squares: str) -> Column:
+        """Sum of squared deviations, null if there are none."""
+        found = F.col(squares) - F.col(total) * F.col(total) / F.col("n")
+        return F.when(found > F.col(squares) * ROUNDING, found)
+
+    r = (F.col("ab") - F.col("a") * F.col("b") / F.col("n")) / F.sqrt(spread("a", "aa")) / F.sqrt(spread("b", "bb"))
+    r = F.when((F.col("i") == F.col("j")) & r.isNotNull(), 1.0).otherwise(r)
     names = F.array(*[F.lit(c) for c in columns])
-    grid = spark.range(k * k).select(
-        (F.col("id") / k).cast("int").alias("_x"), (F.col("id") % k).cast("int").alias("_y"))
-    lo, hi = F.least("_x", "_y"), F.greatest("_x", "_y")
-    keyed = grid.select("_x", "_y", lo.alias("_i"), hi.alias("_j"))
-    out = keyed.join(F.broadcast(stats), ["_i", "_j"], "left")
-    return out.select(names[F.col("_x")].alias("col_a"), names[F.col("_y")].alias("col_b"),
-                      F.col("r").cast("double").alias("r"))
+    x, y = (F.col("id") / k).cast("int"), (F.col("id") % k).cast("int")
+    grid = df.sparkSession.range(k * k).select(
+        names[x].alias("col_a"), names[y].alias("col_b"), F.least(x, y).alias("i"), F.greatest(x, y).alias("j"))
+    return grid.join(F.broadcast(added.select("i", "j", r.alias("r"))), ["i", "j"], "left").select("col_a", "col_b", "r")
 
 
 __all__ = ["outcome_crosstab", "grouped_box_stats", "histogram", "pair_correlation",

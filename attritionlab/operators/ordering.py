@@ -13,11 +13,13 @@ split across partitions like any other rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from attritionlab.functions.columns import col
 from attritionlab.session import materialize
 
 RANGE_COL = "_range"
@@ -107,6 +109,59 @@ def values_at_ranks(df: DataFrame, by: Sequence[str], value: str,
             .select(*by, "n", F.col("_found")[value].alias("found")))
 
 
+def values_by_narrowing(df: DataFrame, columns: Sequence[str], ranks: Callable[[Column], Sequence[Column]],
+                        parts: int = 1000) -> dict[str, tuple[int, list[float]]]:
+    """Exact order statistics of numeric ``columns``, nulls left out, without sorting or shuffling values.
+
+    ``ranks`` is as in :func:`values_at_ranks`. Returns {column: (number of values, the values at the ranks)}
+    for the columns with values. Each pass over ``df`` cuts the intervals that hold wanted ranks into ``parts``
+    of equal width, counts the values of each part, and goes on with the parts that hold a rank, from their
+    least value to their greatest. Whole numbers take two or three passes, others about one for every three
+    digits; a pass reads only the columns that are still open. The ends of an interval are parts of their own,
+    so it shrinks even if it reaches to infinity or NaN, which sorts last.
+    """
+    values = {c: col(c).cast("double") for c in columns}
+    ends = df.agg(*[F.struct(F.count(x).alias("n"), F.min(x).alias("low"), F.max(x).alias("high")).alias(f"c{i}")
+                    for i, x in enumerate(values.values())])
+    ends = ends.select(*[F.struct(f"c{i}.*", F.array(*[r.cast("long") for r in ranks(F.col(f"c{i}.n"))]).alias("ranks"))
+                         for i in range(len(values))]).first()
+    filled = {c: e for c, e in zip(values, ends) if e["n"]}
+    found = {c: (e["n"], [None] * len(e["ranks"])) for c, e in filled.items()}
+    # An interval: its column, least and greatest value, and per place in the result the rank among its values.
+    intervals = [(c, e["low"], e["high"], dict(enumerate(e["ranks"]))) for c, e in filled.items()]
+    while intervals:
+        wide = []
+        for column, low, high, wanted in intervals:
+            if low == high or math.isnan(low):
+                for place in wanted:
+                    found[column][1][place] = low
+            else:
+                wide.append((column, low, high, wanted))
+        if not wide:
+            break
+        cells = []
+        for column in dict.fromkeys(w[0] for w in wide):
+            x, cell = values[column], F.lit(None)
+            for i, (_, low, high, _) in [(i, w) for i, w in enumerate(wide) if w[0] == column]:
+                # Halves, since an interval may be wider than the largest double.
+                inside = F.floor((x / 2 - F.lit(low / 2)) / F.lit((high / 2 - low / 2) or 1.0) * parts)
+                part = F.when(x <= low, -1).when(x >= high, parts + 1).otherwise(inside)
+                cell = F.when((x >= low) & (x <= high), F.struct(
+                    F.lit(i).alias("interval"), part.alias("part"), x.alias("value"))).otherwise(cell)
+            cells.append(cell)
+        counted = (df.select(F.inline(F.array(*cells))).where("interval is not null").groupBy("interval", "part")
+                   .agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("low"), F.max("value").alias("high")).collect())
+        intervals, before = [], [0] * len(wide)
+        for row in sorted(counted, key=lambda r: (r["interval"], r["part"])):
+            column, _, _, wanted = wide[row["interval"]]
+            start = before[row["interval"]]
+            before[row["interval"]] += row["n"]
+            own = {place: rank - start for place, rank in wanted.items() if start < rank <= start + row["n"]}
+            if own:
+                intervals.append((column, row["low"], row["high"], own))
+    return found
+
+
 def ntile_from_rank(rank: Column, n: Column | int, groups: int) -> Column:
     """SQL NTILE from a 1-based rank among ``n`` rows: sizes differ by at most one, larger
     buckets first."""

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from attritionlab.functions.columns import col
-from attritionlab.operators.ordering import values_at_ranks
-from attritionlab.operators.quality import sql_string, stack_columns
+from attritionlab.operators.ordering import values_by_narrowing
+from attritionlab.operators.quality import sql_string
 
 PERCENT_GRID = tuple(range(101))
 
@@ -66,19 +66,12 @@ def median_ranks(n: Column) -> list[Column]:
     return [F.floor((n + 1) / 2), F.floor(n / 2) + 1]
 
 
-def column_values_at_ranks(df: DataFrame, columns: Sequence[str], ranks) -> dict[str, tuple[int, list]]:
-    """Per column with values: their number and the values at ``ranks``."""
-    long = stack_columns(df, columns, as_text=False)
-    return {r["column_name"]: (r["n"], r["found"])
-            for r in values_at_ranks(long, ["column_name"], "value", ranks).collect()}
-
-
 def tukey_hinges(df: DataFrame, columns: Sequence[str]) -> dict[str, dict]:
     """Tukey hinges per column, from exact order statistics.
 
     Returns {column: {n, lower_hinge, upper_hinge}}; hinges are None when n = 0.
     """
-    found = column_values_at_ranks(df, columns, tukey_hinge_ranks)
+    found = values_by_narrowing(df, columns, tukey_hinge_ranks)
     out = {c: {"n": 0, "lower_hinge": None, "upper_hinge": None} for c in columns}
     for c, (n, v) in found.items():
         out[c] = {"n": n, "lower_hinge": (v[0] + v[1]) / 2.0, "upper_hinge": (v[2] + v[3]) / 2.0}

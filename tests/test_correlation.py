@@ -43,3 +43,21 @@ def test_correlation_matrix_matches_brute_force(spark):
             assert got[pair] is None, pair
         else:
             assert math.isclose(got[pair], value, rel_tol=1e-9, abs_tol=1e-12), pair
+
+
+def test_large_values_with_little_spread_keep_their_correlation(spark):
+    rng = np.random.default_rng(3)
+    base = rng.normal(size=500)
+    rows = [(1e9 + float(b), float(1e9 - b + e), 1e9 + 0.1) for b, e in zip(base, rng.normal(size=500))]
+    rows[7] = (float("nan"), *rows[7][1:])
+    df = spark.createDataFrame(rows, "a double, b double, flat double").repartition(6)
+    found = {(r.col_a, r.col_b): r.r for r in correlation_matrix(df, ["a", "b", "flat"]).collect()}
+    kept = np.array([r[:2] for i, r in enumerate(rows) if i != 7])
+    assert math.isclose(found["a", "b"], np.corrcoef((kept - 1e9).T)[0, 1], rel_tol=1e-9)
+    assert found["a", "b"] == found["b", "a"] and found["a", "a"] == 1.0
+    assert found["a", "flat"] is None and found["flat", "flat"] is None
+
+
+def test_correlation_of_an_empty_table(spark):
+    df = spark.createDataFrame([], "a int, b int")
+    assert [r.r for r in correlation_matrix(df, ["a", "b"]).collect()] == [None] * 4

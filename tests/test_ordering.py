@@ -1,10 +1,12 @@
 """Ranks, running totals and order statistics over many range partitions."""
 
+from itertools import zip_longest
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from attritionlab.operators.ordering import global_cumsum, score_ntile, values_at_ranks
+from attritionlab.operators.ordering import global_cumsum, score_ntile, values_at_ranks, values_by_narrowing
 
 
 @pytest.fixture
@@ -47,3 +49,22 @@ def test_empty_tables_have_no_ranks(spark):
     df = spark.createDataFrame([], "g string, v double")
     assert values_at_ranks(df, ["g"], "v", lambda n: [n]).count() == 0
     assert global_cumsum(df, [("v", True)], []).count() == 0
+
+
+def test_values_by_narrowing_match_sorted_values(spark):
+    rng = np.random.default_rng(6)
+    inf, nan = float("inf"), float("nan")
+    groups = {
+        "normal": rng.normal(size=700).tolist(), "skewed": np.exp(40 * rng.normal(size=300)).tolist(),
+        "whole": rng.integers(0, 9, 400).astype(float).tolist(), "one": [3.5], "same": [2.0] * 20,
+        "ends": [-inf, -1e308, -5.0, 5e-324, 0.0, 1e-323, 4.0, 1e308, inf, inf, nan, nan], "only nan": [nan, nan]}
+    names = [*groups, "empty"]
+    rows = list(zip_longest(*groups.values(), [None]))
+    df = spark.createDataFrame(rows, ", ".join(f"`{g}` double" for g in names)).repartition(5)
+    got = values_by_narrowing(df, names, lambda n: [F.lit(1), F.ceil(n / 4), F.ceil(n / 2), n], parts=50)
+    assert set(got) == set(groups)
+    for g, values in groups.items():
+        n, ordered = len(values), np.sort(values)
+        assert got[g][0] == n
+        np.testing.assert_array_equal(got[g][1], [ordered[0], ordered[-(-n // 4) - 1], ordered[-(-n // 2) - 1], ordered[-1]])
+    assert values_by_narrowing(df.limit(0), names, lambda n: [n]) == {}
