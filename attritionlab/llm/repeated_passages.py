@@ -2,7 +2,8 @@
 
 A passage is a run of at least WINDOW words. Every run of WINDOW words holds SPREAD shorter runs of
 SEED words; the one with the least hash is its anchor, so equal passages have equal anchors at equal
-places (winnowing). Documents are joined on their anchors. Around a shared anchor the match is
+places (winnowing). Anchors are counted first, and only those that occur again take part. Documents are
+joined on their anchors. Around a shared anchor the match is
 extended both ways by comparing the windows that hold the anchor, by 64-bit hashes of all their
 words, and a window counts when a document with a smaller id has it too. Overlapping windows add up to the
 maximal repeated passages, which are cut out; the first document keeps its copy.
@@ -34,18 +35,44 @@ SPREAD = WINDOW - SEED + 1
 # the rows of all such anchors. So there are fewer than MAX_FREQUENT, a list of at most 8 MB.
 FREQUENT_ROWS = 1000
 MAX_FREQUENT = 1_000_000
+# Anchors that occur more than once are marked in a table of bits, at most 32 MB; MIN_BITS is what one
+# bitmap of Spark's holds.
+MIN_BITS, MAX_BITS = 1 << 15, 1 << 28
 
 
-def anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(anchor hash, first window) for each run of consecutive windows that share an anchor."""
-    seeds = windows(words, SEED)
-    if len(seeds) < SPREAD:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    least = np.concatenate([
-        at + np.lib.stride_tricks.sliding_window_view(seeds[at:at + 65536 + SPREAD - 1], SPREAD).argmin(axis=1)
-        + np.arange(min(65536, len(seeds) - SPREAD + 1 - at)) for at in range(0, len(seeds) - SPREAD + 1, 65536)])
-    first = np.r_[0, np.flatnonzero(least[1:] != least[:-1]) + 1]
-    return seeds[least[first]], first
+def anchors(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(text, anchor hash, first window, windows) for each run of consecutive windows with equal anchors.
+
+    ``bounds[i]:bounds[i + 1]`` are the words of text ``i``; windows are counted from the first word of all.
+    """
+    count = len(words) - WINDOW + 1
+    if count <= 0:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    least, width = windows(words, SEED), 1
+    while 2 * width <= SPREAD:
+        least, width = np.minimum(least[:-width], least[width:]), 2 * width
+    least = np.minimum(least[:count], least[SPREAD - width:][:count])
+    # The last WINDOW - 1 words of a text start no window.
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[:count]
+    whole = np.arange(count) + WINDOW <= bounds[text + 1]
+    same = np.r_[False, (least[1:] == least[:-1]) & whole[1:] & whole[:-1], False]
+    first, last = np.flatnonzero(whole & ~same[:-1]), np.flatnonzero(whole & ~same[1:])
+    return text[first], least[first], first, last - first + 1
+
+
+def _bits_of(held: DataFrame, anchors_held: int) -> np.ndarray:
+    """A table of bits, those of the anchors in ``held`` set; the low bits of an anchor are its place.
+
+    Another anchor's bit may be set too: it costs rows to compare, not results.
+    """
+    size = min(max(1 << (16 * anchors_held).bit_length(), MIN_BITS), MAX_BITS)
+    place = F.col("anchor").bitwiseAND(F.lit(size - 1)) + 1
+    parts = held.select(F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("place")
+                        ).repartition("part").groupBy("part").agg(F.bitmap_construct_agg("place").alias("bits"))
+    bits = np.zeros((size // MIN_BITS, MIN_BITS // 8), np.uint8)
+    for row in parts.collect():
+        bits[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return bits.reshape(-1)
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -57,37 +84,37 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     texts = docs.where("doc_id is not null and text is not null").select(
         F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", F.col("text").cast("binary"))
     held = stored(texts.select("text").mapInArrow(_anchor_hashes, "anchor long").groupBy("anchor")
-                  .count().where(F.col("count") > FREQUENT_ROWS))
-    rows = held.agg(F.sum("count")).first()[0] or 0
+                  .count().where("count > 1"))
+    many = F.col("count") > FREQUENT_ROWS
+    anchors_held, rows = held.agg(F.count("*"), F.sum(F.when(many, F.col("count")))).first()
     frequent = np.array(sorted(r["anchor"] for r in held.where(
-        F.col("count") * MAX_FREQUENT > rows).select("anchor").collect()), np.int64)
+        many & (F.col("count") * MAX_FREQUENT > (rows or 0))).select("anchor").collect()), np.int64)
+    bits = _bits_of(held, anchors_held)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(2)):
-                keys = batch.column(0)[block.row:block.row + len(block)].to_numpy()
-                ids = batch.column(1)[block.row:block.row + len(block)].to_numpy()
-                found = [(i, *anchors(block.words(i)), windows(block.words(i), WINDOW)) for i in range(len(block))]
-                found = [f for f in found if len(f[1])]
-                if not found:
+                text, anchor, first, sizes = anchors(block.hashes, block.bounds)
+                place = anchor & np.uint64(8 * len(bits) - 1)
+                shared = (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                text, anchor, first, sizes = (x[shared] for x in (text, anchor, first, sizes))
+                if not len(text):
                     continue
-                counts = [len(f[1]) for f in found]
-                rows = np.repeat([f[0] for f in found], counts)
-                sizes = np.concatenate([np.diff(np.r_[f[2], len(f[3])]) for f in found])
-                content = np.concatenate([f[3] for f in found])
+                at = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
                 offsets = np.r_[0, np.cumsum(8 * sizes)].astype(np.int32)
                 hashes = pa.BinaryArray.from_buffers(
-                    pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(content)])
+                    pa.binary(), len(text), [None, pa.py_buffer(offsets), pa.py_buffer(windows(block.hashes, WINDOW)[at])])
+                row = pa.array(block.row + text)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([f[1] for f in found]).view(np.int64)), pa.array(ids[rows]),
-                     pa.array(keys[rows]), pa.array(np.concatenate([f[2] for f in found]).astype(np.int32)),
-                     hashes],
+                    [pa.array(anchor.view(np.int64)), batch.column(1).take(row), batch.column(0).take(row),
+                     pa.array((first - block.bounds[text]).astype(np.int32)), hashes],
                     names=["anchor", "doc_id", "row_key", "first", "windows"])
 
     schema = "anchor long, doc_id long, row_key long, first int, windows binary"
     posted = texts.mapInArrow(post, schema)
     if not len(frequent):
         return _merged(_extended(posted))
+    posted = stored(posted)
 
     def is_frequent(anchor: pa.Array) -> np.ndarray:
         values = anchor.to_numpy()
@@ -127,7 +154,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 def _anchor_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(batch.column(0)):
-            found = np.concatenate([anchors(block.words(i))[0] for i in range(len(block))])
+            found = anchors(block.hashes, block.bounds)[1]
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], names=["anchor"])
 
 

@@ -73,6 +73,15 @@ def test_passages_whose_hashes_agree_in_half_their_bits_differ(make_docs, monkey
     assert [r.n_removed for r in passages.passage_report(docs).collect()] == [0, 0]
 
 
+def test_only_anchors_that_occur_again_are_compared(make_docs, monkeypatch):
+    compared, extended = [], passages._extended
+    monkeypatch.setattr(passages, "_extended", lambda posted: compared.append(posted.count()) or extended(posted))
+    texts = [" ".join(f"word{i}x{k}" for k in range(300)) for i in range(40)]
+    texts.append("new " + texts[7])
+    assert [r.doc_id for r in passages.passage_report(make_docs(texts)).where("n_removed > 0").collect()] == [40]
+    assert 0 < compared[0] < 100
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (95, 95), (7, 300)]
     found = {r.node: r.component for r in connected_components(
