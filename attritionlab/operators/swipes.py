@@ -20,9 +20,22 @@ KEY = "EmployeeID"
 LOG_COLUMNS = ["swipe_id", "EmployeeID", "reader_id", "direction", "swipe_ts", "received_at"]
 
 
-def distinct_swipes(swipes: DataFrame) -> DataFrame:
+# Most swipes that one task groups, so that a longer log takes more tasks, not larger ones.
+SWIPES_PER_TASK = 500_000
+
+
+def spread(swipes: DataFrame, expected_rows: int | None, *keys: str) -> DataFrame:
+    """Deal ``swipes`` by ``keys`` over enough tasks, where the session's shuffle partitions are too
+    few. ``expected_rows`` is an upper bound of the row count; without it the session's number holds."""
+    tasks = -(-(expected_rows or 0) // SWIPES_PER_TASK)
+    if tasks <= int(swipes.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return swipes
+    return swipes.repartition(tasks, *keys)
+
+
+def distinct_swipes(swipes: DataFrame, expected_rows: int | None = None) -> DataFrame:
     """One row per ``swipe_id``; copies of a swipe are identical, so any copy represents it."""
-    return swipes.dropDuplicates(["swipe_id"])
+    return spread(swipes, expected_rows, "swipe_id").dropDuplicates(["swipe_id"])
 
 
 def with_work_date(swipes: DataFrame) -> DataFrame:
@@ -32,12 +45,12 @@ def with_work_date(swipes: DataFrame) -> DataFrame:
 CLEAN = "clean"
 
 
-def tag_badge_log(swipes: DataFrame, readers: DataFrame) -> DataFrame:
+def tag_badge_log(swipes: DataFrame, readers: DataFrame, expected_rows: int | None = None) -> DataFrame:
     """One row per distinct ``swipe_id``: the log columns unchanged plus ``work_date`` and a
     ``status`` of 'clean' (a known employee at a reader in the register) or the quarantine
     reason ('unknown_employee' or 'unknown_reader'). Late rows are kept."""
     known = readers.select("reader_id").distinct().withColumn("_known", F.lit(True))
-    tagged = join_dimension(with_work_date(distinct_swipes(swipes)), known, "reader_id", "left")
+    tagged = join_dimension(with_work_date(distinct_swipes(swipes, expected_rows)), known, "reader_id", "left")
     status = (F.when(F.col(KEY).isNull(), F.lit("unknown_employee"))
               .when(F.col("_known").isNull(), F.lit("unknown_reader"))
               .otherwise(F.lit(CLEAN)))
@@ -89,10 +102,11 @@ def daily_bounds(swipes: DataFrame) -> DataFrame:
         F.max(F.when(F.col("direction") == "OUT", F.col("swipe_ts"))).alias("last_out"))
 
 
-def daily_first_last_swipe(swipes: DataFrame) -> DataFrame:
+def daily_first_last_swipe(swipes: DataFrame, expected_rows: int | None = None) -> DataFrame:
     """Per (employee, work_date): first IN, last OUT, hours between them and distinct swipes."""
-    s = with_work_date(distinct_swipes(swipes.filter(F.col(KEY).isNotNull())))
-    agg = s.groupBy(KEY, "work_date").agg(
+    s = with_work_date(distinct_swipes(
+        swipes.select("swipe_id", KEY, "direction", "swipe_ts").filter(F.col(KEY).isNotNull()), expected_rows))
+    agg = spread(s, expected_rows, KEY, "work_date").groupBy(KEY, "work_date").agg(
         F.min(F.when(F.col("direction") == "IN", F.col("swipe_ts"))).alias("first_in"),
         F.max(F.when(F.col("direction") == "OUT", F.col("swipe_ts"))).alias("last_out"),
         F.count(F.lit(1)).cast("bigint").alias("swipes"))
@@ -122,13 +136,13 @@ def attendance_metrics_from_swipes(swipes: DataFrame, weeks: float = 52,
         threshold_flag(avg / F.lit(float(standard_hours)), 1).alias("overtime"))
 
 
-def reader_traffic(swipes: DataFrame, readers: DataFrame) -> DataFrame:
+def reader_traffic(swipes: DataFrame, readers: DataFrame, expected_rows: int | None = None) -> DataFrame:
     """Distinct swipes and employees per reader, its site, share of all swipes and rank.
 
     The result has one row per reader, so the share and rank windows run over a table the
     size of the reader register.
     """
-    s = distinct_swipes(swipes.select("swipe_id", "reader_id", KEY))
+    s = distinct_swipes(swipes.select("swipe_id", "reader_id", KEY), expected_rows)
     per_reader = (s.groupBy("reader_id", KEY).agg(F.count(F.lit(1)).alias("_n")).groupBy("reader_id")
                   .agg(F.sum("_n").cast("bigint").alias("swipes"), F.count(KEY).alias("employees")))
     out = join_dimension(per_reader, readers.select("reader_id", "site"), "reader_id", "left")
@@ -139,7 +153,8 @@ def reader_traffic(swipes: DataFrame, readers: DataFrame) -> DataFrame:
                       (F.col("swipes") / total).alias("share"), rank.cast("int").alias("rank"))
 
 
-def late_swipe_report(swipes: DataFrame, late_after_seconds: float = 3600) -> DataFrame:
+def late_swipe_report(swipes: DataFrame, late_after_seconds: float = 3600,
+                      expected_rows: int | None = None) -> DataFrame:
     """Per (reader, work_date): distinct swipes, late ones, the largest delay and the
     number of retransmitted copies.
 
@@ -147,7 +162,8 @@ def late_swipe_report(swipes: DataFrame, late_after_seconds: float = 3600) -> Da
     aggregate is purely algebraic and partial aggregation handles busy readers.
     """
     delay = micros_between(F.col("swipe_ts"), F.col("received_at")) / F.lit(1e6)
-    per_swipe = swipes.groupBy("swipe_id").agg(
+    s = swipes.select("swipe_id", "reader_id", "swipe_ts", "received_at")
+    per_swipe = spread(s, expected_rows, "swipe_id").groupBy("swipe_id").agg(
         F.first("reader_id").alias("reader_id"),
         F.first(F.to_date("swipe_ts")).alias("work_date"),
         F.max(delay).alias("delay"),
@@ -173,14 +189,14 @@ def swipes_at_retired_readers(swipes: DataFrame, readers: DataFrame) -> DataFram
         F.col("issue").isNotNull()))
 
 
-def reader_hourly_load(swipes: DataFrame, readers: DataFrame) -> DataFrame:
+def reader_hourly_load(swipes: DataFrame, readers: DataFrame, expected_rows: int | None = None) -> DataFrame:
     """Distinct swipes per (reader, hour of day), the most of them on one date, and the hour of
     day with the most swipes at the reader's site (ties to the earliest; null without a site).
 
     The log is shuffled once to drop repeats; everything after works on counts per reader, date
     and hour.
     """
-    s = with_work_date(distinct_swipes(swipes.select("swipe_id", "reader_id", "swipe_ts")))
+    s = with_work_date(distinct_swipes(swipes.select("swipe_id", "reader_id", "swipe_ts"), expected_rows))
     per_day = s.groupBy("reader_id", "work_date", F.hour("swipe_ts").alias("hour")).count()
     per_hour = per_day.groupBy("reader_id", "hour").agg(
         F.sum("count").alias("swipes"), F.max("count").alias("busiest_day_swipes"))
@@ -207,9 +223,9 @@ def approx_site_headcount(swipes: DataFrame, readers: DataFrame, rsd: float = 0.
         F.approx_count_distinct(KEY, rsd).cast("bigint").alias("approx_headcount"))
 
 
-def site_daily_headcount(swipes: DataFrame, readers: DataFrame) -> DataFrame:
+def site_daily_headcount(swipes: DataFrame, readers: DataFrame, expected_rows: int | None = None) -> DataFrame:
     """Exact distinct employees and distinct IN swipes per (site, day), in batch."""
-    s = distinct_swipes(in_swipes_by_site(swipes, readers))
+    s = distinct_swipes(in_swipes_by_site(swipes, readers), expected_rows)
     per_emp = s.groupBy("site", "work_date", KEY).agg(F.count(F.lit(1)).alias("_n"))
     return per_emp.groupBy("site", "work_date").agg(
         F.count(F.lit(1)).cast("bigint").alias("headcount"),

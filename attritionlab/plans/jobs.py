@@ -288,15 +288,17 @@ def badge_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
     folder in the checkpoint folder), partitioned by status (clean or the quarantine reason)
     and work_date, and the clean swipes are read back."""
     log, readers = _log(spark, data_dir)
-    tagged = swipes.tag_badge_log(log, readers)
+    rows = log.count()
+    tagged = swipes.tag_badge_log(log, readers, rows)
     out_dir = out_dir or scratch_path(spark, "badge-ingest")
-    _, written = swipes.write_ingested(tagged, out_dir, expected_rows=log.count())
+    _, written = swipes.write_ingested(tagged, out_dir, expected_rows=rows)
     return (spark.read.schema(tagged.schema).parquet(written).filter(F.col("status") == swipes.CLEAN)
             .select(*swipes.LOG_COLUMNS, "work_date"))
 
 
 def daily_first_last_swipe(spark: SparkSession, data_dir: str) -> DataFrame:
-    return swipes.daily_first_last_swipe(_log(spark, data_dir)[0])
+    log, _ = _log(spark, data_dir)
+    return swipes.daily_first_last_swipe(log, expected_rows=log.count())
 
 
 def attendance_metrics_from_swipes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,16 +306,19 @@ def attendance_metrics_from_swipes(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def reader_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return swipes.reader_traffic(*_log(spark, data_dir))
+    log, readers = _log(spark, data_dir)
+    return swipes.reader_traffic(log, readers, expected_rows=log.count())
 
 
 def late_swipe_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return swipes.late_swipe_report(_log(spark, data_dir)[0])
+    log, _ = _log(spark, data_dir)
+    return swipes.late_swipe_report(log, expected_rows=log.count())
 
 
 def reader_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Swipes per reader and hour of day with the site's peak hour, to size turnstiles."""
-    return swipes.reader_hourly_load(*_log(spark, data_dir))
+    log, readers = _log(spark, data_dir)
+    return swipes.reader_hourly_load(log, readers, expected_rows=log.count())
 
 
 def attendance_anomalies(spark: SparkSession, data_dir: str, longest_hours: float = 12) -> DataFrame:
@@ -346,7 +351,8 @@ def site_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_daily_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
-    return swipes.site_daily_headcount(*_log(spark, data_dir))
+    log, readers = _log(spark, data_dir)
+    return swipes.site_daily_headcount(log, readers, expected_rows=log.count())
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,3 +62,15 @@ def test_ingest_spreads_rows_over_tasks(spark):
     files = [f for _, _, fs in os.walk(clean_path) for f in fs if f.endswith(".parquet")]
     # 20 dates over ceil(2000 / 300) = 7 range tasks: each task writes a run of dates.
     assert len(files) <= 20 + 7
+
+
+def test_a_longer_log_takes_more_tasks(spark, monkeypatch):
+    # Made-up swipes for the test, each of them retransmitted once.
+    rows = [(i // 2, i // 2 % 9, "RDR-0001", "IN", _ts(1 + i // 2 % 20, 8), _ts(21, 8), None) for i in range(2000)]
+    log = spark.createDataFrame(rows, BADGE_SWIPES_SCHEMA)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions")) + 5
+    monkeypatch.setattr(swipes, "SWIPES_PER_TASK", 2000 // tasks)
+    daily = swipes.daily_first_last_swipe(log, expected_rows=len(rows))
+    assert daily.rdd.getNumPartitions() >= tasks
+    assert sum(row.swipes for row in daily.collect()) == 1000
+    assert sorted(daily.collect()) == sorted(swipes.daily_first_last_swipe(log).collect())
