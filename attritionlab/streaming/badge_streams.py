@@ -56,7 +56,8 @@ def distinct_swipe_stream(stream: DataFrame, allowed_lateness: str = DEFAULT_LAT
 
     Watermarks need a zoned timestamp, so ``_event_ts`` re-reads the wall-clock
     ``swipe_ts`` in the session time zone; it only drives the watermark, and the outputs
-    keep ``swipe_ts`` itself.
+    keep ``swipe_ts`` itself. All columns of ``stream`` are shuffled, so it should hold only those
+    that are needed: a stream's unused columns are not pruned.
     """
     return (stream.filter(F.col(KEY).isNotNull())
             .withColumn("_event_ts", F.col("swipe_ts").cast("timestamp"))
@@ -113,8 +114,8 @@ def start_attendance_stream(spark: SparkSession, landing_dir: str, table_dir: st
     Returns the running ``StreamingQuery``; with ``available_now`` it stops by itself once
     the files present at start are consumed.
     """
-    swipes = distinct_swipe_stream(read_log_stream(spark, landing_dir, max_files_per_trigger),
-                                   allowed_lateness)
+    log = read_log_stream(spark, landing_dir, max_files_per_trigger)
+    swipes = distinct_swipe_stream(log.select("swipe_id", KEY, "direction", "swipe_ts"), allowed_lateness)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         partial = batch.groupBy(KEY, F.to_date("swipe_ts").alias("work_date")).agg(
@@ -145,7 +146,8 @@ def start_site_headcount_stream(spark: SparkSession, landing_dir: str, readers:
     """Maintain, per (site, work_date), the employees who badged in and the distinct IN
     swipes. The stream is joined to the reader register (a stream-static join; the
     register is broadcast after a size check); swipes at unknown readers are ignored."""
-    swipes = distinct_swipe_stream(read_log_stream(spark, landing_dir, max_files_per_trigger),
+    log = read_log_stream(spark, landing_dir, max_files_per_trigger)
+    swipes = distinct_swipe_stream(log.select("swipe_id", KEY, "reader_id", "direction", "swipe_ts"),
                                    allowed_lateness)
     ins = swipes.filter(F.col("direction") == "IN")
     sited = join_dimension(ins, readers.select("reader_id", "site"), "reader_id", "inner")

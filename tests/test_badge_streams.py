@@ -55,3 +55,13 @@ def test_a_merged_batch_can_be_replayed(spark):
             os.remove(f"{checkpoint}/commits/{name}")
     assert [tuple(row) for row in streams.read_attendance_table(spark, table).collect()] == [
         (7, at.date(), at, None, None)]
+
+
+def test_only_needed_columns_are_shuffled(spark, monkeypatch):
+    folder, seen, distinct = scratch_path(spark, "stream-test"), [], streams.distinct_swipe_stream
+    monkeypatch.setattr(streams, "distinct_swipe_stream",
+                        lambda stream, lateness: seen.append(stream.columns) or distinct(stream, lateness))
+    at = datetime(2025, 3, 3, 9)
+    spark.createDataFrame([swipe(1, 7, "IN", at, at)], BADGE_SWIPES_SCHEMA).write.parquet(f"{folder}/landing/chunk=0")
+    streams.start_attendance_stream(spark, f"{folder}/landing", f"{folder}/table", f"{folder}/a").awaitTermination()
+    assert seen == [["swipe_id", "EmployeeID", "direction", "swipe_ts"]]
