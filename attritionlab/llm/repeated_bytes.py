@@ -9,7 +9,9 @@ against each existing level and keeps only stretches that no level has. Levels o
 before the next batch, so their number grows with the logarithm of the number of batches.
 
 At the end, a stretch that is in no level with its own place has an earlier copy and goes. Where one anchor
-has several stretches, a repeat begins or ends inside them: their single LENGTH-byte strings are compared.
+has several stretches, a repeat may begin or end inside them: their single LENGTH-byte strings are compared.
+Where it has very many, the stretches are cut into cells of fewer strings, which share longer text and so fall
+into smaller groups; cells without a like are done.
 
 Strings are compared by 64-bit hashes, stretches by two. A null text is empty. Documents without an id stay
 whole and take no part. Rows with the same id are one document: they do not remove each other's text.
@@ -19,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attritionlab.llm.text import BLOCK_BYTES, byte_hashes, hash_spans, mix, windows
+from attritionlab.llm.text import BLOCK_BYTES, byte_hashes, hash_spans, windows
 from attritionlab.session import scratch_path
 
 LENGTH = 100
@@ -34,9 +37,10 @@ SEED = 20
 SPREAD = LENGTH - SEED + 1
 BATCHES = 4
 ENTRY = ["seed", "stretch"]
-# Stretches of one anchor that are compared in one go. An anchor with more has several groups; what is first
-# in its group is then compared with the other groups by an aggregate.
+# Stretches of one anchor, or cells of one core, that are compared in one go. Larger groups are cut into cells.
 GROUP = 500
+# Strings in a cell, from cut to cut. Single strings with the same core are equal.
+CELLS = [27, 9, 3, 1]
 # A place is the first byte of a stretch, below a few bits of the text's hash: rows that share an id may
 # hold different texts.
 _OFFSET_BITS = 40
@@ -56,13 +60,13 @@ def _blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(text, first string, last string, seed hash) of every stretch in texts that lie one after the other.
+    """(text, first string, last string, anchor, seed hash) of every stretch in texts that lie one after the other.
 
-    Strings are named by where they start in ``data``.
+    Strings and anchors are named by where they start in ``data``.
     """
     strings = len(data) - LENGTH + 1
     if strings <= 0:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
+        return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),)
     seeds = windows(byte_hashes(data), SEED)
     # The low bits hold the place, so that of equal seeds the first is the anchor.
     low = np.uint64(len(data).bit_length())
@@ -78,7 +82,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     whole = np.cumsum(change)[:strings] == 0
     same = np.r_[False, (anchor[1:] == anchor[:-1]) & whole[1:] & whole[:-1], False]
     first, last = np.flatnonzero(whole & ~same[:-1]), np.flatnonzero(whole & ~same[1:])
-    return np.searchsorted(offsets, first, "right") - 1, first, last, seeds[anchor[first]]
+    return np.searchsorted(offsets, first, "right") - 1, first, last, anchor[first], seeds[anchor[first]]
 
 
 def _versions(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -96,7 +100,7 @@ def suffix_array(docs: DataFrame) -> DataFrame:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for row, data, offsets in _blocks(batch.column(1)):
-                text, first, last, seed = stretches(data, offsets)
+                text, first, last, _, seed = stretches(data, offsets)
                 place = _versions(data, offsets)[text] + first - offsets[text]
                 whole = hash_spans(data, first, last + LENGTH)
                 yield pa.RecordBatch.from_arrays(
@@ -158,84 +162,139 @@ def _written(rows: DataFrame) -> DataFrame:
 
 
 def _contested(texts: DataFrame, entries: DataFrame) -> DataFrame:
-    """The text of every stretch whose anchor has other stretches too: seed, part, doc_id, place, bytes.
+    """The text of every stretch whose anchor has other stretches too: seed, crowded, doc_id, place, anchor, bytes.
 
-    ``part`` is the number of its group, -1 when there is only one.
+    ``crowded`` says that there are more than GROUP; ``anchor`` is where the anchor starts in ``bytes``.
     """
     held = entries.groupBy("seed").count().where("count > 1")
-    part = F.when(F.col("count") > GROUP, F.pmod(F.xxhash64("doc_id", "place"), F.ceil(F.col("count") / GROUP))
-                  ).otherwise(-1).cast("int")
     wanted = entries.join(held, "seed").groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct("place", part.alias("part")))).alias("wanted"))
+        F.sort_array(F.collect_list(F.struct("place", (F.col("count") > GROUP).alias("crowded")))).alias("wanted"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, lists = batch.column(0).to_numpy(), batch.column(2)
             for row, data, offsets in _blocks(batch.column(1)):
-                text, first, last, seed = stretches(data, offsets)
+                text, first, last, anchor, seed = stretches(data, offsets)
                 place = _versions(data, offsets)[text] + first - offsets[text]
-                at, parts = [], []
+                at, crowded = [], []
                 for i in range(len(offsets) - 1):
                     own = slice(*np.searchsorted(text, [i, i + 1]))
-                    asked, group = (lists[row + i].values.field(k).to_numpy() for k in range(2))
+                    asked, many = (lists[row + i].values.field(k).to_numpy(zero_copy_only=False) for k in range(2))
                     found = np.isin(place[own], asked)
                     at.append(own.start + np.flatnonzero(found))
-                    parts.append(group[np.searchsorted(asked, place[own][found])])
+                    crowded.append(many[np.searchsorted(asked, place[own][found])])
                 at = np.concatenate(at)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(seed[at].view(np.int64)), pa.array(np.concatenate(parts)), pa.array(ids[row + text[at]]),
-                     pa.array(place[at]), pa.array([data[a:b].tobytes() for a, b in zip(first[at], last[at] + LENGTH)],
-                                                   pa.binary())],
-                    names=["seed", "part", "doc_id", "place", "bytes"])
+                    [pa.array(seed[at].view(np.int64)), pa.array(np.concatenate(crowded)),
+                     pa.array(ids[row + text[at]]), pa.array(place[at]), pa.array(anchor[at] - first[at]),
+                     pa.array([data[a:b].tobytes() for a, b in zip(first[at], last[at] + LENGTH)], pa.binary())],
+                    names=["seed", "crowded", "doc_id", "place", "anchor", "bytes"])
 
     return _written(texts.join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(
-        run, "seed long, part int, doc_id long, place long, bytes binary"))
+        run, "seed long, crowded boolean, doc_id long, place long, anchor long, bytes binary"))
 
 
-def _strings(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, place, hash) of every string in the stretches of ``batch``."""
-    bytes_ = batch.column(4).cast(pa.large_binary())
-    offsets = np.frombuffer(bytes_.buffers()[1], np.int64)[bytes_.offset:bytes_.offset + len(bytes_) + 1]
-    data = np.frombuffer(bytes_.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
-    sizes = np.diff(offsets) - LENGTH + 1
-    row = np.repeat(np.arange(len(sizes)), sizes)
-    within = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    hashes = windows(byte_hashes(data), LENGTH)[offsets[row] - offsets[0] + within]
-    return row, batch.column(3).to_numpy()[row] + within, hashes
+def _joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all rows one after the other, and where each row's begin and end."""
+    column = column.cast(pa.large_binary())
+    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
+    return np.frombuffer(column.buffers()[2], np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the strings within each group; rows come by seed, part and place."""
+    """Compare the strings of each anchor; rows (seed, doc_id, place, bytes) come in this order."""
     waiting = None
     for batch in batches:
         if waiting is not None:
             batch = pa.Table.from_batches([waiting, batch]).combine_chunks().to_batches()[0]
         if len(batch):
-            seed, part = (batch.column(k).to_numpy() for k in range(2))
-            whole = int(np.flatnonzero((seed == seed[-1]) & (part == part[-1]))[0])  # the last group may go on
+            seed = batch.column(0).to_numpy()
+            whole = int(np.flatnonzero(seed == seed[-1])[0])  # the last anchor's rows may go on
             waiting = batch.slice(whole)
             if whole:
-                yield _later_and_first(batch.slice(0, whole))
+                yield _later(batch.slice(0, whole))
     if waiting is not None:
-        yield _later_and_first(waiting)
+        yield _later(waiting)
 
 
-def _later_and_first(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Runs of strings that an earlier row of their group has, then single strings that are the first in one
-    of several groups, with their hashes."""
-    row, place, hashes = _strings(batch)
-    ids, part = batch.column(2).to_numpy()[row], batch.column(1).to_numpy()[row]
-    _, earliest, which = np.unique(hashes + mix(part.astype(np.uint64)), return_index=True, return_inverse=True)
+def _later(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Runs of strings that an earlier row has too."""
+    data, offsets = _joined(batch.column(3))
+    sizes = np.diff(offsets) - LENGTH + 1
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    within = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    hashes = windows(byte_hashes(data), LENGTH)[offsets[row] + within]
+    ids, place = batch.column(1).to_numpy()[row], batch.column(2).to_numpy()[row] + within
+    _, earliest, which = np.unique(hashes, return_index=True, return_inverse=True)
     source = earliest[which]
     later = np.flatnonzero((ids != ids[source]) | (place != place[source]))
     run = np.flatnonzero(np.r_[True, (np.diff(row[later]) != 0) | (np.diff(place[later]) != 1)][:len(later)])
-    first = earliest[part[earliest] >= 0]
-    at = np.r_[later[run], first]
-    strings = np.r_[np.diff(np.r_[run, len(later)]), np.ones(len(first), np.int64)].astype(np.int64)
     return pa.RecordBatch.from_arrays(
-        [pa.array(ids[at]), pa.array(place[at]), pa.array(strings),
-         pa.array(hashes[at].view(np.int64), mask=np.arange(len(at)) < len(run))],
-        names=["doc_id", "place", "strings", "string"])
+        [pa.array(ids[later[run]]), pa.array(place[later[run]]), pa.array(np.diff(np.r_[run, len(later)]))],
+        names=["doc_id", "place", "strings"])
+
+
+def _cells(rows: DataFrame, width: int) -> DataFrame:
+    """Cut stretches (doc_id, place, anchor, bytes) into cells of up to ``width`` strings.
+
+    The cells are counted from the anchor, so equal strings lie in equal cells. ``core`` is the hash of what all
+    strings of a full cell share, ``whole`` that of the cell's own text; ``stretch`` is the place of its row.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            ids, place, anchor = (batch.column(k).to_numpy() for k in range(3))
+            data, offsets = _joined(batch.column(3))
+            # A string's distance is how far before the anchor it starts.
+            nearest = anchor - (np.diff(offsets) - LENGTH)
+            cells = anchor // width - nearest // width + 1
+            row = np.repeat(np.arange(len(cells)), cells)
+            low = (anchor // width + np.cumsum(cells) - cells)[row] - np.arange(len(row))
+            low *= width
+            first = anchor[row] - np.minimum(low + width - 1, anchor[row])
+            last = anchor[row] - np.maximum(low, nearest[row])
+            core = offsets[row] + anchor[row] - low
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hash_spans(data, core, core + LENGTH + 1 - width).view(np.int64)),
+                 pa.array(hash_spans(data, offsets[row] + first, offsets[row] + last + LENGTH).view(np.int64)),
+                 pa.array(ids[row]), pa.array(place[row] + first), pa.array(last - first + 1), pa.array(place[row])],
+                names=["core", "whole", "doc_id", "place", "strings", "stretch"])
+
+    return rows.select("doc_id", "place", "anchor", "bytes").mapInArrow(
+        run, "core long, whole long, doc_id long, place long, strings long, stretch long")
+
+
+def _repeats(rows: DataFrame) -> DataFrame:
+    """Runs of strings that an earlier row of the same seed has too; rows are as _contested returns them.
+
+    Crowded rows are cut into cells. A cell with an earlier copy repeats as a whole; of the others those that share
+    their core are the rows of the next turn, with the core as their seed. So a stretch makes a few rows, not one for
+    each of its strings.
+    """
+    found = []
+    for width in CELLS:
+        found.append(_written(
+            rows.where("not crowded").select("seed", "doc_id", "place", "bytes").repartition("seed")
+            .sortWithinPartitions("seed", "doc_id", "place")
+            .mapInArrow(_compared, "doc_id long, place long, strings long")))
+        rows = rows.where("crowded")
+        if rows.isEmpty():
+            break
+        cells = _written(_cells(rows, width))
+        first = cells.groupBy("core", "whole").agg(
+            F.min(F.struct("doc_id", "place", "strings", "stretch")).alias("first"), F.count("*").alias("n"))
+        copies = cells.join(first.where("n > 1"), ["core", "whole"]).where(
+            F.struct("doc_id", "place") != F.struct("first.doc_id", "first.place"))
+        found.append(copies.select("doc_id", "place", "strings"))
+        shared = first.groupBy("core").count().where("count > 1")
+        cut = first.join(shared, "core").selectExpr(
+            "core as seed", f"count > {GROUP} as crowded", "first.doc_id", "first.stretch as place",
+            "first.place - first.stretch as skip", "first.strings")
+        rows = _written(rows.drop("seed", "crowded").join(cut, ["doc_id", "place"]).selectExpr(
+            "seed", "crowded", "doc_id", "place + skip as place", "anchor - skip as anchor",
+            f"substring(bytes, int(skip) + 1, int(strings) + {LENGTH - 1}) as bytes"))
+    return reduce(DataFrame.union, found)
 
 
 def repeated_strings(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
@@ -250,15 +309,8 @@ def repeated_strings(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
         above = F.lit(True) if low is None else F.col("doc_id") > low
         index.add(docs.where(above if high is None else above & (F.col("doc_id") <= high)))
     entries = index.entries()
-    compared = _written(
-        _contested(docs, entries).repartition("seed", "part").sortWithinPartitions("seed", "part", "doc_id", "place")
-        .mapInArrow(_compared, "doc_id long, place long, strings long, string long"))
-    single = compared.where("string is not null")
-    earliest = single.groupBy("string").agg(F.min(F.struct("doc_id", "place")).alias("at"), F.count("*").alias("n"))
-    across = single.join(earliest.where("n > 1"), "string").where(F.struct("doc_id", "place") != F.col("at"))
-    columns = ["doc_id", "place", "strings"]
-    return (entries.select("doc_id", "place", F.lit(0).cast("long").alias("strings"))
-            .union(compared.where("string is null").select(columns)).union(across.select(columns)))
+    return entries.select("doc_id", "place", F.lit(0).cast("long").alias("strings")).union(
+        _repeats(_contested(docs, entries)))
 
 
 def without_repeated_strings(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
@@ -277,7 +329,7 @@ def without_repeated_strings(docs: DataFrame, batches: int = BATCHES) -> DataFra
         for batch in batches_:
             ids, lists, rows = batch.column(0), batch.column(2), []
             for row, data, offsets in _blocks(batch.column(1)):
-                text, first, last, _ = stretches(data, offsets)
+                text, first, last, *_ = stretches(data, offsets)
                 versions = _versions(data, offsets)
                 for i in range(len(offsets) - 1):
                     body = data[offsets[i]:offsets[i + 1]]

@@ -44,6 +44,24 @@ def test_copies_and_passages(make_docs, copies, monkeypatch, group):
     assert reported(make_docs(texts)) == expected(list(enumerate(texts)))
 
 
+def test_a_common_phrase_costs_a_few_rows_a_text(make_docs, monkeypatch):
+    rng = random.Random(5)
+    phrase, other = ("".join(rng.choices("abcdefgh ", k=k)) for k in (95, 130))
+    texts = ["".join(rng.choices("stuvwxyz ", k=150)) + (other if i % 20 == 0 else phrase)
+             + "".join(rng.choices("stuvwxyz ", k=150)) for i in range(200)]
+    written, rows = rb._written, []
+
+    def counted(table):
+        out = written(table)
+        rows.append(out.count())
+        return out
+
+    monkeypatch.setattr(rb, "GROUP", 5)
+    monkeypatch.setattr(rb, "_written", counted)
+    assert reported(make_docs(texts)) == expected(list(enumerate(texts)))
+    assert max(rows) < 5 * len(texts)
+
+
 def test_levels_merge_when_equal(spark, make_docs, copies):
     texts = [t for t in copies if t]
     index = rb.SuffixIndex(spark)
