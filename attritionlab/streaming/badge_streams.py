@@ -145,12 +145,11 @@ def start_site_headcount_stream(spark: SparkSession, landing_dir: str, readers:
                                 compact_every: int = COMPACT_EVERY):
     """Maintain, per (site, work_date), the employees who badged in and the distinct IN
     swipes. The stream is joined to the reader register (a stream-static join; the
-    register is broadcast after a size check); swipes at unknown readers are ignored."""
-    log = read_log_stream(spark, landing_dir, max_files_per_trigger)
-    swipes = distinct_swipe_stream(log.select("swipe_id", KEY, "reader_id", "direction", "swipe_ts"),
-                                   allowed_lateness)
-    ins = swipes.filter(F.col("direction") == "IN")
-    sited = join_dimension(ins, readers.select("reader_id", "site"), "reader_id", "inner")
+    register is broadcast after a size check); swipes at unknown readers are ignored. Copies of
+    a swipe are alike, so OUT swipes are left out before repeats are dropped."""
+    ins = read_log_stream(spark, landing_dir, max_files_per_trigger).filter(F.col("direction") == "IN")
+    swipes = distinct_swipe_stream(ins.select("swipe_id", KEY, "reader_id", "swipe_ts"), allowed_lateness)
+    sited = join_dimension(swipes, readers.select("reader_id", "site"), "reader_id", "inner")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         partial = batch.groupBy("site", F.to_date("swipe_ts").alias("work_date"), KEY).agg(

@@ -65,3 +65,18 @@ def test_only_needed_columns_are_shuffled(spark, monkeypatch):
     spark.createDataFrame([swipe(1, 7, "IN", at, at)], BADGE_SWIPES_SCHEMA).write.parquet(f"{folder}/landing/chunk=0")
     streams.start_attendance_stream(spark, f"{folder}/landing", f"{folder}/table", f"{folder}/a").awaitTermination()
     assert seen == [["swipe_id", "EmployeeID", "direction", "swipe_ts"]]
+
+
+def test_headcount_keeps_state_for_arrivals_only(spark):
+    folder = scratch_path(spark, "stream-test")
+    readers = spark.createDataFrame([("RDR-0001", "North")], "reader_id string, site string")
+    at = datetime(2025, 3, 3, 9)
+    rows = [swipe(1, 7, "IN", at, at), swipe(1, 7, "IN", at, at), swipe(2, 7, "OUT", at, at),
+            swipe(3, 8, "OUT", at, at), swipe(4, 8, None, at, at), swipe(5, None, "IN", at, at)]
+    spark.createDataFrame(rows, BADGE_SWIPES_SCHEMA).write.parquet(f"{folder}/landing/chunk=0")
+    query = streams.start_site_headcount_stream(
+        spark, f"{folder}/landing", readers, f"{folder}/table", f"{folder}/h")
+    query.awaitTermination()
+    assert sum(step["stateOperators"][0]["numRowsUpdated"] for step in query.recentProgress) == 1
+    assert [tuple(row) for row in streams.read_site_headcount_table(spark, f"{folder}/table").collect()] == [
+        ("North", at.date(), 1, 1)]
