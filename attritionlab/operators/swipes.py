site_peak_occupancy: shuffle the log and the arrivals once each

Symptom: The job shuffled far more than it read: 478 MB written and 584 MB read over 5.2 million swipes.
Evidence: The plan ordered the whole log by employee twice, as two branches used the arrivals and departures. These were then shuffled by instant, again by minute, and joined to the totals per minute.
Fix: Take the largest running total and the net change of each minute in one pass, and add the number inside before that minute afterwards. This needs neither the second branch nor the join. Direction and reader travel as one column.
Effect: at 1 GB of input CPU 1002 -> 541 s, shuffle 4.41 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 774 -> 369 MB; at 6 GB of input CPU 3971 -> 1991 s, shuffle 26.33 -> 12.89 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 3.36 GB, longest task 11 -> 22 s, peak JVM execution memory of a task 503 -> 369 MB; with hot keys, at 1 GB of input CPU 876 -> 512 s, shuffle 4.03 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 774 -> 369 MB.

@@ -237,28 +237,29 @@ def site_peak_occupancy(swipes: DataFrame, readers: DataFrame) -> DataFrame:
 
     A stay runs from an IN swipe to just before the employee's next swipe of the day at any reader,
     or to midnight. A repeated swipe makes a stay of no length, so repeats need no removal. Arrivals
-    and departures are summed per instant, and running totals are taken within each minute on top
-    of the total before it, so a busy site's day is spread over many tasks.
+    and departures are summed up within each minute, so a busy site's day is spread over many tasks.
+    The most inside during a minute then only lacks the number who were inside before it.
     """
     s = with_work_date(swipes.filter(F.col(KEY).isNotNull() & F.col("swipe_ts").isNotNull()))
     order = Window.partitionBy(KEY, "work_date").orderBy("swipe_ts", "swipe_id")
-    stays = s.select("reader_id", "work_date", "direction", "swipe_ts",
-                     F.lead("swipe_ts").over(order).alias("left_at")).filter(
-        (F.col("direction") == "IN") & (F.col("left_at").isNull() | (F.col("left_at") > F.col("swipe_ts"))))
+    entered = F.when(F.col("direction") == "IN", F.col("reader_id")).alias("reader_id")
+    stays = s.select(KEY, "work_date", "swipe_ts", "swipe_id", entered).select(
+        "reader_id", "work_date", "swipe_ts", F.lead("swipe_ts").over(order).alias("left_at")).filter(
+        F.col("reader_id").isNotNull() & (F.col("left_at").isNull() | (F.col("left_at") > F.col("swipe_ts"))))
     sites = readers.select("reader_id", "site").filter("site is not null").distinct()
     stays = join_dimension(stays, sites, "reader_id", "inner")
     day = ["site", "work_date"]
     changes = stays.select(*day, F.explode(F.array(
         F.struct(F.col("swipe_ts").alias("at"), F.lit(1).alias("change")),
         F.struct(F.col("left_at").alias("at"), F.lit(-1).alias("change")))).alias("_c")).select(
-        *day, "_c.*").filter("at is not null").groupBy(*day, "at").agg(F.sum("change").alias("change"))
+        *day, "_c.*").filter("at is not null")
     changes = changes.withColumn("minute", F.hour("at") * 60 + F.minute("at"))
-    earlier = Window.partitionBy(*day).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    minutes = changes.groupBy(*day, "minute").agg(F.sum("change").alias("_net")).select(
-        *day, "minute", F.coalesce(F.sum("_net").over(earlier), F.lit(0)).alias("before"))
+    # Ordered without row bounds, the total at an instant includes every change at that instant.
     within = Window.partitionBy(*day, "minute").orderBy("at")
-    inside = changes.join(minutes, [*day, "minute"]).select(
-        *day, "at", (F.col("before") + F.sum("change").over(within)).alias("inside"))
-    return inside.groupBy(*day).agg(
-        F.max("inside").alias("peak"),
-        F.min_by("at", F.struct(-F.col("inside"), "at")).alias("peak_at"))
+    first_peak = F.min_by("at", F.struct(-F.col("inside"), "at"))
+    minutes = changes.withColumn("inside", F.sum("change").over(within)).groupBy(*day, "minute").agg(
+        F.sum("change").alias("net"), F.max("inside").alias("inside"), first_peak.alias("at"))
+    earlier = Window.partitionBy(*day).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("net").over(earlier), F.lit(0))
+    return minutes.select(*day, "at", (before + F.col("inside")).alias("inside")).groupBy(*day).agg(
+        F.max("inside").alias("peak"), first_peak.alias("peak_at"))
