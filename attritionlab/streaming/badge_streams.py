@@ -12,11 +12,14 @@ with the same ``swipe_id``. Both jobs:
 3. in ``foreachBatch``, aggregate each micro-batch with batch operators and write the
    partial rows to ``<table>/part=batch/id=<id>``. Overwriting the batch's own folder makes a
    replayed batch (after a crash or restart) idempotent, so the sink is exactly-once;
-4. every ``compact_every`` batches, merge all rows so far per key (min/max of times, sum of
-   distinct swipe counts) into ``<table>/part=merged/id=<id>``, one row per key, and then mark
-   it as complete under ``part=done``;
-5. the table is read as the last complete merged rows and the batches after them. Folders that a
-   merge replaced are no longer read; they are left for the storage's own retention rules.
+4. every ``compact_every`` batches, merge their rows per key (min/max of times, sum of distinct
+   swipe counts) into ``<table>/part=merged/id=<id>``, one row per key. Every tenth merge also takes
+   in the nine before it, every hundredth the ninety-nine before it, and so on: rows are rewritten
+   a few times in all, not at each merge. A mark under ``part=done`` then completes the merge and
+   lists the merges that are still read;
+5. the table is read as the merged rows that the last mark lists and the batches after them. Other
+   folders under ``part=batch`` and ``part=merged`` are left for the storage's own retention
+   rules. Such rules must not go by age alone, as a listed merge can be old.
 
 The checkpoint folder holds the source offsets and the dedupe state; restarting a stopped
 job with the same checkpoint resumes where it stopped, without loss or double counting.
@@ -36,6 +39,8 @@ from attritionlab.sources.tables import BADGE_SWIPES_SCHEMA
 KEY = "EmployeeID"
 DEFAULT_LATENESS = "73 hours"
 COMPACT_EVERY = 24
+# So many merges become one, and so many of those again.
+MERGES_TO_MERGE = 10
 
 
 def read_log_stream(spark: SparkSession, landing_dir: str,
@@ -65,35 +70,55 @@ def distinct_swipe_stream(stream: DataFrame, allowed_lateness: str = DEFAULT_LAT
             .dropDuplicatesWithinWatermark(["swipe_id"]))
 
 
-def _last_merge(parts: DataFrame) -> int | None:
-    """Number of the last batch whose merge is complete."""
-    return parts.where("part = 'done'").agg(F.max("id")).first()[0]
+def _merges(spark: SparkSession, table_dir: str) -> list[int]:
+    """Numbers of the merges that together hold all batches up to the last merge, in order.
 
+    A mark without a list is of a merge that holds everything before it.
+    """
+    marks = spark.read.schema("merges array<bigint>").parquet(table_dir).where("part = 'done'")
+    return marks.agg(F.max_by(F.coalesce("merges", F.array("id")), "id")).first()[0] or []
 
-def _current_rows(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The last complete merged rows and the partial rows of later batches."""
-    parts = spark.read.parquet(table_dir)
-    merged = _last_merge(parts)
+
+def _rows(spark: SparkSession, table_dir: str, merges: list[int], first_batch: int = 0) -> DataFrame:
+    """The rows of those ``merges`` that reach ``first_batch``, and the partial rows of later batches."""
     part, number = F.col("part"), F.col("id")
-    wanted = part == "batch"
-    if merged is not None:
-        wanted = (wanted & (number > merged)) | ((part == "merged") & (number == merged))
-    return parts.where(wanted).drop("part", "id")
+    merged = (part == "merged") & number.isin([merge for merge in merges if merge >= first_batch])
+    later = (part == "batch") & (number > max(merges, default=-1))
+    return spark.read.parquet(table_dir).where(merged | later).drop("part", "id")
+
+
+def _current_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Merged and partial rows that together hold every batch once."""
+    return _rows(spark, table_dir, _merges(spark, table_dir))
+
+
+def _first_to_merge(batch_id: int, compact_every: int) -> int:
+    """The first batch that the merge after ``batch_id`` takes in."""
+    batches = compact_every
+    while (batch_id + 1) % (batches * MERGES_TO_MERGE) == 0:
+        batches *= MERGES_TO_MERGE
+    return batch_id + 1 - batches
 
 
 def _upsert(partial: DataFrame, table_dir: str, batch_id: int,
             merge: Callable[[DataFrame], DataFrame], compact_every: int) -> None:
-    """Write the rows of one batch; after every ``compact_every`` batches merge the table.
+    """Write the rows of one batch; after every ``compact_every`` batches merge the latest ones.
 
     A replayed batch brings the same rows, so a merge that was completed before is kept.
     """
     table, spark = table_dir.rstrip("/"), partial.sparkSession
     partial.write.mode("overwrite").parquet(f"{table}/part=batch/id={batch_id}")
-    if (batch_id + 1) % compact_every or _last_merge(spark.read.parquet(table)) == batch_id:
+    if (batch_id + 1) % compact_every:
+        return
+    merges = _merges(spark, table)
+    if batch_id in merges:
         return
-    rows = merge(_current_rows(spark, table))
+    first = _first_to_merge(batch_id, compact_every)
+    rows = merge(_rows(spark, table, merges, first))
     rows.write.mode("overwrite").parquet(f"{table}/part=merged/id={batch_id}")
-    marker = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema])
+    listed = F.array(*[F.lit(number) for number in merges if number < first], F.lit(batch_id))
+    marker = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema],
+                                   listed.cast("array<bigint>").alias("merges"))
     marker.write.mode("overwrite").parquet(f"{table}/part=done/id={batch_id}")
 
 

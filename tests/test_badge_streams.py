@@ -80,3 +80,48 @@ def test_headcount_keeps_state_for_arrivals_only(spark):
     assert sum(step["stateOperators"][0]["numRowsUpdated"] for step in query.recentProgress) == 1
     assert [tuple(row) for row in streams.read_site_headcount_table(spark, f"{folder}/table").collect()] == [
         ("North", at.date(), 1, 1)]
+
+
+def write_batches(spark, table, numbers, compact_every):
+    """Write batches of one made-up arrival of employee 7 each, on the day after the batch's number."""
+    for number in numbers:
+        at = datetime(2025, 3, 1 + number, 9)
+        batch = spark.createDataFrame([("North", at.date(), 7, 1)],
+                                      "site string, work_date date, EmployeeID long, in_swipes long")
+        streams._upsert(batch, table, number, streams._merge_site_employees, compact_every)
+
+
+def days(rows):
+    return sorted(row.work_date.day for row in rows)
+
+
+def days_counted_once(spark, table):
+    rows = streams.read_site_headcount_table(spark, table).collect()
+    assert all((row.headcount, row.in_swipes) == (1, 1) for row in rows)
+    return days(rows)
+
+
+def test_a_merge_leaves_older_merges_as_they_are(spark, monkeypatch):
+    monkeypatch.setattr(streams, "MERGES_TO_MERGE", 3)
+    table = scratch_path(spark, "stream-test")
+    write_batches(spark, table, range(8), compact_every=2)
+    merged = spark.read.parquet(table).where("part = 'merged'").collect()
+    assert {number: days(row for row in merged if row.id == number) for number in {row.id for row in merged}} == {
+        1: [1, 2], 3: [3, 4], 5: [1, 2, 3, 4, 5, 6], 7: [7, 8]}
+    assert days_counted_once(spark, table) == [1, 2, 3, 4, 5, 6, 7, 8]
+    write_batches(spark, table, [7, 8], compact_every=2)    # batch 7 is replayed
+    assert days_counted_once(spark, table) == [1, 2, 3, 4, 5, 6, 7, 8, 9]
+    write_batches(spark, table, range(9, 13), compact_every=5)    # merges of another length from now on
+    assert days_counted_once(spark, table) == list(range(1, 14))
+
+
+def test_tables_whose_merges_hold_everything_go_on(spark):
+    table = scratch_path(spark, "stream-test")
+    write_batches(spark, table, range(4), compact_every=9)
+    everything = streams._merge_site_employees(spark.read.parquet(table))
+    everything.write.parquet(f"{table}/part=merged/id=3")
+    everything.limit(1).selectExpr(*[f"if(false, {name}, null) {name}" for name in everything.columns]).write.parquet(
+        f"{table}/part=done/id=3")
+    assert days_counted_once(spark, table) == [1, 2, 3, 4]
+    write_batches(spark, table, range(4, 7), compact_every=2)
+    assert days_counted_once(spark, table) == [1, 2, 3, 4, 5, 6, 7]
